@@ -1,0 +1,52 @@
+-- Shift metrics of the yellow fleet for January 2023, written as one ordered
+-- window per (driver, vehicle) over the whole month, for comparison with the
+-- chunked Spark plan.
+WITH trips AS (
+    SELECT * FROM med_trips
+    WHERE file_date BETWEEN DATE '2023-01-01' AND DATE '2023-01-31'
+      AND pudt >= TIMESTAMP '2023-01-01 00:00:00' AND pudt < TIMESTAMP '2023-02-01 00:00:00'
+      AND trip_time_secs IS NOT NULL AND trip_time_secs <= 21600
+      AND hack IS NOT NULL AND med IS NOT NULL
+), ordered AS (
+    SELECT *, row_number() OVER w AS pos, lag(pudt) OVER w AS prev_pudt
+    FROM trips
+    WINDOW w AS (PARTITION BY hack, med ORDER BY pudt, dodt NULLS LAST, trip_time_secs NULLS LAST,
+                 fare NULLS LAST, surcharge NULLS LAST, mtaTax NULLS LAST, tip NULLS LAST,
+                 tolls NULLS LAST, improveSurch NULLS LAST, distance NULLS LAST,
+                 ehailFee NULLS LAST, total_amount NULLS LAST)
+), flagged AS (
+    SELECT *, CASE WHEN prev_pudt IS NULL OR dodt IS NULL
+                     OR epoch_us(dodt) - epoch_us(prev_pudt) >= 14400000000 THEN 1 ELSE 0 END AS opens
+    FROM ordered
+), numbered AS (
+    SELECT *, sum(opens) OVER (PARTITION BY hack, med ORDER BY pos ROWS UNBOUNDED PRECEDING) AS session_no
+    FROM flagged
+), shifts AS (
+    SELECT hack, med, session_no,
+           min(pudt) AS shift_start_time,
+           arg_max(dodt, pos) FILTER (WHERE dodt IS NOT NULL) AS shift_end_time,
+           count(*) AS trips_per_shift,
+           sum(trip_time_secs) AS secs,
+           coalesce(sum(distance), 0) AS distance_per_shift,
+           coalesce(sum(fare), 0) AS fare_per_shift,
+           coalesce(sum(tip), 0) AS tip_per_shift,
+           coalesce(sum(improveSurch), 0) AS surcharge_per_shift,
+           coalesce(sum(total_amount), 0) AS total_amount_per_shift
+    FROM numbered GROUP BY hack, med, session_no
+), rounded AS (
+    SELECT *,
+           round_even((epoch_us(shift_end_time) - epoch_us(shift_start_time)) / 3600000000.0 * 100, 0) / 100
+               AS total_hours_per_shift,
+           round_even(secs / 3600.0 * 100, 0) / 100 AS trip_hours_per_shift
+    FROM shifts
+)
+SELECT hack, med,
+       row_number() OVER (ORDER BY hack, med, session_no) AS shift_id,
+       shift_start_time, shift_end_time, trips_per_shift,
+       total_hours_per_shift, trip_hours_per_shift,
+       round_even((total_hours_per_shift - trip_hours_per_shift) * 100, 0) / 100 AS cruise_hours_per_shift,
+       distance_per_shift, fare_per_shift, tip_per_shift, surcharge_per_shift, total_amount_per_shift,
+       CASE WHEN hour(shift_start_time) < 12 THEN 'AM' ELSE 'PM' END AS shift_type,
+       dayname(shift_start_time) AS metric_weekday,
+       DATE '2023-01-01' AS metric_month
+FROM rounded

@@ -1,0 +1,13 @@
+"""Loader for the DuckDB statements kept beside the jobs they check."""
+
+from __future__ import annotations
+
+import os
+
+_HERE = os.path.dirname(__file__)
+
+
+def load_sql(name: str) -> str:
+    """Text of ``<name>.sql`` in this package."""
+    with open(os.path.join(_HERE, f"{name}.sql"), encoding="utf-8") as fh:
+        return fh.read()
