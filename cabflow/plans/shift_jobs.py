@@ -8,6 +8,7 @@ tables under the session's shared checkpoint folder unless given a path.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from cabflow.functions.expressions import month_bounds
 from cabflow.operators import shifts as shift_ops
 from cabflow.operators import trips as trip_ops
 from cabflow.session import fresh_dir
+from cabflow.sinks.catalog import create_table, month_rows, staged_insert
 from cabflow.sinks.tables import (LoadReport, assert_key, overwrite_partitions, read_partitioned,
                                   table_rows)
 from cabflow.sources.tables import daily_file_scan as _scan
@@ -222,3 +224,23 @@ def load_audit(spark: SparkSession, data_dir: str, vehicle: str = "med",
 def shift_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the yellow shift table before and after each monthly load."""
     return load_audit(spark, data_dir, "med")
+
+
+def database_load(spark: SparkSession, data_dir: str, month: str, target: str,
+                  vehicle: str = "med") -> LoadReport:
+    """Load a month of shifts into the catalog table ``target`` through a staging table.
+
+    Nothing is loaded, and ``KeyViolation`` is raised, if the target already
+    holds any (metric_month, shift_id) of the month.
+    """
+    shifts = _month_shifts(spark, data_dir, month, vehicle)
+    return staged_insert(spark, shifts, target, schemas.SHIFT_KEY)
+
+
+def shift_database_load(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH,
+                        target: str | None = None) -> DataFrame:
+    """The target table's rows for ``month`` after loading it through a staging table."""
+    target = target or f"med_monthly_shift_metrics_{uuid.uuid4().hex[:8]}"
+    create_table(spark, target, schemas.shift_table_schema("med"), "metric_month")
+    database_load(spark, data_dir, month, target, "med")
+    return month_rows(spark, target, month_bounds(month)[0])
