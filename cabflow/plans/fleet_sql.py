@@ -152,3 +152,8 @@ HV_TRIP_MINUTES_BY_HOUR_SQL = f"""
 SELECT CAST(datetimeid // 10000 AS INTEGER) AS ym, CAST(datetimeid % 100 AS INTEGER) AS hour, count(*) AS trips,
        {_r1('sum(trip_time)', '60 * count(*)')} AS avg_minutes
 FROM hv_trips WHERE datetimeid IS NOT NULL AND trip_time < 21600 GROUP BY 1, 2"""
+
+TIP_FARE_MODEL_SQL = """
+SELECT CAST(hour(pudt) AS INTEGER) AS hour, count(*) AS rows, regr_intercept(tip, fare) AS intercept,
+       regr_slope(tip, fare) AS slope, regr_r2(tip, fare) AS r2
+FROM med_trips WHERE pudt IS NOT NULL AND tip > 0 AND fare > 0 GROUP BY 1 HAVING count(DISTINCT fare) >= 2"""

@@ -129,3 +129,13 @@ HISTORY_SEED_SQL = SEEDED_HISTORY_SQL
 INDICATOR_CONFLICTS_SQL = f"""
 SELECT Month_Year, License_Class, count(*) AS distinct_rows
 FROM ({MONTHLY_INDICATORS_SQL}) u GROUP BY 1, 2 HAVING count(*) > 1"""
+
+INDICATOR_MONTH_DELTAS_SQL = f"""
+WITH r AS ({INDICATOR_REFRESH_SQL})
+SELECT cur.Month_Year, cur.License_Class, cur.Trips_Per_Day, prev.Trips_Per_Day AS prev_trips_per_day,
+       cur.Trips_Per_Day - prev.Trips_Per_Day AS change,
+       CASE WHEN prev.Trips_Per_Day <> 0 THEN (cur.Trips_Per_Day - prev.Trips_Per_Day) / prev.Trips_Per_Day END
+           AS pct_change
+FROM r cur LEFT JOIN r prev
+  ON prev.License_Class = cur.License_Class
+ AND prev.Month_Year = strftime(CAST(cur.Month_Year || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')"""

@@ -109,3 +109,11 @@ TRIPS_WITH_SHIFT_TOTALS_SQL = f"""
 SELECT t.hack, t.med, t.pudt, t.dodt, t.shift_id, s.trips_per_shift, s.shift_end_time,
        s.total_hours_per_shift, s.trip_hours_per_shift, s.cruise_hours_per_shift, s.fare_per_shift
 FROM ({tagged_trips_sql()}) t JOIN ({SHIFT_METRICS_SQL}) s USING (shift_id)"""
+
+SHIFT_LOAD_AUDIT_SQL = f"""
+SELECT metric_month,
+       coalesce(sum(loaded) OVER (ORDER BY metric_month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+           AS records_before,
+       sum(loaded) OVER (ORDER BY metric_month ROWS UNBOUNDED PRECEDING) AS records_after,
+       loaded
+FROM (SELECT metric_month, count(*) AS loaded FROM ({SHIFT_BACKFILL_SQL}) s GROUP BY 1) m"""
