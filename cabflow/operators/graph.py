@@ -6,8 +6,8 @@ smallest label of its neighbours, then the label of its label. Labels only
 shrink and stay inside the component, so the fixpoint labels every node with
 the smallest node id of its component, in a number of rounds that grows with
 the logarithm of the component diameter in practice. Each round is a pair of
-equi-joins and an aggregate; its labels are checkpointed so lineage never
-grows with the number of rounds. A high-degree node only means a skewed join
+equi-joins and an aggregate; its labels are written to the shared folder so
+lineage never grows with the number of rounds. A high-degree node only means a skewed join
 key, which adaptive execution splits.
 """
 
@@ -16,20 +16,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabflow.session import shared_dir
+from cabflow.session import materialize
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
     """``edges(src, dst)`` (undirected) to ``(node, component)``; component = smallest node id."""
-    shared_dir(edges.sparkSession)
     e = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
          .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
          .where(F.col("a").isNotNull() & F.col("b").isNotNull())
-         .distinct()
-         .checkpoint(eager=True))
+         .distinct())
+    e = materialize(e, "graph_edges")
     labels = (e.groupBy("a").agg(F.min("b").alias("_m"))
-              .select(F.col("a").alias("node"), F.least("a", "_m").alias("label"))
-              .checkpoint(eager=True))
+              .select(F.col("a").alias("node"), F.least("a", "_m").alias("label")))
+    labels = materialize(labels, "graph_labels")
     for _ in range(max_rounds):
         via_neighbours = (e.join(labels.select(F.col("node").alias("b"), F.col("label").alias("_lb")), on="b")
                           .groupBy("a").agg(F.min("_lb").alias("_nl")))
@@ -37,8 +36,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
                    .select("node", F.least("label", F.coalesce("_nl", "label")).alias("label")))
         jumped = (stepped.join(stepped.select(F.col("node").alias("label"), F.col("label").alias("_ll")),
                                on="label", how="left")
-                  .select("node", F.least("label", F.coalesce("_ll", "label")).alias("label"))
-                  .checkpoint(eager=True))
+                  .select("node", F.least("label", F.coalesce("_ll", "label")).alias("label")))
+        jumped = materialize(jumped, "graph_labels")
         changed = (jumped.join(labels.withColumnRenamed("label", "_old"), on="node")
                    .where(F.col("label") != F.col("_old")).limit(1).count())
         labels = jumped

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabflow.functions.expressions import MICROS_PER_HOUR, elapsed_micros, hour_key_of
-from cabflow.session import shared_dir
+from cabflow.session import materialize
 
 SESSION_NO = "session_no"
 CHUNK = "_chunk"
@@ -110,10 +110,9 @@ def stitch(partials: DataFrame, keys: Sequence[str], rest_hours: float = 4.0, ga
          .drop("_opens"))
     if number:
         # The numbering reads the partial shifts twice (counts, then the join
-        # back); a checkpoint in the shared folder keeps the trip stage from
-        # running twice and cuts the lineage at the small side.
-        shared_dir(s.sparkSession)
-        s = s.checkpoint(eager=True)
+        # back); writing them once to the shared folder keeps the trip stage
+        # from running twice and cuts the lineage at the small side.
+        s = materialize(s, "partial_shifts")
         counts = s.groupBy(*keys).agg(F.max(SESSION_NO).alias("_n"))
         s = (s.join(shift_offsets(counts, *keys), on=keys)
              .withColumn("shift_id", F.col("_offset") + F.col(SESSION_NO)).drop("_offset"))

@@ -21,6 +21,7 @@ from cabflow.operators.shifts import tag_shifts
 from cabflow.plans import indicator_jobs
 from cabflow.plans.fleet_reports import PLACEHOLDER_HACK
 from cabflow.plans.shift_jobs import all_month_shifts
+from cabflow.session import materialize
 from cabflow.sources.tables import read_indicator_history, read_taxi_trips
 
 # Published class labels used before 2022 and the labels that replaced them.
@@ -76,7 +77,7 @@ def shift_takings_model(spark: SparkSession, data_dir: str) -> DataFrame:
     the last and applied to the last, so the output is an honest held-out
     prediction: metric_month, shift_id, hack, med, takings and predicted.
     """
-    feats = shift_features(spark, data_dir).checkpoint(eager=True)
+    feats = materialize(shift_features(spark, data_dir), "shift_features")
     last = feats.agg(F.max("metric_month")).first()[0]
     train, test = feats.where(F.col("metric_month") < F.lit(last)), feats.where(F.col("metric_month") == F.lit(last))
     model = Pipeline(stages=[VectorAssembler(inputCols=SHIFT_FEATURES, outputCol="features"),
@@ -172,7 +173,7 @@ def driver_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def driver_pattern_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 7) -> DataFrame:
     """Drivers clustered by work pattern with k-means on standardised features."""
-    feats = driver_features(spark, data_dir).checkpoint(eager=True)
+    feats = materialize(driver_features(spark, data_dir), "driver_features")
     pipe = Pipeline(stages=[VectorAssembler(inputCols=DRIVER_FEATURES, outputCol="_raw"),
                             StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
                             KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster")])

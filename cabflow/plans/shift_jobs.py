@@ -18,7 +18,7 @@ from cabflow import schemas
 from cabflow.functions.expressions import month_bounds
 from cabflow.operators import shifts as shift_ops
 from cabflow.operators import trips as trip_ops
-from cabflow.session import fresh_dir
+from cabflow.session import fresh_dir, materialize
 from cabflow.sinks.catalog import create_table, month_rows, staged_insert
 from cabflow.sinks.tables import (LoadReport, assert_key, overwrite_partitions, read_partitioned,
                                   table_rows)
@@ -127,7 +127,7 @@ def run_month(spark: SparkSession, data_dir: str, month: str, vehicle: str = "me
                   with_reason.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")).collect()}
 
     trips = trip_ops.clean_month(raw, first, vehicle)
-    shifts = shift_ops.shift_metrics(trips, vehicle, rest_hours=rest_hours).checkpoint(eager=True)
+    shifts = materialize(shift_ops.shift_metrics(trips, vehicle, rest_hours=rest_hours), f"{vehicle}_month_shifts")
     assert_key(shifts, schemas.SHIFT_KEY, f"{vehicle} shifts of {first}")
     before = table_rows(spark, table_path)
     overwrite_partitions(shifts, table_path, "metric_month")
@@ -210,7 +210,7 @@ def load_audit(spark: SparkSession, data_dir: str, vehicle: str = "med",
     table_path = table_path or fresh_dir(spark, f"{vehicle}_shift_audit")
     trips = trip_ops.clean_all_months(read_taxi_trips(spark, data_dir, vehicle), vehicle)
     months = sorted(r[0] for r in trips.select(trip_ops.RUN_MONTH).distinct().collect())
-    shifts = shift_ops.shift_metrics(trips, vehicle).checkpoint(eager=True)
+    shifts = materialize(shift_ops.shift_metrics(trips, vehicle), f"{vehicle}_audit_shifts")
     rows = []
     for month in months:
         before = table_rows(spark, table_path)

@@ -33,3 +33,18 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused location under the shared folder."""
     return posixpath.join(shared_dir(spark), "cabflow", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df, name: str):
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
+
+    This cuts lineage at a result that later steps read more than once:
+    the upstream plan runs exactly once, the copy is columnar and compressed,
+    and its real size is known to the optimizer (a small copy can then be
+    broadcast at run time). An executor lost later costs a re-read, never a
+    recomputation of the upstream stages.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
