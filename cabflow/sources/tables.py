@@ -96,3 +96,13 @@ def read_named_daily_files(spark: SparkSession, directory: str, vehicle: str = "
 def month_file_range(month) -> tuple[dt.date, dt.date]:
     first, last, _ = month_bounds(month)
     return first, last
+
+
+def read_history_csv(spark: SparkSession, directory: str, name_glob: str = "*fhv*") -> DataFrame:
+    """Read previously published report rows from delimited files with a header.
+
+    Only files whose name matches ``name_glob`` are read, with the report's
+    fixed schema, so a stray file in the folder cannot change the columns.
+    """
+    return (spark.read.schema(schemas.INDICATOR_SCHEMA).option("header", True)
+            .option("pathGlobFilter", name_glob).option("mode", "FAILFAST").csv(directory))
