@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabflow.functions.expressions import MICROS_PER_HOUR, elapsed_micros, hour_key_of
+from cabflow.operators.numbering import exclusive_prefix_sum
 from cabflow.session import materialize
 
 SESSION_NO = "session_no"
@@ -147,15 +148,8 @@ def shift_offsets(pair_counts: DataFrame, month_col: str, driver: str, vehicle:
     """Offset of each (month, driver, vehicle) in its month's dense shift numbering.
 
     ``pair_counts`` holds one row per (month, driver, vehicle) with its shift
-    count ``_n``. Offsets within a driver come from a window over the driver's
-    vehicles, and driver offsets from a running total over one row per driver
-    and month, so the numbering never orders the trips of a month in one task.
+    count ``_n``; the offset is the number of shifts of the month's earlier
+    (driver, vehicle) pairs, a distributed prefix sum over the pair rows.
     """
-    pair_keys = [month_col, driver, vehicle]
-    w_vehicle = Window.partitionBy(month_col, driver).orderBy(vehicle).rowsBetween(Window.unboundedPreceding, -1)
-    pairs = pair_counts.withColumn("_within", F.coalesce(F.sum("_n").over(w_vehicle), F.lit(0)))
-    drivers = pairs.groupBy(month_col, driver).agg(F.sum("_n").alias("_dn"))
-    w_driver = Window.partitionBy(month_col).orderBy(driver).rowsBetween(Window.unboundedPreceding, -1)
-    drivers = drivers.withColumn("_doff", F.coalesce(F.sum("_dn").over(w_driver), F.lit(0))).drop("_dn")
-    return (pairs.join(drivers, on=[month_col, driver])
-            .select(*pair_keys, (F.col("_doff") + F.col("_within")).cast("long").alias("_offset")))
+    return (exclusive_prefix_sum(pair_counts, [month_col], [driver, vehicle], "_n", "_offset")
+            .select(month_col, driver, vehicle, "_offset"))
