@@ -34,6 +34,13 @@ from cabflow.session import materialize
 SESSION_NO = "session_no"
 CHUNK = "_chunk"
 LOCAL = "_local"
+# Number of identical trips a row stands for, and the weight it carries into its run.
+COPIES = "_copies"
+WEIGHT = "_weight"
+# A chunk (one driver, vehicle and pickup day) with more rows than this is treated as hot.
+MAX_CHUNK_ROWS = 1_000_000
+# At most this many hot chunks are singled out; beyond it every row is collapsed.
+MAX_HOT_CHUNKS = 100_000
 
 # Per-run columns that stitching needs, kept on every partial shift.
 BORDER_AGGS = {
@@ -52,20 +59,58 @@ def _rest_us(rest_hours: float) -> Column:
     return F.lit(int(round(rest_hours * MICROS_PER_HOUR)))
 
 
+def chunk_of(chunk: str = "day") -> Column:
+    """The chunk a trip falls in: its pickup day (or pickup hour key)."""
+    return {"day": F.to_date, "hour": hour_key_of}[chunk](F.col("pudt"))
+
+
+def collapse_hot_copies(trips: DataFrame, keys: Sequence[str], chunk: str = "day",
+                        max_chunk_rows: int = MAX_CHUNK_ROWS, max_hot_chunks: int = MAX_HOT_CHUNKS) -> DataFrame:
+    """Collapse identical trips of hot chunks into one row with a ``_copies`` count.
+
+    A cheap, map-side-combined count per (keys, chunk) finds chunks holding
+    more than ``max_chunk_rows`` rows; a chunk can only be that large through
+    repeated rows, which all sort together and would otherwise land in one
+    task. Rows of those chunks are pre-aggregated into (row, copies) before
+    the sessionization shuffle; all other rows pass unchanged with one copy.
+    Without hot chunks the input is returned as it is.
+    """
+    keys = list(keys)
+    counts = trips.groupBy(*keys, chunk_of(chunk).alias(CHUNK)).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = counts.where(F.col("_rows") > max_chunk_rows).select(*keys, CHUNK).limit(max_hot_chunks + 1).collect()
+    if not hot:
+        return trips
+    cols = trips.columns
+    if len(hot) > max_hot_chunks:
+        return trips.groupBy(*cols).agg(F.count(F.lit(1)).alias(COPIES))
+    spark = trips.sparkSession
+    hot_df = F.broadcast(spark.createDataFrame(hot, counts.select(*keys, CHUNK).schema))
+    tagged = trips.withColumn(CHUNK, chunk_of(chunk))
+    cold = tagged.join(hot_df, on=keys + [CHUNK], how="left_anti").drop(CHUNK).withColumn(COPIES, F.lit(1).cast("long"))
+    warm = (tagged.join(hot_df, on=keys + [CHUNK], how="left_semi").drop(CHUNK)
+            .groupBy(*cols).agg(F.count(F.lit(1)).alias(COPIES)))
+    return cold.unionByName(warm)
+
+
 def tag_chunks(trips: DataFrame, keys: Sequence[str], rest_hours: float = 4.0, gap: str = "span",
                tiebreak: Sequence[str] = (), chunk: str = "day") -> DataFrame:
     """First pass: number runs of trips within each (keys, chunk) in trip order.
 
     Adds ``_chunk``, ``_local`` (run number within the chunk, from 0),
-    ``_is_first``/``_is_last`` (first and last trip of the chunk) and
-    ``_inner_break_us`` (break from the previous trip of the same chunk).
+    ``_is_first``/``_is_last`` (first and last trip of the chunk),
+    ``_inner_break_us`` (break from the previous trip of the same chunk) and
+    ``_weight`` (trips the row stands for in its run).
+
+    A row with ``_copies`` k stands for k identical trips. Copies after the
+    first follow a trip with their own pickup and drop-off, so they open a
+    shift each exactly when the trip would open one after itself; such rows
+    are spread over their k runs, otherwise all k trips weigh on one run.
     """
     if gap not in ("span", "idle"):
         raise ValueError("gap must be 'span' or 'idle'")
-    chunk_of = {"day": F.to_date, "hour": hour_key_of}[chunk]
     w = Window.partitionBy(*keys, CHUNK).orderBy(*trip_order(tiebreak))
     pudt, dodt = F.col("pudt"), F.col("dodt")
-    t = (trips.withColumn(CHUNK, chunk_of(pudt))
+    t = (trips.withColumn(CHUNK, chunk_of(chunk))
          .withColumn("_prev_pudt", F.lag("pudt").over(w))
          .withColumn("_prev_dodt", F.lag("dodt").over(w))
          .withColumn("_is_first", F.col("_prev_pudt").isNull())
@@ -77,10 +122,28 @@ def tag_chunks(trips: DataFrame, keys: Sequence[str], rest_hours: float = 4.0, g
         brk = elapsed_micros(F.col("_prev_dodt"), pudt)
         opens = F.col("_prev_dodt").isNull() | (brk >= _rest_us(rest_hours))
     inner_open = F.when(~F.col("_is_first") & opens, 1).otherwise(0)
-    return (t.withColumn("_inner_break_us", F.when(~F.col("_is_first"), brk))
-            .withColumn("_inner_open", inner_open)
-            .withColumn(LOCAL, F.sum("_inner_open").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-            .drop("_prev_pudt", "_prev_dodt"))
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
+    t = (t.withColumn("_inner_break_us", F.when(~F.col("_is_first"), brk))
+         .withColumn("_inner_open", inner_open)
+         .drop("_prev_pudt", "_prev_dodt"))
+    if COPIES not in trips.columns:
+        return t.withColumn(LOCAL, F.sum("_inner_open").over(running)).withColumn(WEIGHT, F.lit(1).cast("long"))
+    k = F.col(COPIES)
+    if gap == "span":
+        self_open = dodt.isNull() | (elapsed_micros(pudt, dodt) >= _rest_us(rest_hours))
+    else:
+        self_open = dodt.isNull() | (elapsed_micros(dodt, pudt) >= _rest_us(rest_hours))
+    split = F.col("_self_open") & (k > 1)
+    return (t.withColumn("_self_open", self_open)
+            .withColumn(LOCAL, F.sum(F.col("_inner_open") + F.when(F.col("_self_open"), k - 1).otherwise(0))
+                        .over(running))
+            .withColumn("_part", F.explode(F.when(split, F.sequence(F.lit(0).cast("long"), k - 1))
+                                           .otherwise(F.array(F.lit(0).cast("long")))))
+            .withColumn(LOCAL, F.when(split, F.col(LOCAL) - (k - 1) + F.col("_part")).otherwise(F.col(LOCAL)))
+            .withColumn(WEIGHT, F.when(split, F.lit(1).cast("long")).otherwise(k))
+            .withColumn("_is_first", F.col("_is_first") & (F.col("_part") == 0))
+            .withColumn("_is_last", F.col("_is_last") & (~split | (F.col("_part") == k - 1)))
+            .drop("_self_open", "_part", COPIES))
 
 
 def stitch(partials: DataFrame, keys: Sequence[str], rest_hours: float = 4.0, gap: str = "span",

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from cabflow.functions.expressions import (MICROS_PER_HOUR, elapsed_micros, epoch_micros,
                                            round_half_even_2, shift_type, weekday_name)
-from cabflow.operators.sessions import BORDER_AGGS, CHUNK, LOCAL, sessionize, stitch, tag_chunks
+from cabflow.operators.sessions import (BORDER_AGGS, CHUNK, LOCAL, MAX_CHUNK_ROWS, SESSION_NO, WEIGHT,
+                                        collapse_hot_copies, sessionize, stitch, tag_chunks)
 from cabflow.operators.trips import RUN_MONTH
 from cabflow.schemas import TRIP_MEASURES
 
@@ -63,7 +64,7 @@ def _finish(shifts: DataFrame, vehicle: str) -> DataFrame:
 
 
 def shift_metrics(trips: DataFrame, vehicle: str = "med", rest_hours: float = 4.0, gap: str = "span",
-                  chunk: str = "day") -> DataFrame:
+                  chunk: str = "day", number: bool = True, max_chunk_rows: int = MAX_CHUNK_ROWS) -> DataFrame:
     """Valid trips (with ``run_month``) to the 17-column shift table, one row per shift.
 
     ``shift_end_time`` is the last non-NULL drop-off in pickup order, not the
@@ -74,25 +75,34 @@ def shift_metrics(trips: DataFrame, vehicle: str = "med", rest_hours: float = 4.
     The trips are shuffled once, on (month, driver, vehicle, pickup day). Each
     day's runs collapse into partial shifts in the same stage, and the partial
     shifts are stitched and combined: every aggregate here is decomposable.
+    ``number=False`` leaves ``shift_id`` NULL and skips the month-wide
+    numbering, for callers that only count shifts. Chunks holding more than
+    ``max_chunk_rows`` rows have their identical trips collapsed first (see
+    ``collapse_hot_copies``), so a mass of repeated rows never lands in one task.
     """
     keys = [RUN_MONTH, "hack", vehicle]
     extra = [c for c in _TIEBREAK if c in trips.columns]
+    trips = collapse_hot_copies(trips, keys, chunk, max_chunk_rows)
     tagged = tag_chunks(trips, keys, rest_hours, gap, extra, chunk)
     order = _last_dropoff_order()
+    w = F.col(WEIGHT)
     partials = tagged.groupBy(*keys, CHUNK, LOCAL).agg(
         *[f().alias(n) for n, f in BORDER_AGGS.items()],
         F.max(order).alias("_end_order"),
         F.max_by("dodt", order).alias("_end"),
-        F.count(F.lit(1)).alias("_trips"),
-        F.sum("trip_time_secs").alias("_secs"),
-        *[F.sum(src).alias(dst) for src, dst in _SHIFT_SUMS])
-    stitched = stitch(partials, keys, rest_hours, gap, number=True)
-    shifts = stitched.groupBy(*keys, "shift_id").agg(
+        F.sum(w).alias("_trips"),
+        F.sum(F.col("trip_time_secs") * w).alias("_secs"),
+        *[F.sum(F.col(src) * w).alias(dst) for src, dst in _SHIFT_SUMS])
+    stitched = stitch(partials, keys, rest_hours, gap, number=number)
+    shift_key = "shift_id" if number else SESSION_NO
+    shifts = stitched.groupBy(*keys, shift_key).agg(
         F.min("_first_pudt").alias("shift_start_time"),
         F.max_by("_end", F.col("_end_order")).alias("shift_end_time"),
         F.sum("_trips").alias("trips_per_shift"),
         F.sum("_secs").alias("_trip_secs"),
         *[F.sum(dst).alias(dst) for _, dst in _SHIFT_SUMS])
+    if not number:
+        shifts = shifts.withColumn("shift_id", F.lit(None).cast("long"))
     return _finish(shifts, vehicle)
 
 

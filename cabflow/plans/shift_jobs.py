@@ -244,3 +244,31 @@ def shift_database_load(spark: SparkSession, data_dir: str, month: str = DEFAULT
     create_table(spark, target, schemas.shift_table_schema("med"), "metric_month")
     database_load(spark, data_dir, month, target, "med")
     return month_rows(spark, target, month_bounds(month)[0])
+
+
+# Break thresholds, in hours, compared by the break sensitivity report.
+BREAK_HOURS = (2.0, 3.0, 4.0, 5.0, 6.0)
+
+
+def shift_break_sensitivity(spark: SparkSession, data_dir: str, vehicle: str = "med",
+                            rest_hours=BREAK_HOURS) -> DataFrame:
+    """Shifts per month under several break thresholds, showing how the four-hour rule shapes the table.
+
+    For each threshold and month: shifts, trips, mean trips per shift and
+    mean shift hours (over shifts with an end). The trips are read once per
+    threshold; no shift ids are assigned since only counts are reported.
+    """
+    trips = trip_ops.clean_all_months(read_taxi_trips(spark, data_dir, vehicle), vehicle)
+    parts = []
+    for rest in rest_hours:
+        shifts = shift_ops.shift_metrics(trips, vehicle, rest_hours=rest, number=False)
+        parts.append(shifts.groupBy("metric_month").agg(
+            F.count(F.lit(1)).alias("shifts"), F.sum("trips_per_shift").cast("long").alias("trips"),
+            F.avg("trips_per_shift").alias("avg_trips_per_shift"),
+            F.avg("total_hours_per_shift").alias("avg_total_hours"))
+            .select(F.lit(float(rest)).alias("rest_hours"), "metric_month", "shifts", "trips",
+                    "avg_trips_per_shift", "avg_total_hours"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

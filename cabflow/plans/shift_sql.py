@@ -21,16 +21,16 @@ def clean_trips_sql(table: str = "med_trips", vehicle: str = "med", month: str |
 
 
 def tagged_trips_sql(table: str = "med_trips", vehicle: str = "med", month: str | None = "2023-01",
-                     gap: str = "span") -> str:
+                     gap: str = "span", rest_us: int = 14400000000) -> str:
     """Valid trips with ``pos``, ``break_from_last``, ``shift_start``, ``session_no`` and ``shift_id``."""
     part = f"run_month, hack, {vehicle}"
     order = f"pudt, dodt NULLS LAST, {_TIEBREAK.replace(',', ' NULLS LAST,')} NULLS LAST"
     if gap == "span":
         brk = "CASE WHEN prev_pudt IS NOT NULL THEN (epoch_us(dodt) - epoch_us(prev_pudt)) / 3600000000.0 END"
-        opens = "prev_pudt IS NULL OR dodt IS NULL OR epoch_us(dodt) - epoch_us(prev_pudt) >= 14400000000"
+        opens = f"prev_pudt IS NULL OR dodt IS NULL OR epoch_us(dodt) - epoch_us(prev_pudt) >= {rest_us}"
     else:
         brk = "CASE WHEN prev_pudt IS NOT NULL THEN (epoch_us(pudt) - epoch_us(prev_dodt)) / 3600000000.0 END"
-        opens = "prev_pudt IS NULL OR prev_dodt IS NULL OR epoch_us(pudt) - epoch_us(prev_dodt) >= 14400000000"
+        opens = f"prev_pudt IS NULL OR prev_dodt IS NULL OR epoch_us(pudt) - epoch_us(prev_dodt) >= {rest_us}"
     return f"""
 WITH clean AS ({clean_trips_sql(table, vehicle, month)}),
 ordered AS (
@@ -51,10 +51,10 @@ SELECT n.*, ids.shift_id FROM numbered n JOIN ids USING ({part}, session_no)"""
 
 
 def shifts_sql(table: str = "med_trips", vehicle: str = "med", month: str | None = "2023-01",
-               gap: str = "span") -> str:
+               gap: str = "span", rest_us: int = 14400000000) -> str:
     """The shift table."""
     return f"""
-WITH tagged AS ({tagged_trips_sql(table, vehicle, month, gap)}),
+WITH tagged AS ({tagged_trips_sql(table, vehicle, month, gap, rest_us)}),
 shifts AS (
     SELECT run_month, hack, {vehicle}, shift_id,
            min(pudt) AS shift_start_time,
@@ -117,3 +117,8 @@ SELECT metric_month,
        sum(loaded) OVER (ORDER BY metric_month ROWS UNBOUNDED PRECEDING) AS records_after,
        loaded
 FROM (SELECT metric_month, count(*) AS loaded FROM ({SHIFT_BACKFILL_SQL}) s GROUP BY 1) m"""
+
+SHIFT_BREAK_SENSITIVITY_SQL = "\nUNION ALL\n".join(f"""
+SELECT CAST({h} AS DOUBLE) AS rest_hours, metric_month, count(*) AS shifts, sum(trips_per_shift) AS trips,
+       avg(trips_per_shift) AS avg_trips_per_shift, avg(total_hours_per_shift) AS avg_total_hours
+FROM ({shifts_sql(month=None, rest_us=int(h * 3600000000))}) s GROUP BY metric_month""" for h in (2, 3, 4, 5, 6))

@@ -198,3 +198,32 @@ def test_case_d_bounds():
     assert lookback_bounds("2020-01-31") == (2019100100, 2020020100)
     first, last, nxt = month_bounds("2020-02")
     assert (first, last, nxt) == (dt.date(2020, 2, 1), dt.date(2020, 2, 29), dt.date(2020, 3, 1))
+
+
+def _copies(spark, n, dodt):
+    rows = [("A", "M1", D(2019, 1, 7, 8, 0), D(2019, 1, 7, 8, 20), 1200, 10.0)]
+    rows += [("A", "M1", D(2019, 1, 7, 9, 0), dodt, 1800, 12.5)] * n
+    rows += [("A", "M1", D(2019, 1, 7, 9, 40), D(2019, 1, 7, 9, 50), 600, 7.0)]
+    return trip_ops.clean_month(_trips(spark, rows), "2019-01", "med")
+
+
+@pytest.mark.parametrize("dodt", [D(2019, 1, 7, 9, 30), None, D(2019, 1, 7, 13, 30)],
+                         ids=["joins_shift", "null_dropoff", "four_hour_span"])
+def test_hot_copies_collapse_to_the_same_shifts(spark, dodt):
+    # 400 made-up copies of one trip make a chunk far above the hot-chunk bound of 50 rows.
+    trips = _copies(spark, 400, dodt)
+    plain = sorted(map(tuple, shift_ops.shift_metrics(trips, "med").collect()))
+    collapsed = sorted(map(tuple, shift_ops.shift_metrics(trips, "med", max_chunk_rows=50).collect()))
+    assert collapsed == plain
+    assert sum(r[5] for r in plain) == 402
+
+
+def test_collapsing_every_chunk_keeps_month_results(spark, sf001):
+    from cabflow.sources.tables import read_taxi_trips
+    trips = trip_ops.clean_month(read_taxi_trips(spark, sf001, "med"), "2023-01", "med")
+    a = sorted(map(tuple, shift_ops.shift_metrics(trips, "med").collect()))
+    b = sorted(map(tuple, shift_ops.shift_metrics(trips, "med", max_chunk_rows=1).collect()))
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        assert x[:9] == y[:9] and x[14:] == y[14:]
+        assert all(abs(p - q) < 1e-6 for p, q in zip(x[9:14], y[9:14]))

@@ -18,6 +18,7 @@ from tests.compare import assert_same
     (sj.green_shift_backfill, q.GREEN_SHIFT_BACKFILL_SQL),
     (sj.monthly_shift_run, q.SHIFT_METRICS_SQL),
     (sj.shift_incremental_refresh, q.SHIFT_BACKFILL_SQL),
+    (sj.shift_break_sensitivity, q.SHIFT_BREAK_SENSITIVITY_SQL),
 ])
 def test_shift_jobs_match_sql(spark, sf001, job, sql):
     assert assert_same(job(spark, sf001), sql, sf001) > 0
