@@ -27,7 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabflow.functions.expressions import MICROS_PER_HOUR, elapsed_micros, hour_key_of
+from cabflow.functions.expressions import (MICROS_PER_HOUR, elapsed_micros, epoch_micros, from_epoch_micros,
+                                           hour_key_of)
 from cabflow.operators.numbering import exclusive_prefix_sum
 from cabflow.session import materialize
 
@@ -216,3 +217,48 @@ def shift_offsets(pair_counts: DataFrame, month_col: str, driver: str, vehicle:
     """
     return (exclusive_prefix_sum(pair_counts, [month_col], [driver, vehicle], "_n", "_offset")
             .select(month_col, driver, vehicle, "_offset"))
+
+
+_US_SHIFT = 10 ** 16
+_LOW = 10 ** 18
+_NULL_MARK = 9 * 10 ** 17
+
+
+def _last_trip_key() -> Column:
+    """Decimal that orders trips by (pickup, drop-off with NULL last) and keeps both."""
+    p = (epoch_micros(F.col("pudt")) + F.lit(_US_SHIFT)).cast("decimal(38,0)")
+    d = F.when(F.col("dodt").isNull(), F.lit(_NULL_MARK)).otherwise(epoch_micros(F.col("dodt")) + F.lit(_US_SHIFT))
+    return p * F.lit(_LOW).cast("decimal(38,0)") + d.cast("decimal(38,0)")
+
+
+def previous_trip(trips: DataFrame, keys: Sequence[str], tiebreak: Sequence[str] = (),
+                  chunk: str = "day") -> DataFrame:
+    """Add ``prev_pudt``/``prev_dodt`` (previous trip of the same keys in trip order) and ``_has_prev``.
+
+    A window within each (keys, chunk) gives the previous trip inside the
+    chunk. For a chunk's first trip, the previous trip is the last one of the
+    nearest earlier chunk: a per-chunk aggregate over the trips (a decimal
+    maximum that orders by pickup, then drop-off with NULL last, combined on
+    the map side) and a window over one row per chunk find it. The trips
+    themselves are shuffled once.
+    """
+    keys = list(keys)
+    w = Window.partitionBy(*keys, CHUNK).orderBy(*trip_order(tiebreak))
+    t = (trips.withColumn(CHUNK, chunk_of(chunk))
+         .withColumn("prev_pudt", F.lag("pudt").over(w))
+         .withColumn("prev_dodt", F.lag("dodt").over(w))
+         .withColumn("_first_in_chunk", F.row_number().over(w) == 1))
+    last = (trips.groupBy(*keys, chunk_of(chunk).alias(CHUNK)).agg(F.max(_last_trip_key()).alias("_k")))
+    low = (F.col("_k") % F.lit(_LOW).cast("decimal(38,0)")).cast("long")
+    high = ((F.col("_k") - F.col("_k") % F.lit(_LOW).cast("decimal(38,0)")) / F.lit(_LOW)).cast("long")
+    last = last.select(*keys, CHUNK, from_epoch_micros(high - F.lit(_US_SHIFT)).alias("_lp"),
+                       F.when(low != _NULL_MARK, from_epoch_micros(low - F.lit(_US_SHIFT))).alias("_ld"))
+    wc = Window.partitionBy(*keys).orderBy(CHUNK)
+    border = last.select(*keys, CHUNK, F.lag("_lp").over(wc).alias("_bp"), F.lag("_ld").over(wc).alias("_bd"),
+                         F.lag(CHUNK).over(wc).isNotNull().alias("_bhas"))
+    j = t.join(border, on=keys + [CHUNK])
+    first = F.col("_first_in_chunk")
+    return (j.withColumn("_has_prev", F.when(first, F.col("_bhas")).otherwise(F.lit(True)))
+            .withColumn("prev_pudt", F.when(first, F.col("_bp")).otherwise(F.col("prev_pudt")))
+            .withColumn("prev_dodt", F.when(first, F.col("_bd")).otherwise(F.col("prev_dodt")))
+            .drop(CHUNK, "_first_in_chunk", "_bp", "_bd", "_bhas"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cabflow.functions.expressions import elapsed_micros, first_of_month, ym_of_key
 from cabflow.operators import quality as qo
 from cabflow.operators import trips as trip_ops
-from cabflow.operators.sessions import trip_order
+from cabflow.operators.sessions import previous_trip
 from cabflow.plans.shift_jobs import DEFAULT_MONTH, all_month_shifts, backfill
 from cabflow.schemas import TRIP_MEASURES
 from cabflow.session import fresh_dir
@@ -162,16 +162,9 @@ def shift_months_present(spark: SparkSession, data_dir: str, table_path: str | N
 
 
 def _month_trip_window(spark, data_dir, month, vehicle):
-    """A month's valid trips with the previous trip of the same driver and vehicle.
-
-    The window is keyed by (driver, vehicle) within one month: a vehicle's
-    month of trips is bounded by the clock, whatever the table size.
-    """
+    """A month's valid trips with the previous trip of the same driver and vehicle."""
     trips = trip_ops.clean_month(read_taxi_trips(spark, data_dir, vehicle), month, vehicle)
-    w = Window.partitionBy("hack", vehicle).orderBy(*trip_order(["trip_time_secs"] + TRIP_MEASURES))
-    return (trips.withColumn("prev_pudt", F.lag("pudt").over(w))
-            .withColumn("prev_dodt", F.lag("dodt").over(w))
-            .withColumn("_has_prev", F.lag(F.lit(1)).over(w).isNotNull()))
+    return previous_trip(trips, ["hack", vehicle], ["trip_time_secs"] + TRIP_MEASURES)
 
 
 def overlapping_trips(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:

@@ -227,3 +227,22 @@ def test_collapsing_every_chunk_keeps_month_results(spark, sf001):
     for x, y in zip(a, b):
         assert x[:9] == y[:9] and x[14:] == y[14:]
         assert all(abs(p - q) < 1e-6 for p, q in zip(x[9:14], y[9:14]))
+
+
+def test_previous_trip_across_midnight_keeps_null_dropoff_last(spark):
+    from pyspark.sql import Window
+
+    from cabflow.operators.sessions import previous_trip, trip_order
+    rows = [("A", "M1", D(2019, 1, 7, 22, 0), D(2019, 1, 7, 23, 0), 3600, 1.0),
+            ("A", "M1", D(2019, 1, 7, 23, 30), None, 600, 2.0),
+            ("A", "M1", D(2019, 1, 7, 23, 30), D(2019, 1, 7, 23, 45), 900, 3.0),
+            ("A", "M1", D(2019, 1, 9, 0, 10), D(2019, 1, 9, 0, 20), 600, 4.0),
+            ("B", "M1", D(2019, 1, 9, 1, 0), D(2019, 1, 9, 1, 5), 300, 5.0)]
+    trips = _trips(spark, rows)
+    got = sorted((r.fare, r.prev_pudt, r.prev_dodt, r._has_prev)
+                 for r in previous_trip(trips, ["hack", "med"], ["trip_time_secs"]).collect())
+    w = Window.partitionBy("hack", "med").orderBy(*trip_order(["trip_time_secs"]))
+    plain = trips.select("fare", F.lag("pudt").over(w).alias("p"), F.lag("dodt").over(w).alias("d"),
+                         F.lag(F.lit(1)).over(w).isNotNull().alias("h"))
+    assert got == sorted(tuple(r) for r in plain.collect())
+    assert (4.0, D(2019, 1, 7, 23, 30), None, True) in got
