@@ -22,3 +22,11 @@ def test_prefix_sum_with_one_group_larger_than_a_range(spark):
     df = spark.createDataFrame(rows, "m int, k string, n long")
     got = {(r.m, r.k): r.off for r in exclusive_prefix_sum(df, ["m"], ["k"], "n", "off", ranges=16).collect()}
     assert got[(1, "k00000")] == 0 and got[(1, "k04999")] == 4999 and got[(2, "k00000")] == 0
+
+
+def test_small_and_ranged_paths_agree(spark):
+    rows = [(m, f"k{i:04d}", i % 5) for m in (1, 2) for i in range(400)]
+    df = spark.createDataFrame(rows, "m int, k string, n long")
+    small = sorted(map(tuple, exclusive_prefix_sum(df, ["m"], ["k"], "n", "off").collect()))
+    ranged = sorted(map(tuple, exclusive_prefix_sum(df, ["m"], ["k"], "n", "off", single_task_rows=10).collect()))
+    assert small == ranged
