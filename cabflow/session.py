@@ -48,3 +48,26 @@ def materialize(df, name: str):
     path = fresh_dir(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+# Settings the jobs are designed around on a cluster: adaptive execution
+# re-plans joins and coalesces small partitions at run time, and splits
+# skewed join partitions (a base that dispatches a third of all trips).
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+}
+
+
+def apply_recommended(spark: SparkSession) -> dict:
+    """Set each recommended option the session has not set itself; returns what was set."""
+    applied = {}
+    for key, value in RECOMMENDED_CONF.items():
+        if spark.conf.get(key, None) in (None, ""):
+            spark.conf.set(key, value)
+            applied[key] = value
+    return applied
