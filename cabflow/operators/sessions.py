@@ -195,6 +195,9 @@ def sessionize(trips: DataFrame, keys: Sequence[str], rest_hours: float = 4.0, g
     sequence; ``session_no`` numbers its shifts from 1 in time order and
     ``shift_id`` numbers all shifts of a run month densely in (driver,
     vehicle, start) order. ``pudt`` must be non-NULL.
+
+    The ordered trip stage runs twice: once to build the (written) runs and
+    once to label every trip with its run; trip-grain results need both.
     """
     keys = list(keys)
     tagged = tag_chunks(trips, keys, rest_hours, gap, tiebreak, chunk)
@@ -207,7 +210,7 @@ def sessionize(trips: DataFrame, keys: Sequence[str], rest_hours: float = 4.0, g
     opens = F.when(F.col("_is_first"), F.col("_first_open")).otherwise(F.col("_inner_open"))
     return (out.withColumn("break_from_last", brk / F.lit(float(MICROS_PER_HOUR)))
             .withColumn("shift_start", opens == 1)
-            .drop(CHUNK, LOCAL, "_is_first", "_is_last", "_inner_break_us", "_inner_open",
+            .drop(CHUNK, LOCAL, WEIGHT, "_is_first", "_is_last", "_inner_break_us", "_inner_open",
                   "_first_break_us", "_first_open"))
 
 

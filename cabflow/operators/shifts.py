@@ -1,8 +1,10 @@
 """Shift metrics: one row per inferred shift, with counts, hours and takings.
 
-The aggregate is a single ``groupBy().agg()`` over the trips of a shift. All
-of its functions are decomposable, so Spark combines partial shifts on the
-map side before the exchange.
+Trips collapse into partial shifts per (driver, vehicle, pickup day) in the
+stage that orders them; the partial shifts are stitched across days and
+combined into shifts. Every measure is decomposable (minimum, sums, and the
+last drop-off as a maximum over an ordering key), so combining partial shifts
+gives exactly the shift's values.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from cabflow.operators.sessions import (BORDER_AGGS, CHUNK, LOCAL, MAX_CHUNK_ROW
 from cabflow.operators.trips import RUN_MONTH
 from cabflow.schemas import TRIP_MEASURES
 
-# Shifts are numbered within a run month, by driver then vehicle then start.
+# Columns that order trips with equal pickup and drop-off, so that equal trips always take the same places.
 _TIEBREAK = ["trip_time_secs"] + TRIP_MEASURES
 
 _SHIFT_SUMS = [("distance", "distance_per_shift"), ("fare", "fare_per_shift"), ("tip", "tip_per_shift"),
@@ -123,8 +125,7 @@ def trips_with_shift_totals(tagged: DataFrame, shifts: DataFrame, vehicle: str =
                                                       "cruise_hours_per_shift", "fare_per_shift")) -> DataFrame:
     """Every tagged trip with its shift's totals repeated, for inspection at trip grain.
 
-    The totals are joined back on (month, shift id), the shift table's key;
-    both sides are already hash-partitioned by the shift aggregation's keys.
+    The totals are joined back on (month, shift id), the shift table's key.
     """
     right = shifts.select(F.col("metric_month").alias(RUN_MONTH), "shift_id", *columns)
     return (tagged.join(right, on=[RUN_MONTH, "shift_id"], how="left")
