@@ -246,3 +246,23 @@ def test_previous_trip_across_midnight_keeps_null_dropoff_last(spark):
                          F.lag(F.lit(1)).over(w).isNotNull().alias("h"))
     assert got == sorted(tuple(r) for r in plain.collect())
     assert (4.0, D(2019, 1, 7, 23, 30), None, True) in got
+
+
+def test_upsert_repairs_a_swap_cut_short(spark, workdir):
+    path = f"{workdir}/report"
+    target = spark.createDataFrame([_report_row("2020-02", "Livery", 4, 60, "3.5"),
+                                    _report_row("2020-03", "Livery", 5, 61, "1.0")], schemas.INDICATOR_SCHEMA)
+    rep.seed_report(spark, target, path)
+    source = spark.createDataFrame([_report_row("2020-02", "Black Car", 12, None, None)], schemas.INDICATOR_SCHEMA)
+    rep.upsert_report(spark, path, source)
+    # Simulate a run killed inside the swap: the touched month's folder is gone from the table.
+    jvm = spark.sparkContext._jvm
+    month_dir = jvm.org.apache.hadoop.fs.Path(f"{path}/Month_Year=2020-02")
+    month_dir.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(month_dir, True)
+    assert {r.License_Class for r in rep.read_report(spark, path).collect()} == {"Livery"}
+    later = spark.createDataFrame([_report_row("2020-03", "Livery", 6, None, None)], schemas.INDICATOR_SCHEMA)
+    rep.upsert_report(spark, path, later)
+    got = {(r.Month_Year, r.License_Class): (r.Trips_Per_Day, r.Farebox_Per_Day)
+           for r in rep.read_report(spark, path).collect()}
+    assert got == {("2020-02", "Livery"): (4, 60), ("2020-02", "Black Car"): (12, None),
+                   ("2020-03", "Livery"): (6, None)}
