@@ -47,7 +47,10 @@ def shift_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     trips = trip_ops.clean_all_months(read_taxi_trips(spark, data_dir, "med"), "med")
     tagged = tag_shifts(trips, "med")
-    tagged = tagged.withColumn("_start", F.min("pudt").over(Window.partitionBy(trip_ops.RUN_MONTH, "shift_id")))
+    # Shift starts join back to the trips (a skewed shift is split by adaptive execution;
+    # a window over the shift would hold it in one task).
+    starts = tagged.groupBy(trip_ops.RUN_MONTH, "shift_id").agg(F.min("pudt").alias("_start"))
+    tagged = tagged.join(starts, on=[trip_ops.RUN_MONTH, "shift_id"])
     early = elapsed_micros(F.col("_start"), F.col("pudt")) < F.lit(MICROS_PER_HOUR)
     shifts = tagged.groupBy(F.col(trip_ops.RUN_MONTH).alias("metric_month"), "shift_id", "hack", "med").agg(
         F.min("pudt").alias("start"), F.coalesce(F.sum("total_amount"), F.lit(0.0)).alias("takings"),
