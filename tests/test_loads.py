@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from cabflow import schemas
 from cabflow.plans import shift_jobs as sj
