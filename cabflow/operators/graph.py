@@ -38,10 +38,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
                                on="label", how="left")
                   .select("node", F.least("label", F.coalesce("_ll", "label")).alias("label")))
         jumped = materialize(jumped, "graph_labels")
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), on="node")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
+        settled = (jumped.join(labels.withColumnRenamed("label", "_old"), on="node")
+                   .where(F.col("label") != F.col("_old")).isEmpty())
         labels = jumped
-        if changed == 0:
+        if settled:
             break
     else:
         raise RuntimeError(f"components did not settle in {max_rounds} rounds")

@@ -61,7 +61,7 @@ def fhv_report_input(fhv: DataFrame, bases: DataFrame, start: int | None = None,
              .select("datetimeid", "Dispatching_base_num", "tlc_drivers_license_number", "license_plate",
                      "pickup_datetime", "dropoff_datetime"))
     dim = sized_broadcast(bases.where(F.col("lic_class").isNotNull() & ~F.col("lic_class").isin(EXCLUDED_CLASSES))
-                          .select("LIC_NO", "lic_class"))
+                          .select("LIC_NO", "lic_class"), source=bases)
     joined = trips.join(dim, trips["Dispatching_base_num"] == dim["LIC_NO"], "inner")
     minutes = minute_boundaries(F.col("pickup_datetime"), F.col("dropoff_datetime"))
     return (joined.where(minutes < MAX_FHV_MINUTES)

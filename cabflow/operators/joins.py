@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, source: DataFrame | None = None) -> DataFrame:
     """Mark ``dim`` for broadcast if it holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the table has grown; a larger table is returned unmarked and joins by
-    shuffle, where adaptive execution splits a skewed key.
+    ``source`` is the table ``dim`` is filtered or aggregated from, and has at
+    least as many rows; counting an unfiltered Parquet table is answered from
+    the file footers, so the check stays cheap however large the table grows.
+    A table above the bound is returned unmarked and joins by shuffle, where
+    adaptive execution splits a skewed key.
     """
-    if dim.limit(max_rows + 1).count() <= max_rows:
+    if (source if source is not None else dim).count() <= max_rows:
         return F.broadcast(dim)
     return dim

@@ -26,13 +26,15 @@ def exclusive_prefix_sum(df: DataFrame, group: Sequence[str], order: Sequence[st
                          ranges: int | None = None, single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """Add ``out``: the sum of ``value`` over rows of the same ``group`` that sort before this one.
 
-    ``order`` must be unique within a group. A table of at most
-    ``single_task_rows`` rows (checked by reading at most one row more) uses
-    a plain window per group; a larger one is range-partitioned so that no
-    task holds more than one range of rows, whatever the size of a group.
+    ``order`` must be unique within a group. The input is written once (its
+    row count then comes from the Parquet footers); a table of at most
+    ``single_task_rows`` rows uses a plain window per group, a larger one is
+    range-partitioned so that no task holds more than one range of rows,
+    whatever the size of a group.
     """
     group, order = list(group), list(order)
-    if ranges is None and df.limit(single_task_rows + 1).count() <= single_task_rows:
+    df = materialize(df, "prefix_input")
+    if ranges is None and df.count() <= single_task_rows:
         before = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
         return df.withColumn(out, F.coalesce(F.sum(value).over(before), F.lit(0)).cast("long"))
     spark = df.sparkSession

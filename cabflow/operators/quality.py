@@ -28,7 +28,7 @@ def fhv_rejection_reason(fhv: DataFrame, bases: DataFrame) -> DataFrame:
         F.max(F.when(F.col("lic_class").isNotNull() & ~F.col("lic_class").isin(EXCLUDED_CLASSES), 1)
               .otherwise(0)).alias("_usable"))
               .withColumn("_listed", F.lit(1)))
-    j = fhv.join(sized_broadcast(status), fhv["Dispatching_base_num"] == status["LIC_NO"], "left")
+    j = fhv.join(sized_broadcast(status, source=bases), fhv["Dispatching_base_num"] == status["LIC_NO"], "left")
     minutes = minute_boundaries(F.col("pickup_datetime"), F.col("dropoff_datetime"))
     reason = (F.when(F.col("datetimeid").isNull(), "no_hour_key")
               .when(F.col("tlc_drivers_license_number").isNull(), "no_driver")

@@ -74,12 +74,10 @@ def collapse_hot_copies(trips: DataFrame, keys: Sequence[str], chunk: str = "day
     repeated rows, which all sort together and would otherwise land in one
     task. Rows of those chunks are pre-aggregated into (row, copies) before
     the sessionization shuffle; all other rows pass unchanged with one copy.
-    Without hot chunks the input is returned as it is; an input with no more
-    rows than the bound is not even counted per chunk.
+    Without hot chunks the input is returned as it is. The count reads only
+    the key and pickup columns and shuffles one small row per chunk and task.
     """
     keys = list(keys)
-    if trips.limit(max_chunk_rows + 1).count() <= max_chunk_rows:
-        return trips
     counts = trips.groupBy(*keys, chunk_of(chunk).alias(CHUNK)).agg(F.count(F.lit(1)).alias("_rows"))
     hot = counts.where(F.col("_rows") > max_chunk_rows).select(*keys, CHUNK).limit(max_hot_chunks + 1).collect()
     if not hot:

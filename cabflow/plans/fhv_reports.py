@@ -26,11 +26,12 @@ def base_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     per = fhv.groupBy("Dispatching_base_num", ym_of_key(F.col("datetimeid")).alias("ym")).agg(
         F.count(F.lit(1)).alias("trips"), F.countDistinct("tlc_drivers_license_number").alias("drivers"),
         F.countDistinct("license_plate").alias("vehicles"))
-    classes = (read_bases(spark, data_dir).groupBy("LIC_NO")
+    bases = read_bases(spark, data_dir)
+    classes = (bases.groupBy("LIC_NO")
                .agg(F.countDistinct("lic_class").alias("_k"), F.max("lic_class").alias("_c"))
                .select(F.col("LIC_NO").alias("Dispatching_base_num"),
                        F.when(F.col("_k") == 1, F.col("_c")).alias("lic_class")))
-    return (per.join(sized_broadcast(classes), on="Dispatching_base_num", how="left")
+    return (per.join(sized_broadcast(classes, source=bases), on="Dispatching_base_num", how="left")
             .select("Dispatching_base_num", "ym", "lic_class", "trips", "drivers", "vehicles"))
 
 
