@@ -46,3 +46,19 @@ def test_load_audit_counts(spark, sf001):
         prev = row.records_after
     months = sj.all_month_shifts(spark, sf001).groupBy("metric_month").count().collect()
     assert {r.metric_month: r["count"] for r in months} == {r.metric_month: r.loaded for r in audit}
+
+
+def test_quarantine_holds_exactly_the_rejected_rows(spark, sf001, workdir):
+    from cabflow.plans import quality_reports as qr
+    counts = {(r.file_month, r.reason): r.rows
+              for r in qr.trip_rejections(spark, sf001, quarantine_path=f"{workdir}/q").collect()}
+    held = {(r.file_month, r.reason): r["count"]
+            for r in spark.read.parquet(f"{workdir}/q").groupBy("file_month", "reason").count().collect()}
+    assert held == {k: v for k, v in counts.items() if k[1] != "kept"}
+    assert sum(counts.values()) == spark.read.parquet(f"{sf001}/med_trips.parquet").count()
+
+
+def test_monthly_run_quarantines_its_rejections(spark, sf001, workdir):
+    run = sj.run_month(spark, sf001, "2023-02", table_path=f"{workdir}/t", quarantine_path=f"{workdir}/q")
+    held = {r.reason: r["count"] for r in spark.read.parquet(f"{workdir}/q").groupBy("reason").count().collect()}
+    assert held == {k: v for k, v in run.rejections.items() if k != "kept"}
