@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cabflow.functions.expressions import (days_in_month, first_of_month, hour_key_of, int_div,
                                            ratio_1dp)
 from cabflow.operators.indicators import activity_counts
-from cabflow.plans.shift_jobs import all_month_shifts
+from cabflow.plans.shift_jobs import shift_rows
 from cabflow.schemas import taxi_trip_schema
 from cabflow.sources.tables import read_taxi_trips
 
@@ -36,9 +36,10 @@ def taxi_trip_union(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union(parts)
 
 
-def driver_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_monthly_summary(spark: SparkSession, data_dir: str,
+                           shift_table: str | None = None) -> DataFrame:
     """Per driver and month: shifts, trips, vehicles, hours and takings."""
-    s = all_month_shifts(spark, data_dir, "med")
+    s = shift_rows(spark, data_dir, "med", shift_table)
     return s.groupBy("hack", "metric_month").agg(
         F.count(F.lit(1)).alias("shifts"),
         F.sum("trips_per_shift").cast("long").alias("trips"),
@@ -62,37 +63,41 @@ def vehicle_daily_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union([one(v) for v in FLEETS])
 
 
-def shift_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def shift_length_histogram(spark: SparkSession, data_dir: str,
+                           shift_table: str | None = None) -> DataFrame:
     """Shifts per month in whole-hour length buckets (-1 below 0, 12 for 12 and more)."""
-    s = all_month_shifts(spark, data_dir, "med").where(F.col("total_hours_per_shift").isNotNull())
+    s = shift_rows(spark, data_dir, "med", shift_table).where(F.col("total_hours_per_shift").isNotNull())
     bucket = F.least(F.greatest(F.floor("total_hours_per_shift"), F.lit(-1)), F.lit(12)).cast("int")
     counts = s.groupBy("metric_month", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("shifts"))
     return counts.withColumn("share", F.col("shifts") / F.sum("shifts").over(Window.partitionBy("metric_month")))
 
 
-def shift_start_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def shift_start_profile(spark: SparkSession, data_dir: str,
+                        shift_table: str | None = None) -> DataFrame:
     """Shifts by weekday and start hour across all months, with average takings and trips."""
-    s = all_month_shifts(spark, data_dir, "med")
+    s = shift_rows(spark, data_dir, "med", shift_table)
     return s.groupBy("metric_weekday", F.hour("shift_start_time").alias("start_hour")).agg(
         F.count(F.lit(1)).alias("shifts"), F.avg("total_amount_per_shift").alias("avg_total_amount"),
         F.avg("trips_per_shift").alias("avg_trips"))
 
 
-def earnings_per_hour_by_shift_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def earnings_per_hour_by_shift_type(spark: SparkSession, data_dir: str,
+                                    shift_table: str | None = None) -> DataFrame:
     """Takings per shift hour for morning and afternoon shifts, per month."""
-    s = all_month_shifts(spark, data_dir, "med").where(F.col("total_hours_per_shift") > 0)
+    s = shift_rows(spark, data_dir, "med", shift_table).where(F.col("total_hours_per_shift") > 0)
     return (s.groupBy("metric_month", "shift_type").agg(
         F.count(F.lit(1)).alias("shifts"), F.sum("total_hours_per_shift").alias("hours"),
         F.sum("total_amount_per_shift").alias("takings"))
         .withColumn("per_hour", F.col("takings") / F.col("hours")))
 
 
-def top_drivers_by_takings(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_drivers_by_takings(spark: SparkSession, data_dir: str, k: int = 10,
+                           shift_table: str | None = None) -> DataFrame:
     """The ``k`` drivers with the largest monthly takings per month, ties sharing a rank.
 
     Ranking runs over one row per driver and month, partitioned by month.
     """
-    s = all_month_shifts(spark, data_dir, "med").where(F.col("hack") != PLACEHOLDER_HACK)
+    s = shift_rows(spark, data_dir, "med", shift_table).where(F.col("hack") != PLACEHOLDER_HACK)
     per = s.groupBy("metric_month", "hack").agg(F.sum("total_amount_per_shift").alias("takings"),
                                                 F.count(F.lit(1)).alias("shifts"))
     w = Window.partitionBy("metric_month").orderBy(F.col("takings").desc())
@@ -100,9 +105,10 @@ def top_drivers_by_takings(spark: SparkSession, data_dir: str, k: int = 10) -> D
             .select("metric_month", "hack", F.col("rank").cast("int"), "takings", "shifts"))
 
 
-def vehicle_shared_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_shared_drivers(spark: SparkSession, data_dir: str,
+                           shift_table: str | None = None) -> DataFrame:
     """Vehicles driven by more than one driver in a month, with the top driver's share of shifts."""
-    s = all_month_shifts(spark, data_dir, "med")
+    s = shift_rows(spark, data_dir, "med", shift_table)
     per = s.groupBy("med", "metric_month", "hack").agg(F.count(F.lit(1)).alias("_n"))
     return (per.groupBy("med", "metric_month").agg(
         F.count(F.lit(1)).alias("drivers"), F.sum("_n").alias("shifts"), F.max("_n").alias("_top"))
@@ -111,9 +117,10 @@ def vehicle_shared_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
                 (F.col("_top") / F.col("shifts")).alias("top_share")))
 
 
-def shift_daily_fleet_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def shift_daily_fleet_summary(spark: SparkSession, data_dir: str,
+                              shift_table: str | None = None) -> DataFrame:
     """Per start day: shifts, drivers, vehicles, trips, takings and the morning share."""
-    s = all_month_shifts(spark, data_dir, "med")
+    s = shift_rows(spark, data_dir, "med", shift_table)
     return (s.groupBy(F.to_date("shift_start_time").alias("day")).agg(
         F.count(F.lit(1)).alias("shifts"), F.countDistinct("hack").alias("drivers"),
         F.countDistinct("med").alias("vehicles"), F.sum("trips_per_shift").cast("long").alias("trips"),

@@ -20,7 +20,7 @@ from cabflow.operators.models import grouped_least_squares, robust_scores, signe
 from cabflow.operators.shifts import tag_shifts
 from cabflow.plans import indicator_jobs
 from cabflow.plans.fleet_reports import PLACEHOLDER_HACK
-from cabflow.plans.shift_jobs import all_month_shifts
+from cabflow.plans.shift_jobs import shift_rows
 from cabflow.session import materialize
 from cabflow.sources.tables import read_indicator_history, read_taxi_trips
 
@@ -157,9 +157,10 @@ DRIVER_FEATURES = ["share_night", "share_morning", "share_afternoon", "share_eve
                    "weekend_share", "takings_per_hour"]
 
 
-def driver_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_features(spark: SparkSession, data_dir: str,
+                    shift_table: str | None = None) -> DataFrame:
     """One row per driver with the shape of their work across all months."""
-    s = all_month_shifts(spark, data_dir, "med").where(F.col("hack") != PLACEHOLDER_HACK)
+    s = shift_rows(spark, data_dir, "med", shift_table).where(F.col("hack") != PLACEHOLDER_HACK)
     h = F.hour("shift_start_time")
     n = F.count(F.lit(1))
     hours = F.sum(F.greatest(F.coalesce("total_hours_per_shift", F.lit(0.0)), F.lit(0.0)))
@@ -174,9 +175,10 @@ def driver_features(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.sum("total_amount_per_shift") / F.when(hours > 0, hours), F.lit(0.0)).alias("takings_per_hour"))
 
 
-def driver_pattern_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 7) -> DataFrame:
+def driver_pattern_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 7,
+                            shift_table: str | None = None) -> DataFrame:
     """Drivers clustered by work pattern with k-means on standardised features."""
-    feats = materialize(driver_features(spark, data_dir), "driver_features")
+    feats = materialize(driver_features(spark, data_dir, shift_table), "driver_features")
     pipe = Pipeline(stages=[VectorAssembler(inputCols=DRIVER_FEATURES, outputCol="_raw"),
                             StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
                             KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster")])

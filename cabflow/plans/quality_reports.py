@@ -13,7 +13,7 @@ from cabflow.functions.expressions import elapsed_micros, first_of_month, ym_of_
 from cabflow.operators import quality as qo
 from cabflow.operators import trips as trip_ops
 from cabflow.operators.sessions import previous_trip
-from cabflow.plans.shift_jobs import DEFAULT_MONTH, all_month_shifts, backfill
+from cabflow.plans.shift_jobs import DEFAULT_MONTH, backfill, shift_rows
 from cabflow.schemas import TRIP_MEASURES
 from cabflow.session import fresh_dir
 from cabflow.sinks.tables import overwrite_partitions
@@ -135,12 +135,13 @@ def base_list_violations(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("LIC_NO", "listings", "classes", (F.col("_variants") == 1).alias("identical_only")))
 
 
-def shift_reconciliation(spark: SparkSession, data_dir: str, vehicle: str = "med") -> DataFrame:
+def shift_reconciliation(spark: SparkSession, data_dir: str, vehicle: str = "med",
+                         shift_table: str | None = None) -> DataFrame:
     """Per month: valid trips against trips in shifts, and whether shift ids are dense."""
     clean = (trip_ops.clean_all_months(read_taxi_trips(spark, data_dir, vehicle), vehicle)
              .groupBy(F.col(trip_ops.RUN_MONTH).alias("metric_month"))
              .agg(F.count(F.lit(1)).alias("clean_trips")))
-    shifts = (all_month_shifts(spark, data_dir, vehicle).groupBy("metric_month")
+    shifts = (shift_rows(spark, data_dir, vehicle, shift_table).groupBy("metric_month")
               .agg(F.sum("trips_per_shift").alias("shift_trips"), F.count(F.lit(1)).alias("shifts"),
                    F.min("shift_id").alias("_lo"), F.max("shift_id").alias("_hi"),
                    F.countDistinct("shift_id").alias("_ids")))
@@ -186,8 +187,9 @@ def driver_rest_gaps(spark: SparkSession, data_dir: str, month: str = DEFAULT_MO
             .agg(F.count(F.lit(1)).alias("gaps")))
 
 
-def negative_cruise_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+def negative_cruise_shifts(spark: SparkSession, data_dir: str,
+                           shift_table: str | None = None) -> DataFrame:
     """Shifts whose recorded trip hours exceed their elapsed hours."""
-    return (all_month_shifts(spark, data_dir, "med").where(F.col("cruise_hours_per_shift") < 0)
+    return (shift_rows(spark, data_dir, "med", shift_table).where(F.col("cruise_hours_per_shift") < 0)
             .select("metric_month", "shift_id", "hack", "med", "trips_per_shift", "total_hours_per_shift",
                     "trip_hours_per_shift", "cruise_hours_per_shift"))

@@ -95,6 +95,16 @@ def all_month_shifts(spark: SparkSession, data_dir: str, vehicle: str = "med") -
     return shift_ops.shift_metrics(trips, vehicle)
 
 
+def shift_rows(spark: SparkSession, data_dir: str, vehicle: str = "med",
+               shift_table: str | None = None) -> DataFrame:
+    """Shifts of every month: read from ``shift_table`` (as written by ``backfill``) when given,
+    otherwise computed from the trips. Reports take either, so a team that keeps the
+    table current never recomputes shifts for a report."""
+    if shift_table:
+        return read_partitioned(spark, shift_table, schemas.shift_table_schema(vehicle))
+    return all_month_shifts(spark, data_dir, vehicle)
+
+
 # ---------------------------------------------------------------- writing jobs
 
 

@@ -51,3 +51,14 @@ def test_report_matches_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_report_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), sql, odd)
+
+
+def test_reports_read_a_written_shift_table(spark, sf001, workdir):
+    from cabflow.plans import shift_jobs
+    table = f"{workdir}/shifts"
+    shift_jobs.backfill(spark, sf001, "med", table)
+    for job in (fl.driver_monthly_summary, fl.top_drivers_by_takings, qr.shift_reconciliation,
+                qr.negative_cruise_shifts):
+        computed = sorted(map(tuple, job(spark, sf001).collect()))
+        stored = sorted(map(tuple, job(spark, sf001, shift_table=table).collect()))
+        assert computed == stored, job.__name__
