@@ -1,51 +1,65 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
-Min-label propagation with pointer jumping: every node starts with the
-smallest id among itself and its neighbours; each round a node takes the
-smallest label of its neighbours, then the label of its label. Labels only
-shrink and stay inside the component, so the fixpoint labels every node with
-the smallest node id of its component, in a number of rounds that grows with
-the logarithm of the component diameter in practice. Each round is a pair of
-equi-joins and an aggregate; its labels are written to the shared folder so
-lineage never grows with the number of rounds. A high-degree node only means a skewed join
-key, which adaptive execution splits.
+Alternating star steps: a large-star step hangs every node's larger neighbours
+under its smallest neighbour, a small-star step does the same with the smaller
+ones. Both keep the components as they are, and repeating them turns each
+component into one star around its smallest id. Paths shorten by a factor every
+round, so even a long chain settles in a few rounds, and the loop runs until a
+round changes nothing. Each step is an aggregate joined back to the edges: a
+node with very many neighbours is combined before the shuffle, and its join key
+can be split by adaptive execution. Every round's edges are written to the
+shared folder, so lineage never grows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cabflow.session import materialize
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
-    """``edges(src, dst)`` (undirected) to ``(node, component)``; component = smallest node id."""
-    e = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-         .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-         .where(F.col("a").isNotNull() & F.col("b").isNotNull())
-         .distinct())
-    e = materialize(e, "graph_edges")
-    labels = (e.groupBy("a").agg(F.min("b").alias("_m"))
-              .select(F.col("a").alias("node"), F.least("a", "_m").alias("label")))
-    labels = materialize(labels, "graph_labels")
-    for _ in range(max_rounds):
-        via_neighbours = (e.join(labels.select(F.col("node").alias("b"), F.col("label").alias("_lb")), on="b")
-                          .groupBy("a").agg(F.min("_lb").alias("_nl")))
-        stepped = (labels.join(via_neighbours, labels["node"] == via_neighbours["a"], "left")
-                   .select("node", F.least("label", F.coalesce("_nl", "label")).alias("label")))
-        jumped = (stepped.join(stepped.select(F.col("node").alias("label"), F.col("label").alias("_ll")),
-                               on="label", how="left")
-                  .select("node", F.least("label", F.coalesce("_ll", "label")).alias("label")))
-        jumped = materialize(jumped, "graph_labels")
-        settled = (jumped.join(labels.withColumnRenamed("label", "_old"), on="node")
-                   .where(F.col("label") != F.col("_old")).isEmpty())
-        labels = jumped
-        if settled:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Every node's larger neighbours now point to the smallest of the node and its neighbours."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = both.groupBy("src").agg(F.min("dst").alias("_m")).select("src", F.least("src", "_m").alias("_m"))
+    return (both.where(F.col("dst") > F.col("src")).join(least, on="src")
+            .select(F.col("dst").alias("src"), F.col("_m").alias("dst")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Every node and its smaller neighbours now point to the smallest of them; edges run from larger to smaller."""
+    least = edges.groupBy("src").agg(F.min("dst").alias("_m"))
+    moved = (edges.join(least, on="src").where(F.col("dst") != F.col("_m"))
+             .select(F.col("dst").alias("src"), F.col("_m").alias("dst")))
+    return moved.unionByName(least.select("src", F.col("_m").alias("dst"))).distinct()
+
+
+def _stored(edges: DataFrame) -> tuple[DataFrame, tuple]:
+    """The edges as a stored copy, and their number and checksum, equal for equal edge sets."""
+    seen = Observation()
+    copy = materialize(edges.observe(seen, F.count(F.lit(1)).alias("n"),
+                                     F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)")).alias("sum")), "graph_edges")
+    return copy, (seen.get["n"], seen.get["sum"])
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``edges(src, dst)`` (undirected) to ``(node, component)``; component = smallest node id.
+
+    Edges with a NULL end are ignored; a node whose only edge leads to itself is its own component.
+    """
+    edges = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    edges = materialize(edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+                        .distinct(), "graph_edges")
+    loops = edges.where(F.col("src") == F.col("dst"))
+    stars, before, after = edges.where(F.col("src") != F.col("dst")), None, ()
+    while before != after:
+        hung = materialize(_large_star(stars), "graph_edges")
+        before = after
+        stars, after = _stored(_small_star(hung))
+    centres = stars.select("dst").unionByName(loops.select("dst").join(stars, loops["dst"] == stars["src"], "left_anti"))
+    return (stars.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+            .unionByName(centres.distinct().select(F.col("dst").alias("node"), F.col("dst").alias("component"))))
 
 
 def bipartite_groups(pairs: DataFrame, left: str, right: str) -> DataFrame:

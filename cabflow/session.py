@@ -18,15 +18,15 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set on the SparkContext as well."""
-    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    """The session's shared folder; a local session without one gets a folder of its own."""
+    context = spark.sparkContext
+    path = (spark.conf.get(CHECKPOINT_CONF, None) or context.getConf().get(CHECKPOINT_CONF, None)
+            or context.getCheckpointDir())
     if not path:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
-        path = tempfile.mkdtemp(prefix="cabflow-")
-        spark.conf.set(CHECKPOINT_CONF, path)
-    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
-        spark.sparkContext.setCheckpointDir(path)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="cabflow-"))
+        path = context.getCheckpointDir()
     return path
 
 
@@ -42,11 +42,14 @@ def materialize(df, name: str):
     the upstream plan runs exactly once, the copy is columnar and compressed,
     and its real size is known to the optimizer (a small copy can then be
     broadcast at run time). An executor lost later costs a re-read, never a
-    recomputation of the upstream stages.
+    recomputation of the upstream stages. The copy goes when the session's JVM
+    ends, since DataFrames built on it may be read until then.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, name)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     df.write.parquet(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.parquet(path)
 
 
