@@ -8,6 +8,7 @@ at once, so no Python code runs per word. A word never crosses a text's end.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +29,8 @@ LETTERS_DIGITS[0x30:0x3A] = LETTERS_DIGITS[0x61:0x7B] = LETTERS_DIGITS[0x80:] =
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 0x20
 
+LONG_SPAN = 512
+
 _MASK = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
@@ -105,14 +108,16 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte span, read eight bytes at a time."""
+    """A 64-bit hash of each byte span, read eight bytes at a time; the few very long spans are hashed one by one."""
     padded = np.zeros(len(data) + 8, np.uint8)
     padded[:len(data)] = data
     eight = np.ndarray(len(data) + 1, "<u8", buffer=padded, strides=(1,))
     length = ends - starts
     h = length.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     h = mix(h ^ (eight[starts] & _MASK[np.minimum(length, 8)]))
-    more, at = np.flatnonzero(length > 8), 8
+    for i in np.flatnonzero(length > LONG_SPAN):
+        h[i] = int.from_bytes(blake2b(data[starts[i]:ends[i]], digest_size=8).digest(), "little")
+    more, at = np.flatnonzero((length > 8) & (length <= LONG_SPAN)), 8
     while len(more):
         part = eight[starts[more] + at] & _MASK[np.minimum(length[more] - at, 8)]
         h[more] = mix(h[more] * np.uint64(5) ^ part)
