@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from cabflow.llm.words import (binaries, covered, cut_words, find_words, hash_windows, hash_words, slices)
 
-# Bytes of text whose windows share a bucket, and the fewest buckets.
+# Bytes of text whose windows share a bucket, and the fewest buckets: small inputs spread over a cluster
+# too, and a document's repeats come back in as many parts there as in larger inputs.
 BUCKET_BYTES = 12_000_000
-MIN_BUCKETS = 24
+MIN_BUCKETS = 96
 LOW_56 = np.uint64((1 << 56) - 1)
 
 BLOCK = pa.schema([("bucket", pa.int64()), ("ids", pa.binary()), ("checks", pa.binary()), ("first", pa.binary()),
