@@ -153,6 +153,8 @@ class Network:
 
 def outcomes(tokens: np.ndarray, named: np.ndarray) -> np.ndarray:
     """The network's outcome for each token: its place among the named words, or the last one for all others."""
+    if not len(named):
+        return np.full(len(tokens), CLASSES * CLASS_SIZE - 1)
     order = np.argsort(named)
     at = np.minimum(np.searchsorted(named, tokens, sorter=order), len(named) - 1)
     return np.where(named[order[at]] == tokens, order[at], CLASSES * CLASS_SIZE - 1)

@@ -222,7 +222,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     p = toxic / (toxic + other + 0.5)
     gain = toxic * np.log(p / max(share, 1e-9)) + other * np.log((1 - p) / max(1 - share, 1e-9))
     strong = (p > LEAST_TOXICITY) & (gain > math.log(len(names) + 1) + 2)
-    return Model(characters, names[strong], p[strong], 1 / (len(texts[0]) + len(texts[1]) + 2))
+    return Model(characters, names[strong], p[strong], 1 / (len(texts[0]) + len(texts[1]) + 10))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
