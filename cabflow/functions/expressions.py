@@ -71,6 +71,11 @@ def _add_months(day: dt.date, n: int) -> dt.date:
     return dt.date(idx // 12, idx % 12 + 1, 1)
 
 
+def previous_month(as_of: str | dt.date | None = None) -> dt.date:
+    """First day of the calendar month before ``as_of``, which defaults to today."""
+    return _add_months(month_start(as_of or dt.date.today()), -1)
+
+
 def lookback_bounds(as_of: str | dt.date, months_back: int = 3) -> tuple[int, int]:
     """Hour-key bounds ``[start, end)`` of the indicator lookback.
 

@@ -11,25 +11,13 @@ from pyspark.sql import functions as F
 def grouped_least_squares(df: DataFrame, group: Sequence[str], x: str, y: str) -> DataFrame:
     """Per group, the line ``y = intercept + slope * x`` minimising squared error.
 
-    Two passes: group means first, then centred sums of squares and products,
-    which keeps the arithmetic stable for large counts. The means table has
-    one row per group and joins back by shuffle or, when small, by broadcast
-    chosen at run time. Groups whose ``x`` takes a single value get no row.
-    ``r2`` is ``1 - residual / total`` (1 when every ``y`` is equal).
+    One aggregate over centred moments, so rows are combined before the shuffle
+    and never joined. Groups whose ``x`` takes a single value get no row.
+    ``r2`` is the explained share of the variance (1 when every ``y`` is equal).
     """
-    group = list(group)
-    means = df.groupBy(*group).agg(F.count(F.lit(1)).alias("rows"), F.avg(x).alias("_mx"), F.avg(y).alias("_my"),
-                                   F.min(x).alias("_lo"), F.max(x).alias("_hi"))
-    means = means.where(F.col("_lo") < F.col("_hi"))
-    c = df.join(means, on=group)
-    dx, dy = F.col(x) - F.col("_mx"), F.col(y) - F.col("_my")
-    sums = c.groupBy(*group, "rows", "_mx", "_my").agg(
-        F.sum(dx * dx).alias("_sxx"), F.sum(dx * dy).alias("_sxy"), F.sum(dy * dy).alias("_syy"))
-    slope = F.col("_sxy") / F.col("_sxx")
-    sse = F.col("_syy") - slope * F.col("_sxy")
-    r2 = F.when(F.col("_syy") > 0, F.lit(1.0) - sse / F.col("_syy")).otherwise(F.lit(1.0))
-    return sums.select(*group, "rows", (F.col("_my") - slope * F.col("_mx")).alias("intercept"),
-                       slope.alias("slope"), r2.alias("r2"))
+    lines = df.groupBy(*group).agg(F.regr_count(y, x).alias("rows"), F.regr_intercept(y, x).alias("intercept"),
+                                   F.regr_slope(y, x).alias("slope"), F.regr_r2(y, x).alias("r2"))
+    return lines.where(F.col("slope").isNotNull())
 
 
 def signed_log(c: Column) -> Column:
@@ -40,6 +28,9 @@ def signed_log(c: Column) -> Column:
 def robust_scores(df: DataFrame, group: Sequence[str], measures: Sequence[str], accuracy: int = 10_000) -> DataFrame:
     """Robust z-score of each measure against its group: ``|x - median| / (1.4826 * MAD)``.
 
+    Where over half of a group shares one value, the median deviation is 0 and
+    the mean one, times 1.2533, takes its place; both scale to a normal spread.
+
     Medians and median absolute deviations come from percentile sketches, so
     each pass keeps fixed-size state per group; the per-group statistics
     table joins back by shuffle or, when small, by run-time broadcast.
@@ -48,10 +39,11 @@ def robust_scores(df: DataFrame, group: Sequence[str], measures: Sequence[str],
     meds = df.groupBy(*group).agg(*[F.percentile_approx(m, 0.5, accuracy).alias(f"_med_{m}") for m in measures])
     d = df.join(meds, on=group)
     mads = d.groupBy(*group).agg(*[F.percentile_approx(F.abs(F.col(m) - F.col(f"_med_{m}")), 0.5, accuracy)
-                                   .alias(f"_mad_{m}") for m in measures])
+                                   .alias(f"_mad_{m}") for m in measures],
+                                 *[F.avg(F.abs(F.col(m) - F.col(f"_med_{m}"))).alias(f"_aad_{m}") for m in measures])
     out = d.join(mads, on=group)
     for m in measures:
-        scale = F.lit(1.4826) * F.col(f"_mad_{m}")
+        scale = F.when(F.col(f"_mad_{m}") > 0, 1.4826 * F.col(f"_mad_{m}")).otherwise(1.2533 * F.col(f"_aad_{m}"))
         out = out.withColumn(f"z_{m}", F.when(scale > 0, F.abs(F.col(m) - F.col(f"_med_{m}")) / scale)
                              .when(F.col(m) == F.col(f"_med_{m}"), F.lit(0.0)))
-    return out.drop(*[f"_med_{m}" for m in measures], *[f"_mad_{m}" for m in measures])
+    return out.drop(*[f"_med_{m}" for m in measures], *[f"_{k}_{m}" for k in ("mad", "aad") for m in measures])

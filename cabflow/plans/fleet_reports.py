@@ -96,13 +96,14 @@ def top_drivers_by_takings(spark: SparkSession, data_dir: str, k: int = 10,
     """The ``k`` drivers with the largest monthly takings per month, ties sharing a rank.
 
     Ranking runs over one row per driver and month, partitioned by month.
+    Amounts add up as decimals, so equal takings tie in whatever order they came.
     """
     s = shift_rows(spark, data_dir, "med", shift_table).where(F.col("hack") != PLACEHOLDER_HACK)
-    per = s.groupBy("metric_month", "hack").agg(F.sum("total_amount_per_shift").alias("takings"),
-                                                F.count(F.lit(1)).alias("shifts"))
+    per = s.groupBy("metric_month", "hack").agg(F.sum(F.col("total_amount_per_shift").cast("decimal(20,4)"))
+                                                .alias("takings"), F.count(F.lit(1)).alias("shifts"))
     w = Window.partitionBy("metric_month").orderBy(F.col("takings").desc())
     return (per.withColumn("rank", F.rank().over(w)).where(F.col("rank") <= k)
-            .select("metric_month", "hack", F.col("rank").cast("int"), "takings", "shifts"))
+            .select("metric_month", "hack", F.col("rank").cast("int"), F.col("takings").cast("double"), "shifts"))
 
 
 def vehicle_shared_drivers(spark: SparkSession, data_dir: str,

@@ -11,7 +11,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.functions.expressions import MICROS_PER_HOUR, elapsed_micros
@@ -115,7 +115,12 @@ def trip_duration_anomalies(spark: SparkSession, data_dir: str, threshold: float
 
 
 def trips_per_day_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Published daily trips per class and month: history under today's labels, recomputed months on top."""
+    """Daily trips per class and month: recomputed from the trip feeds, and before them from the history.
+
+    History comes under today's labels. Its figures stand on another level than
+    the feeds', so each class's are scaled by the ratio of both over the months
+    they share, or by that of all classes where a class shares none.
+    """
     hist = read_indicator_history(spark, data_dir).where(F.col("Trips_Per_Day").isNotNull())
     label = F.col("License_Class")
     for old, new in LEGACY_LABELS.items():
@@ -123,27 +128,31 @@ def trips_per_day_series(spark: SparkSession, data_dir: str) -> DataFrame:
     hist = hist.select("Month_Year", label.alias("License_Class"), "Trips_Per_Day")
     current = indicator_jobs.report_source(spark, data_dir, None).select("Month_Year", "License_Class",
                                                                            "Trips_Per_Day")
-    older = hist.join(current.select("Month_Year", "License_Class"), ["Month_Year", "License_Class"], "left_anti")
-    series = older.unionByName(current)
+    both = (hist.join(current.withColumnRenamed("Trips_Per_Day", "_now"), ["Month_Year", "License_Class"])
+            .groupBy("License_Class")
+            .agg(F.sum("_now").alias("_now"), F.sum("Trips_Per_Day").alias("_then")))
+    common = both.agg(F.sum("_now") / F.sum("_then")).first()[0]
+    older = (hist.join(current.select("Month_Year", "License_Class"), ["Month_Year", "License_Class"], "left_anti")
+             .join(both, "License_Class", "left")
+             .select("Month_Year", "License_Class",
+                     (F.col("Trips_Per_Day") * F.coalesce(F.col("_now") / F.col("_then"), F.lit(common), F.lit(1.0))).alias("Trips_Per_Day")))
+    series = older.unionByName(current.withColumn("Trips_Per_Day", F.col("Trips_Per_Day").cast("double")))
     month = F.to_date(F.concat("Month_Year", F.lit("-01")))
     return series.select("License_Class", month.alias("month"),
                          (F.year(month) * 12 + F.month(month) - 1).alias("month_index"),
                          F.col("Trips_Per_Day").cast("double").alias("trips_per_day"))
 
 
-def monthly_trip_forecast(spark: SparkSession, data_dir: str, points: int = 6) -> DataFrame:
+def monthly_trip_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next month's trips per day for each licence class from a linear trend.
 
-    The trend is the least-squares line through the class's last ``points``
-    months, where months recomputed from the current trip feeds replace the
-    published figures; a class with a single month repeats it. A trend
-    cannot forecast fewer than zero trips.
+    The trend is the least-squares line through all of the class's months;
+    ``points`` says how many there are. A class with a single month repeats it.
+    A trend cannot forecast fewer than zero trips.
     """
-    s = trips_per_day_series(spark, data_dir)
-    ranked = s.withColumn("_r", F.row_number().over(Window.partitionBy("License_Class").orderBy(F.desc("month"))))
-    recent = ranked.where(F.col("_r") <= points).drop("_r")
-    fit = grouped_least_squares(recent, ["License_Class"], "month_index", "trips_per_day")
-    last = recent.groupBy("License_Class").agg(F.max("month_index").alias("_last"), F.max("month").alias("last_month"),
+    s = materialize(trips_per_day_series(spark, data_dir), "trips_per_day")
+    fit = grouped_least_squares(s, ["License_Class"], "month_index", "trips_per_day")
+    last = s.groupBy("License_Class").agg(F.max("month_index").alias("_last"), F.max("month").alias("last_month"),
                                                F.count(F.lit(1)).alias("points"),
                                                F.max_by("trips_per_day", "month_index").alias("_last_value"))
     j = last.join(fit, on="License_Class", how="left")

@@ -1,7 +1,8 @@
 """Shift jobs: monthly runs, backfills, incremental refreshes, loads and previews.
 
 Every public function takes ``(spark, data_dir, ...)`` where ``data_dir`` holds
-the trip tables, and returns a lazy ``DataFrame``. Jobs that write keep their
+the trip tables, and returns a ``DataFrame``. Shift functions may run jobs of
+their own first, to number shifts. Jobs that write keep their
 tables under the session's shared checkpoint folder unless given a path.
 """
 
@@ -15,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow import schemas
-from cabflow.functions.expressions import month_bounds
+from cabflow.functions.expressions import month_bounds, previous_month
 from cabflow.operators import shifts as shift_ops
 from cabflow.operators import trips as trip_ops
 from cabflow.session import fresh_dir, materialize
 from cabflow.sinks.catalog import create_table, month_rows, staged_insert
 from cabflow.sinks.tables import (LoadReport, assert_key, overwrite_partitions, read_partitioned,
-                                  table_rows)
+                                  replace_partitions, table_rows)
 from cabflow.sources.tables import daily_file_scan as _scan
 from cabflow.sources.tables import read_taxi_trips
 
@@ -118,20 +119,26 @@ class MonthlyRun:
     shifts: DataFrame
 
 
-def run_month(spark: SparkSession, data_dir: str, month: str, vehicle: str = "med",
+def run_month(spark: SparkSession, data_dir: str | None, month: str | None = None, vehicle: str = "med",
               table_path: str | None = None, quarantine_path: str | None = None,
-              rest_hours: float = 4.0) -> MonthlyRun:
+              rest_hours: float = 4.0, trips: DataFrame | None = None, as_of=None) -> MonthlyRun:
     """Monthly shift job: read the month's daily files, infer shifts, write the month.
 
     Steps: scan only the files dated in the month; count rejected rows per
     rule (kept in ``quarantine_path`` when given); build the shifts once into a
     checkpoint; check the key (metric_month, shift_id); replace the month's
     partition of the fleet's shift table; report row counts around the load.
-    Rerunning the same month replaces the partition with identical rows.
+    Rerunning the same month replaces the partition with identical rows, and
+    files without a valid trip leave the month empty.
+
+    Without ``month`` the calendar month before ``as_of`` (today) is run. The
+    trips come from ``data_dir`` or are given as ``trips``: a catalog table, or a
+    folder of files named by date as ``read_named_daily_files`` reads it.
     """
+    month = month or previous_month(as_of)
     table_path = table_path or fresh_dir(spark, f"{vehicle}_shift_table")
     first, last, _ = month_bounds(month)
-    raw = _scan(read_taxi_trips(spark, data_dir, vehicle), first, last)
+    raw = _scan(read_taxi_trips(spark, data_dir, vehicle) if trips is None else trips, first, last)
     reason = trip_ops.rejection_reason(vehicle)
     with_reason = raw.withColumn("reason", reason)
     if quarantine_path:
@@ -140,11 +147,11 @@ def run_month(spark: SparkSession, data_dir: str, month: str, vehicle: str = "me
     rejections = {r["reason"]: r["rows"] for r in
                   with_reason.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")).collect()}
 
-    trips = trip_ops.clean_month(raw, first, vehicle)
-    shifts = materialize(shift_ops.shift_metrics(trips, vehicle, rest_hours=rest_hours), f"{vehicle}_month_shifts")
+    valid = trip_ops.clean_month(raw, first, vehicle)
+    shifts = materialize(shift_ops.shift_metrics(valid, vehicle, rest_hours=rest_hours), f"{vehicle}_month_shifts")
     assert_key(shifts, schemas.SHIFT_KEY, f"{vehicle} shifts of {first}")
     before = table_rows(spark, table_path)
-    overwrite_partitions(shifts, table_path, "metric_month")
+    replace_partitions(shifts, table_path, "metric_month", [first])
     table = read_partitioned(spark, table_path, schemas.shift_table_schema(vehicle))
     after = table.count()
     loaded = table.where(F.col("metric_month") == F.lit(first)).count()
@@ -173,8 +180,9 @@ def backfill(spark: SparkSession, data_dir: str, vehicle: str = "med",
     same rows.
     """
     table_path = table_path or fresh_dir(spark, f"{vehicle}_shift_backfill")
-    shifts = all_month_shifts(spark, data_dir, vehicle)
-    overwrite_partitions(shifts, table_path, "metric_month")
+    shifts = materialize(all_month_shifts(spark, data_dir, vehicle), f"{vehicle}_all_shifts")
+    months = read_taxi_trips(spark, data_dir, vehicle).select(F.trunc("file_date", "month")).distinct().collect()
+    replace_partitions(shifts, table_path, "metric_month", [m[0] for m in months])
     return read_partitioned(spark, table_path, schemas.shift_table_schema(vehicle))
 
 
@@ -201,8 +209,9 @@ def incremental_refresh(spark: SparkSession, trips: DataFrame, cutoff, table_pat
                .select(F.trunc("file_date", "month")).distinct().collect()]
     if touched:
         month_rows = trips.where(F.trunc("file_date", "month").isin(touched))
-        shifts = shift_ops.shift_metrics(trip_ops.clean_all_months(month_rows, vehicle), vehicle)
-        overwrite_partitions(shifts, table_path, "metric_month")
+        shifts = materialize(shift_ops.shift_metrics(trip_ops.clean_all_months(month_rows, vehicle), vehicle),
+                             f"{vehicle}_touched_shifts")
+        replace_partitions(shifts, table_path, "metric_month", touched)
     return sorted(touched)
 
 

@@ -33,7 +33,9 @@ def table_rows(spark: SparkSession, path: str) -> int:
     """Row count of a Parquet table, 0 if it does not exist yet."""
     try:
         return spark.read.parquet(path).count()
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return 0
 
 
@@ -47,6 +49,15 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
      .partitionBy(partition_col).parquet(path))
 
 
+def replace_partitions(df: DataFrame, path: str, partition_col: str, values: Sequence) -> None:
+    """Replace the partitions ``values``, also those that ``df`` has no rows for: they become empty."""
+    overwrite_partitions(df, path, partition_col)
+    filled = {r[0] for r in df.select(partition_col).distinct().collect()}
+    for value in set(values) - filled:
+        (df.drop(partition_col).where(F.lit(False)).coalesce(1)
+         .write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={value}"))
+
+
 def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a partitioned table back with its columns in schema order."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())

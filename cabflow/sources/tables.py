@@ -102,7 +102,8 @@ def read_history_csv(spark: SparkSession, directory: str, name_glob: str = "*fhv
     """Read previously published report rows from delimited files with a header.
 
     Only files whose name matches ``name_glob`` are read, with the report's
-    fixed schema, so a stray file in the folder cannot change the columns.
+    fixed schema, so a stray file in the folder cannot change the columns. A
+    header that names other columns, or the same ones in another order, is an error.
     """
-    return (spark.read.schema(schemas.INDICATOR_SCHEMA).option("header", True)
+    return (spark.read.schema(schemas.INDICATOR_SCHEMA).option("header", True).option("enforceSchema", False)
             .option("pathGlobFilter", name_glob).option("mode", "FAILFAST").csv(directory))

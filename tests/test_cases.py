@@ -255,10 +255,10 @@ def test_upsert_repairs_a_swap_cut_short(spark, workdir):
     rep.seed_report(spark, target, path)
     source = spark.createDataFrame([_report_row("2020-02", "Black Car", 12, None, None)], schemas.INDICATOR_SCHEMA)
     rep.upsert_report(spark, path, source)
-    # Simulate a run killed inside the swap: the touched month's folder is gone from the table.
-    jvm = spark.sparkContext._jvm
-    month_dir = jvm.org.apache.hadoop.fs.Path(f"{path}/Month_Year=2020-02")
-    month_dir.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(month_dir, True)
+    # Simulate a run killed inside the swap: the touched month's folder is gone and the swap isn't marked as done.
+    for gone in (f"{path}/Month_Year=2020-02", f"{rep.pending_path(path)}/{rep.APPLIED}"):
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(gone)
+        assert folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
     assert {r.License_Class for r in rep.read_report(spark, path).collect()} == {"Livery"}
     later = spark.createDataFrame([_report_row("2020-03", "Livery", 6, None, None)], schemas.INDICATOR_SCHEMA)
     rep.upsert_report(spark, path, later)
@@ -266,3 +266,13 @@ def test_upsert_repairs_a_swap_cut_short(spark, workdir):
            for r in rep.read_report(spark, path).collect()}
     assert got == {("2020-02", "Livery"): (4, 60), ("2020-02", "Black Car"): (12, None),
                    ("2020-03", "Livery"): (6, None)}
+
+
+def test_a_correction_between_upserts_survives(spark, workdir):
+    path = f"{workdir}/report"
+    rep.seed_report(spark, spark.createDataFrame([_report_row("2020-02", "Livery", 4, 60, "3.5")], schemas.INDICATOR_SCHEMA), path)
+    rep.upsert_report(spark, path, spark.createDataFrame([_report_row("2020-02", "Livery", 2, None, None)], schemas.INDICATOR_SCHEMA))
+    corrected = spark.createDataFrame([_report_row("2020-02", "Livery", 99, None, None)], schemas.INDICATOR_SCHEMA)
+    rep.overwrite_partitions(corrected, path, rep.PARTITION)
+    rep.upsert_report(spark, path, spark.createDataFrame([_report_row("2020-03", "Livery", 6, None, None)], schemas.INDICATOR_SCHEMA))
+    assert {r.Month_Year: r.Trips_Per_Day for r in rep.read_report(spark, path).collect()} == {"2020-02": 99, "2020-03": 6}

@@ -1,5 +1,6 @@
 import duckdb
 
+from cabflow.operators import graph
 from cabflow.plans import group_reports as gr
 
 
@@ -61,3 +62,14 @@ def test_chain_graph_settles(spark):
     rows = bipartite_groups(df, "left", "right").collect()
     assert {r.min_left for r in rows} == {"a000"}
     assert {(r.n_left, r.n_right) for r in rows} == {(60, 60)}
+
+
+def test_a_long_chain_settles_in_few_rounds(spark, monkeypatch):
+    """The smallest id at one end and the others falling away from it is the slowest order for passing ids on."""
+    rounds, stored = [], graph._stored
+    monkeypatch.setattr(graph, "_stored", lambda edges: rounds.append(1) or stored(edges))
+    ids = [0, *range(199, 0, -1)]
+    edges = spark.createDataFrame([*zip(ids, ids[1:]), (1000, 1000), (5000, 4000), (None, 1)], "src long, dst long")
+    found = {r.node: r.component for r in graph.connected_components(edges).collect()}
+    assert found == {i: 0 for i in ids} | {1000: 1000, 5000: 4000, 4000: 4000}
+    assert len(rounds) <= 12

@@ -1,9 +1,11 @@
 import pytest
+from pyspark.sql import functions as F
 
 from cabflow import schemas
+from cabflow.plans import fleet_reports, indicator_jobs
 from cabflow.plans import shift_jobs as sj
 from cabflow.plans import shift_sql as q
-from cabflow.sinks.catalog import create_table
+from cabflow.sinks.catalog import create_table, staged_insert
 from cabflow.sinks.tables import KeyViolation
 from tests.compare import assert_same
 
@@ -62,3 +64,39 @@ def test_monthly_run_quarantines_its_rejections(spark, sf001, workdir):
     run = sj.run_month(spark, sf001, "2023-02", table_path=f"{workdir}/t", quarantine_path=f"{workdir}/q")
     held = {r.reason: r["count"] for r in spark.read.parquet(f"{workdir}/q").groupBy("reason").count().collect()}
     assert held == {k: v for k, v in run.rejections.items() if k != "kept"}
+
+
+def test_a_month_without_valid_trips_becomes_empty(spark, sf001, workdir):
+    table = f"{workdir}/shifts"
+    sj.run_month(spark, sf001, "2023-01", table_path=table)
+    kept = sj.run_month(spark, sf001, "2023-02", table_path=table).load.loaded
+    trips = spark.read.parquet(f"{sf001}/med_trips.parquet")
+    bad = trips.withColumn("trip_time_secs", F.lit(None).cast("long"))
+    again = sj.run_month(spark, None, table_path=table, trips=bad, as_of="2023-02-15")
+    assert again.shifts.count() == again.load.loaded == 0 and again.load.records_after == kept > 0
+    assert sj.run_month(spark, None, "2023-03", table_path=f"{workdir}/new", trips=bad).shifts.count() == 0
+    sj.incremental_refresh(spark, bad.where("file_date < '2023-03-01'"), "2023-02-10", table)
+    assert spark.read.parquet(table).count() == 0
+
+
+def test_refresh_runs_again_on_its_own_table(spark, sf001, workdir):
+    first, second = (sorted(map(str, indicator_jobs.indicator_refresh(spark, sf001, table_path=f"{workdir}/r").collect()))
+                     for _ in range(2))
+    assert first == second
+
+
+def test_target_named_with_its_database(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS fleet_test")
+    name = "fleet_test.loads"
+    create_table(spark, name, schemas.T.StructType.fromDDL("id long, metric_month date"), "metric_month")
+    before = spark.table(name).count()
+    rows = spark.sql("SELECT CAST(unix_micros(now()) AS long) AS id, DATE'2023-01-01' AS metric_month")
+    assert staged_insert(spark, rows, name, ["id", "metric_month"]).records_after == before + 1
+
+
+def test_equal_takings_share_a_rank(spark, monkeypatch):
+    amounts = {"a": (0.1, 0.2, 0.3), "b": (0.3, 0.2, 0.1), "c": (0.5,)}
+    rows = [("2023-01", h, x) for h, xs in amounts.items() for x in xs]
+    shifts = spark.createDataFrame(rows, "metric_month string, hack string, total_amount_per_shift double")
+    monkeypatch.setattr(fleet_reports, "shift_rows", lambda *_: shifts)
+    assert {r.hack: r["rank"] for r in fleet_reports.top_drivers_by_takings(spark, "").collect()} == {"a": 1, "b": 1, "c": 3}

@@ -40,6 +40,21 @@ def test_robust_scores_flag_planted_outliers(spark):
     assert flagged == {500.0, -40.0}
 
 
+def test_an_outlier_among_equal_values_scores(spark):
+    scored = robust_scores(spark.createDataFrame([("a", 5.0)] * 9 + [("a", 5000.0)], "g string, fare double"), ["g"], ["fare"])
+    assert {r.fare: r.z_fare > 3.5 for r in scored.collect()} == {5.0: False, 5000.0: True}
+
+
+def test_history_enters_the_forecast(spark, sf001, monkeypatch):
+    history = mr.read_indicator_history
+    before = {r.License_Class: r for r in mr.monthly_trip_forecast(spark, sf001).collect()}
+    older = F.when(F.col("Month_Year") < "2022-01", F.col("Trips_Per_Day") * 10).otherwise(F.col("Trips_Per_Day"))
+    monkeypatch.setattr(mr, "read_indicator_history", lambda s, d: history(s, d).withColumn("Trips_Per_Day", older))
+    after = {r.License_Class: r for r in mr.monthly_trip_forecast(spark, sf001).collect()}
+    changed = [c for c in before if before[c].slope != after[c].slope]
+    assert changed and max(r.points for r in before.values()) > 6
+
+
 def test_shift_takings_model_beats_the_mean(spark, sf001):
     pred = mr.shift_takings_model(spark, sf001).toPandas()
     feats = mr.shift_features(spark, sf001)
@@ -64,7 +79,7 @@ def test_forecast_equals_numpy_polyfit(spark, sf001):
     series = mr.trips_per_day_series(spark, sf001).toPandas()
     got = {r.License_Class: r for r in mr.monthly_trip_forecast(spark, sf001).collect()}
     for cls, g in series.groupby("License_Class"):
-        g = g.sort_values("month_index").tail(6)
+        g = g.sort_values("month_index")
         if g.month_index.nunique() >= 2:
             b, a = np.polyfit(g.month_index.astype(float), g.trips_per_day, 1)
             want = max(0.0, a + b * (g.month_index.max() + 1))

@@ -3,6 +3,7 @@ import os
 import re
 
 import pyarrow as pa
+import pytest
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -37,6 +38,15 @@ def test_history_csv_reads_only_matching_files(spark, workdir):
     assert len(out) == 1 and out[0].Trips_Per_Day == 22711 and str(out[0].Avg_Minutes_Per_Trip) == "25.2"
 
 
+def test_history_csv_with_reordered_columns_is_refused(spark, workdir):
+    names = [*schemas.INDICATOR_COLUMNS]
+    names[4], names[5] = names[5], names[4]
+    with open(os.path.join(workdir, "fhv_history.csv"), "w") as fh:
+        fh.write(",".join(names) + "\n2019-01,Black Car,22711,903486,100,7,2565,8.8,3.4,15.6,4.2,25.2,85.5,\n")
+    with pytest.raises(Exception, match="header"):
+        read_history_csv(spark, workdir).collect()
+
+
 def test_partitioned_layout_prunes_folders(spark, sf001, workdir):
     # The same trips laid out one folder per delivery date, as a production table would be.
     path = os.path.join(workdir, "med_trips.parquet")
