@@ -20,10 +20,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabflow.llm.words import Words, find_words, hash_spans, slices, text_bytes, LOWER
+from cabflow.llm.words import Words, find_words, hash_spans, mix, slices, text_bytes
 
 # Labelled documents of each class that the word weights are learned from, at most.
-MAX_TOXIC, MAX_CLEAN = 2_000, 4_000
+MAX_TOXIC, MAX_CLEAN = 1_000, 2_000
 
 # Character classes of the language model: 0 ends a word, 1-26 are letters, 27 is any letter outside ASCII.
 CLASSES = 28
@@ -180,21 +180,19 @@ def _support(texts: list[str], characters: np.ndarray, among: np.ndarray | None
 
     Copies of a text bring no new words before, and a text that repeats a word is one text.
     """
-    rows, done = [np.zeros((0, 3), np.uint64)], 0
+    names, others, done = [np.zeros(0, np.uint64)], [np.zeros((2, 0), np.uint32)], 0
     for batch in slices([pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])]):
         for h, text, before in features(batch.column("text"), characters):
             keep = slice(None) if among is None else np.isin(h, among)
-            rows.append(np.stack([h[keep], before[keep], (text[keep] + done).astype(np.uint64)], 1))
+            names.append(h[keep])
+            others.append(np.stack([before[keep].astype(np.uint32), (text[keep] + done).astype(np.uint32)]))
         done += batch.num_rows
-    rows, counts = np.concatenate(rows), []
-    for other in (1, 2):
-        order = np.lexsort((rows[:, other], rows[:, 0]))
-        pairs = rows[order][:, [0, other]]
-        new = np.ones(len(pairs), bool)
-        new[1:] = (pairs[1:] != pairs[:-1]).any(axis=1)
-        names, n = np.unique(pairs[new, 0], return_counts=True)
+    names, others, counts = np.concatenate(names), np.concatenate(others, 1), []
+    for other in others:
+        _, one = np.unique(names ^ mix(other.astype(np.uint64) + np.uint64(1)), return_index=True)
+        found, n = np.unique(names[one], return_counts=True)
         counts.append(n)
-    return names, *counts
+    return found, *counts
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> Model:
