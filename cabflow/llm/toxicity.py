@@ -181,7 +181,7 @@ def _support(texts: list[str], characters: np.ndarray, among: np.ndarray | None
     Copies of a text bring no new words before, and a text that repeats a word is one text.
     """
     names, others, done = [np.zeros(0, np.uint64)], [np.zeros((2, 0), np.uint32)], 0
-    for batch in slices([pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])]):
+    for batch in slices([pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])], max_bytes=1 << 20):
         for h, text, before in features(batch.column("text"), characters):
             keep = slice(None) if among is None else np.isin(h, among)
             names.append(h[keep])
