@@ -2,8 +2,8 @@
 
 Two sets of sizes a <= b with Jaccard similarity of at least t differ in no more
 than ``a * (1 - t) / t`` elements. Splitting every set by element hash into one
-part more than that leaves at least one part equal in both, so documents that
-link always share a part. Parts hold several n-grams, so few others do.
+part more than that leaves at least one part equal in both, and usually dozens.
+Only parts of several n-grams are compared, so few unrelated documents share one.
 
 1. Equal sets collapse to the document with the smallest id.
 2. Part hashes, packed per hash bucket, give candidate edges to the smallest
@@ -18,6 +18,7 @@ link always share a part. Parts hold several n-grams, so few others do.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,6 +37,9 @@ TASK_BYTES = 8_000_000
 # A candidate group with more sets is compared block by block.
 BLOCK_SETS = 3_000
 
+# Parts with fewer n-grams than this are left out where enough larger ones remain.
+LARGEST_LEAST, SURE = 5, 20
+
 SETS_DDL = "_id long, n_shingles long, _low long, _high long"
 PARTS_DDL = "bucket long, ids binary, counts binary, hashes binary"
 EDGES_DDL = "src long, dst long"
@@ -73,36 +77,51 @@ def _set_rows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
                                          ["_id", "n_shingles", "_low", "_high"])
 
 
-def size_bands(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray]:
-    """First set size of each band, and the number of parts for pairs whose smaller set lies in it.
+def size_bands(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First set size of each band; for pairs whose smaller set lies in it, the number of parts and their least size.
 
-    A set links only within its own band and the neighbouring ones.
+    A set links only within its own band and the neighbouring ones. Parts of few
+    n-grams are alike in many unrelated sets, so they count only while needed:
+    two sets at the threshold still have ``SURE`` larger parts in common on
+    average. As parts are dealt by hash, they miss all of them with a chance of
+    about ``exp(-SURE)``; sets too small for that use all their parts.
     """
     first = [1]
     while first[-1] <= largest:
         first.append(first[-1] * 100 // percent + 1)
-    last = np.array(first[1:]) - 1
-    return np.array(first[:-1]), last * (100 - percent) // percent + 1
+    parts, least = [], []
+    missing = (100 - percent) / (100 + percent)
+    for size, after in zip(first, first[1:]):
+        n = (after - 1) * (100 - percent) // percent + 1
+        mean = size / n
+        alike = [n * math.exp(-mean * (1 + missing) + k * math.log(mean * (1 - missing)) - math.lgamma(k + 1)) for k in range(60)]
+        parts.append(n)
+        least.append(max((k for k in range(1, LARGEST_LEAST + 1) if sum(alike[k:]) >= SURE), default=0))
+    return np.array(first[:-1]), np.array(parts), np.array(least)
 
 
 def part_hashes(grams: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all parts of each set, once as the smaller and once as the larger of a pair, and their sets."""
+    """Hashes of the parts of each set, once as the smaller and once as the larger of a pair, and their sets.
+    """
     counts = np.diff(first)
-    starts, parts = size_bands(percent, int(counts.max(initial=1)))
+    starts, parts, least = size_bands(percent, int(counts.max(initial=1)))
     band = np.searchsorted(starts, counts, side="right") - 1
     owner = np.repeat(np.arange(len(counts)), counts)
     hashes, sets = [], []
     for step in (0, 1):
-        mine = np.where((counts > 0) & (band >= step), parts[np.maximum(band - step, 0)], 0)
+        pair = np.maximum(band - step, 0)
+        mine = np.where((counts > 0) & (band >= step), parts[pair], 0)
         offset = np.concatenate([[0], np.cumsum(mine)])
         used = np.flatnonzero(mine[owner] > 0)
         part = ((grams[used] >> np.uint64(32)) * mine[owner[used]].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+        part += offset[owner[used]]
         total = np.zeros(offset[-1], np.uint64)
-        np.add.at(total, offset[owner[used]] + part, mix(grams[used] ^ STEP))
+        np.add.at(total, part, mix(grams[used] ^ STEP))
         who = np.repeat(np.arange(len(counts)), mine)
         name = (band[who] - step).astype(np.uint64) << np.uint64(40) | (np.arange(offset[-1]) - offset[who]).astype(np.uint64)
-        hashes.append(mix(total ^ mix(name + np.uint64(1))))
-        sets.append(who)
+        sent = np.bincount(part, minlength=offset[-1]) >= least[pair][who]
+        hashes.append(mix(total ^ mix(name + np.uint64(1)))[sent])
+        sets.append(who[sent])
     return np.concatenate(hashes), np.concatenate(sets)
 
 
