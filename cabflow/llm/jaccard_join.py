@@ -37,8 +37,8 @@ TASK_BYTES = 8_000_000
 # A candidate group with more sets is compared block by block.
 BLOCK_SETS = 3_000
 
-# Parts with fewer n-grams than this are left out where enough larger ones remain.
-LARGEST_LEAST, SURE = 5, 20
+# Parts with fewer n-grams are left out: LEAST always, up to LARGEST_LEAST where enough larger ones remain.
+LEAST, LARGEST_LEAST, SURE = 3, 5, 20
 
 SETS_DDL = "_id long, n_shingles long, _low long, _high long"
 PARTS_DDL = "bucket long, ids binary, counts binary, hashes binary"
@@ -77,51 +77,57 @@ def _set_rows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
                                          ["_id", "n_shingles", "_low", "_high"])
 
 
-def size_bands(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First set size of each band; for pairs whose smaller set lies in it, the number of parts and their least size.
+def size_bands(percent: int, largest: int) -> tuple[np.ndarray, ...]:
+    """First set size of each band; for pairs whose smaller set lies in it: the number of parts, their least size, the deals.
 
     A set links only within its own band and the neighbouring ones. Parts of few
-    n-grams are alike in many unrelated sets, so they count only while needed:
-    two sets at the threshold still have ``SURE`` larger parts in common on
-    average. As parts are dealt by hash, they miss all of them with a chance of
-    about ``exp(-SURE)``; sets too small for that use all their parts.
+    n-grams are alike in many unrelated sets, and would tie ever more of them
+    together as the input grows, so they are left out. Sets are dealt into parts
+    by as many hashes as it takes for two sets at the threshold to have ``SURE``
+    of the remaining parts in common on average. They miss all of them with a
+    chance of about ``exp(-SURE)``.
     """
     first = [1]
     while first[-1] <= largest:
         first.append(first[-1] * 100 // percent + 1)
-    parts, least = [], []
+    parts, least, deals = [], [], []
     missing = (100 - percent) / (100 + percent)
     for size, after in zip(first, first[1:]):
         n = (after - 1) * (100 - percent) // percent + 1
         mean = size / n
         alike = [n * math.exp(-mean * (1 + missing) + k * math.log(mean * (1 - missing)) - math.lgamma(k + 1)) for k in range(60)]
+        enough = max((k for k in range(LEAST, LARGEST_LEAST + 1) if sum(alike[k:]) >= SURE), default=LEAST)
         parts.append(n)
-        least.append(max((k for k in range(1, LARGEST_LEAST + 1) if sum(alike[k:]) >= SURE), default=0))
-    return np.array(first[:-1]), np.array(parts), np.array(least)
+        # With a single part only equal sets are alike.
+        least.append(enough if n > 1 else 1)
+        deals.append(math.ceil(SURE / sum(alike[enough:])) if n > 1 else 1)
+    return np.array(first[:-1]), np.array(parts), np.array(least), np.array(deals)
 
 
 def part_hashes(grams: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the parts of each set, once as the smaller and once as the larger of a pair, and their sets.
-    """
+    """Hashes of the parts of each set, once as the smaller and once as the larger of a pair, and their sets."""
     counts = np.diff(first)
-    starts, parts, least = size_bands(percent, int(counts.max(initial=1)))
+    starts, parts, least, deals = size_bands(percent, int(counts.max(initial=1)))
     band = np.searchsorted(starts, counts, side="right") - 1
     owner = np.repeat(np.arange(len(counts)), counts)
-    hashes, sets = [], []
+    hashes, sets = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for step in (0, 1):
         pair = np.maximum(band - step, 0)
-        mine = np.where((counts > 0) & (band >= step), parts[pair], 0)
-        offset = np.concatenate([[0], np.cumsum(mine)])
-        used = np.flatnonzero(mine[owner] > 0)
-        part = ((grams[used] >> np.uint64(32)) * mine[owner[used]].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
-        part += offset[owner[used]]
-        total = np.zeros(offset[-1], np.uint64)
-        np.add.at(total, part, mix(grams[used] ^ STEP))
-        who = np.repeat(np.arange(len(counts)), mine)
-        name = (band[who] - step).astype(np.uint64) << np.uint64(40) | (np.arange(offset[-1]) - offset[who]).astype(np.uint64)
-        sent = np.bincount(part, minlength=offset[-1]) >= least[pair][who]
-        hashes.append(mix(total ^ mix(name + np.uint64(1)))[sent])
-        sets.append(who[sent])
+        turns = np.where((counts > 0) & (band >= step), deals[pair], 0)
+        used = np.arange(len(grams))
+        for deal in range(turns.max(initial=0)):
+            mine = np.where(turns > deal, parts[pair], 0)
+            offset = np.concatenate([[0], np.cumsum(mine)])
+            used = used[mine[owner[used]] > 0]
+            key = mix(grams[used] ^ np.uint64(deal)) >> np.uint64(32)
+            part = (key * mine[owner[used]].astype(np.uint64) >> np.uint64(32)).astype(np.int64) + offset[owner[used]]
+            total = np.zeros(offset[-1], np.uint64)
+            np.add.at(total, part, mix(grams[used] ^ STEP))
+            who = np.repeat(np.arange(len(counts)), mine)
+            name = (deal << 56) + (pair[who] << 40) + np.arange(1, offset[-1] + 1) - offset[who]
+            sent = np.bincount(part, minlength=offset[-1]) >= least[pair][who]
+            hashes.append(mix(total ^ mix(name.astype(np.uint64)))[sent])
+            sets.append(who[sent])
     return np.concatenate(hashes), np.concatenate(sets)
 
 
