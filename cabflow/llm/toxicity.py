@@ -38,6 +38,8 @@ READINGS = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t
 # separator, reading one as the end of a word, and taking a repeated letter as stretched.
 SUBSTITUTE, SKIP, SKIP_SEPARATOR, BREAK, STRETCH = 1.0, 5.0, 0.5, 3.0, 0.5
 BEAM = 24
+# Bytes of text handled at once, and decoded words a task remembers: several arrays hold eight bytes per character.
+SLICE_BYTES, REMEMBERED = 1 << 20, 50_000
 
 LETTER = np.zeros(256, bool)
 LETTER[0x61:0x7B] = LETTER[0x80:] = True
@@ -60,7 +62,7 @@ class Model(NamedTuple):
 
 def _character_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(CLASSES ** 4, np.int64)
-    for batch in slices(batches):
+    for batch in slices(batches, max_bytes=SLICE_BYTES):
         data, _ = text_bytes(batch.column("text"))
         c = CLASS_OF[data[(data < 0x80) | (data >= 0xC0)]]
         c = np.concatenate([[0, 0, 0], c[(c > 0) | np.concatenate([[True], c[:-1] > 0])], [0]]) if len(c) else np.zeros(4, np.int64)
@@ -151,10 +153,10 @@ def restored_words(column: pa.Array, characters: np.ndarray) -> Iterator[tuple[n
     yield plain.data, plain.starts, plain.ends, np.array(owner, np.int64)[plain.text_of()]
 
 
-@lru_cache(2)
+@lru_cache(1)
 def _reader(characters: bytes):
     table = np.frombuffer(characters)
-    return lru_cache(200_000)(lambda token: restore(re.sub(r"\s+", " ", token), table))
+    return lru_cache(REMEMBERED)(lambda token: restore(re.sub(r"\s+", " ", token), table))
 
 
 def features(column: pa.Array, characters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -181,7 +183,7 @@ def _support(texts: list[str], characters: np.ndarray, among: np.ndarray | None
     Copies of a text bring no new words before, and a text that repeats a word is one text.
     """
     names, others, done = [np.zeros(0, np.uint64)], [np.zeros((2, 0), np.uint32)], 0
-    for batch in slices([pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])], max_bytes=1 << 20):
+    for batch in slices([pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])], max_bytes=SLICE_BYTES):
         for h, text, before in features(batch.column("text"), characters):
             keep = slice(None) if among is None else np.isin(h, among)
             names.append(h[keep])
@@ -244,7 +246,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         m = model.value
         maybe = np.zeros(1 << 16, bool)
         maybe[(m.features & np.uint64(0xFFFF)).astype(np.int64)] = True
-        for batch in slices(batches, text_col):
+        for batch in slices(batches, text_col, SLICE_BYTES):
             clean = np.zeros(batch.num_rows)
             for h, text, _ in features(batch.column(text_col), m.characters):
                 hit = np.flatnonzero(maybe[(h & np.uint64(0xFFFF)).astype(np.int64)])
