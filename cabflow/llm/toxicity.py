@@ -39,7 +39,7 @@ READINGS = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t
 SUBSTITUTE, SKIP, SKIP_SEPARATOR, BREAK, STRETCH = 1.0, 5.0, 0.5, 3.0, 0.5
 BEAM = 24
 # Bytes of text handled at once, and decoded words a task remembers: several arrays hold eight bytes per character.
-SLICE_BYTES, REMEMBERED = 1 << 20, 50_000
+SLICE_BYTES, REMEMBERED = 1 << 18, 50_000
 
 LETTER = np.zeros(256, bool)
 LETTER[0x61:0x7B] = LETTER[0x80:] = True
@@ -52,9 +52,9 @@ LEAST_TOXICITY = 0.9
 
 
 class Model(NamedTuple):
-    """Character log probabilities by four-character code, and feature hashes with their toxicity."""
+    """Character log probabilities by four-character code, as bytes, and feature hashes with their toxicity."""
 
-    characters: np.ndarray
+    characters: bytes
     features: np.ndarray
     toxicity: np.ndarray
     base: float
@@ -120,7 +120,7 @@ def _trimmed(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return start, np.maximum(last[words.ends - 1] + 1, start)
 
 
-def restored_words(column: pa.Array, characters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def restored_words(column: pa.Array, characters: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Bytes, word bounds and text index: first of the plain words, then of the decoded ones."""
     words = find_words(column, lower=True)
     text = words.text_of()
@@ -141,7 +141,7 @@ def restored_words(column: pa.Array, characters: np.ndarray) -> Iterator[tuple[n
     spaced = np.flatnonzero(length >= 4) if len(single) else row
     yield data, start[~odd], end[~odd], text[~odd]
 
-    read = _reader(characters.tobytes())
+    read = _reader(characters)
     decoded, owner = [], []
     for a, b, t in [*zip(start[odd], end[odd], text[odd]),
                     *((words.starts[first[r]], words.ends[first[r] + length[r] - 1], text[first[r]]) for r in spaced)]:
@@ -159,7 +159,7 @@ def _reader(characters: bytes):
     return lru_cache(REMEMBERED)(lambda token: restore(re.sub(r"\s+", " ", token), table))
 
 
-def features(column: pa.Array, characters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def features(column: pa.Array, characters: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Hashes of restored words and word beginnings, their text, and a hash of the word before."""
     for data, start, end, text in restored_words(column, characters):
         long = end > start
@@ -177,7 +177,7 @@ def features(column: pa.Array, characters: np.ndarray) -> Iterator[tuple[np.ndar
             yield hash_spans(data, start[has], stop[has]) ^ np.uint64(n), text[has], before[has]
 
 
-def _support(texts: list[str], characters: np.ndarray, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _support(texts: list[str], characters: bytes, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Features, after how many different words and in how many texts each occurs.
 
     Copies of a text bring no new words before, and a text that repeats a word is one text.
@@ -204,7 +204,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     chosen by hash. A feature counts if toxic texts hold it too often for
     chance, given how many features there are to try.
     """
-    characters = character_model(docs.select("text"))
+    characters = character_model(docs.select("text")).tobytes()
     order = F.xxhash64("_id")
     sample = (labels.where("toxic = 1").orderBy(order).limit(MAX_TOXIC)
               .unionByName(labels.where("toxic = 0").orderBy(order).limit(MAX_CLEAN)))
