@@ -274,10 +274,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     usable = docs.where(F.col("_id").isNotNull() & F.col("text").isNotNull())
     edges = (usable.mapInArrow(lambda b: _part_blocks(b, size, percent, buckets), PARTS_DDL)
              .groupBy("bucket").applyInArrow(_part_edges, EDGES_DDL).distinct())
-    candidates = connected_components(edges.join(first, edges["src"] == first["_first"], "left_semi"))
+    # An edge may lead to any of several equal sets, so all of them count until the groups are known.
+    candidates = connected_components(edges).join(first, F.col("node") == F.col("_first"), "left_semi")
 
     # Groups above the block size become pairs of blocks, so no task holds more than two blocks of one group.
-    group = candidates.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("_blocks"))
+    group = (candidates.groupBy("component").agg(F.count("*").alias("_sets")).where("_sets > 1")
+             .select("component", F.ceil(F.col("_sets") / BLOCK_SETS).alias("_blocks")))
     mine = F.pmod(F.xxhash64("node"), F.col("_blocks"))
     pairs = F.transform(F.sequence(F.lit(0), F.col("_blocks") - 1),
                         lambda other: F.xxhash64("component", F.least(mine, other), F.greatest(mine, other)))

@@ -70,5 +70,15 @@ def test_groups_above_the_block_size_are_compared_in_blocks(documents, monkeypat
     assert sorted((str(a), b, str(c)) for a, b, c in found) == groups(documents.collect(), 3, 90)
 
 
+def test_near_copies_link_to_copies_in_other_partitions(spark):
+    """Made-up words; 2 and 5 are equal, 7 is a near copy that shares a partition only with 5."""
+    words = [f"w{i}" for i in range(200)]
+    text, near = " ".join(words), " ".join(words[:-1])
+    parts = [[(2, text)], [(5, text), (7, near)], [(9, text)]]
+    rows = spark.sparkContext.parallelize(parts, len(parts)).flatMap(lambda part: part)
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
+    assert {r.doc_id: r.component_id for r in found} == {2: 2, 5: 2, 7: 2, 9: 2}
+
+
 def test_empty_tables(no_documents):
     assert remove_repeats(no_documents).count() == near_duplicates(no_documents).count() == 0
