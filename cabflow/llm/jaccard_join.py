@@ -177,7 +177,9 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     The sorted sets are the leaves of a prefix tree; the length of the prefix
     that neighbours share says where a branch leaves its path. A link between
     two components has an end outside the largest one, so leaves that already
-    belong to the largest component need no visit of their own.
+    belong to the largest component need no visit of their own. Which one is the
+    largest can change on the way, so a second pass, which holds on to the last
+    one, visits the leaves that were left out for another.
     """
     n = len(sets)
     label, sizes = np.arange(n), np.array([len(s) for s in sets])
@@ -205,32 +207,34 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
         at = np.repeat(start[ranks] - np.concatenate([[0], np.cumsum(length)[:-1]]), length) + np.arange(length.sum())
         return overlap + np.bincount(holders[at], minlength=n)
 
-    largest = -1
-    kept = [(0, np.zeros(n, np.int64))]
-    branch = 0
-    for place, leaf in enumerate(leaves):
-        branch = min(branch, common[place])
-        if label[leaf] == largest:
-            continue
-        while kept[-1][0] > branch:
-            kept.pop()
-        depth, overlap = kept[-1]
-        path, size = paths[leaf], sizes[leaf]
-        need = -(-percent * (size + sizes) // (100 + percent))
-        other = label != label[leaf]
-        # Nothing outside its component can still reach the threshold: leave the subtree here.
-        if (overlap + np.minimum(size - depth, sizes - overlap) >= need)[other].any():
-            turn = common[place + 1]
-            if turn > depth:
-                depth, overlap = turn, extend(overlap, path[depth:turn])
-                kept.append((depth, overlap))
-            overlap = extend(overlap, path[depth:])
-            found = np.flatnonzero(other & (100 * overlap >= percent * (size + sizes - overlap)))
-            if len(found):
-                joined = np.unique(np.append(label[found], label[leaf]))
-                label[np.isin(label, joined)] = joined[0]
-                largest = np.bincount(label).argmax()
-        branch = len(path)
+    largest, visited = -1, np.zeros(n, bool)
+    for settled in (False, True):
+        kept = [(0, np.zeros(n, np.int64))]
+        branch = 0
+        for place, leaf in enumerate(leaves):
+            branch = min(branch, common[place])
+            if visited[leaf] or label[leaf] == largest:
+                continue
+            visited[leaf] = True
+            while kept[-1][0] > branch:
+                kept.pop()
+            depth, overlap = kept[-1]
+            path, size = paths[leaf], sizes[leaf]
+            need = -(-percent * (size + sizes) // (100 + percent))
+            other = label != label[leaf]
+            # Nothing outside its component can still reach the threshold: leave the subtree here.
+            if (overlap + np.minimum(size - depth, sizes - overlap) >= need)[other].any():
+                turn = common[place + 1]
+                if turn > depth:
+                    depth, overlap = turn, extend(overlap, path[depth:turn])
+                    kept.append((depth, overlap))
+                overlap = extend(overlap, path[depth:])
+                found = np.flatnonzero(other & (100 * overlap >= percent * (size + sizes - overlap)))
+                if len(found):
+                    joined = np.unique(np.append(label[found], label[leaf]))
+                    label[np.isin(label, joined)] = joined[0]
+                    largest = label[largest] if settled else np.bincount(label).argmax()
+            branch = len(path)
     return label
 
 

@@ -1,8 +1,9 @@
 """Substring dedup and the n-gram join against plain Python over the same rows."""
 
+import numpy as np
 import pytest
 
-from cabflow.llm.jaccard_join import near_duplicates
+from cabflow.llm.jaccard_join import linked_sets, near_duplicates
 from cabflow.llm.substring_dedup import remove_repeats
 
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -80,5 +81,16 @@ def test_near_copies_link_to_copies_in_other_partitions(spark):
     assert {r.doc_id: r.component_id for r in found} == {2: 2, 5: 2, 7: 2, 9: 2}
 
 
+def test_clusters_of_equal_size_are_linked_in_any_order():
+    """Six sets in a chain, each made from the one before by two new elements; ids are dealt anew each time."""
+    for seed in range(2000):
+        pick = np.random.default_rng(seed)
+        names = pick.permutation(40).astype(np.uint64)
+        chain = [names[:20]]
+        for i in range(5):
+            chain.append(np.append(pick.permutation(chain[-1])[2:], names[20 + 2 * i:22 + 2 * i]))
+        assert linked_sets([np.sort(chain[i]) for i in pick.permutation(6)], 80).tolist() == [0] * 6
+
+
 def test_empty_tables(no_documents):
     assert remove_repeats(no_documents).count() == near_duplicates(no_documents).count() == 0
