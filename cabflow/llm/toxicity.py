@@ -13,6 +13,7 @@ import math
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from os.path import commonprefix
 from typing import NamedTuple
 
 import numpy as np
@@ -37,14 +38,20 @@ READINGS = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t
 # Costs, in nats, of reading a character as another, skipping one that could be a letter, skipping a
 # separator, reading one as the end of a word, and taking a repeated letter as stretched.
 SUBSTITUTE, SKIP, SKIP_SEPARATOR, BREAK, STRETCH = 1.0, 5.0, 0.5, 3.0, 0.5
+# These are often mere punctuation around a word, and cheaper to skip there.
+PUNCTUATION, SKIP_PUNCTUATION = "!|+*", 1.5
 BEAM = 24
-# Bytes of text handled at once, and decoded words a task remembers: several arrays hold eight bytes per character.
-SLICE_BYTES, REMEMBERED = 1 << 18, 50_000
+# Bytes of text handled at once: several arrays hold eight bytes per character.
+SLICE_BYTES = 1 << 18
+# Decoded tokens a task remembers, and the length up to which it does.
+REMEMBERED, REMEMBERED_LENGTH = 50_000, 200
 
 LETTER = np.zeros(256, bool)
 LETTER[0x61:0x7B] = LETTER[0x80:] = True
 ALNUM = LETTER.copy()
 ALNUM[0x30:0x3A] = True
+READABLE = np.zeros(256, bool)
+READABLE[[ord(c) for c in READINGS]] = True
 # Word beginnings of so many characters are features besides whole words.
 BEGINNINGS = (4, 5, 6)
 # Share of its texts that must be toxic for a feature to count.
@@ -88,32 +95,42 @@ def character_model(docs: DataFrame) -> np.ndarray:
 
 
 def restore(token: str, characters: np.ndarray) -> str:
-    """The likeliest plain text behind a lower-case token; it may hold several words."""
-    paths = {(0, 0, 0): (0.0, "")}
-    for ch in token:
+    """The likeliest plain text behind a lower-case token; it may hold several words.
+
+    The paths' common beginning is settled on the way, so time and memory grow
+    with the token's length only.
+    """
+    begin, stop = len(token) - len(token.lstrip(PUNCTUATION)), len(token.rstrip(PUNCTUATION))
+    paths, settled = {(0, 0, 0, ""): (0.0, "")}, []
+    for place, ch in enumerate(token):
+        skip = SKIP if begin <= place < stop else SKIP_PUNCTUATION
         options = ([(ch, 0.0)] if ch.isalpha() else
-                   [(r, SUBSTITUTE) for r in READINGS[ch]] + [("", SKIP)] if ch in READINGS else
+                   [(r, SUBSTITUTE) for r in READINGS[ch]] + [("", skip)] if ch in READINGS else
                    [("", SKIP_SEPARATOR), (" ", BREAK)])
         after: dict[tuple, tuple[float, str]] = {}
-        for (a, b, c), (cost, text) in paths.items():
-            stretched = [("", STRETCH)] if ch.isalpha() and text[-1:] == ch else []
+        for (a, b, c, last), (cost, text) in paths.items():
+            stretched = [("", STRETCH)] if ch.isalpha() and last == ch else []
             for out, extra in options + stretched:
-                state, total = (a, b, c), cost + extra
+                state, total = (a, b, c, last), cost + extra
                 if out:
                     d = 0 if out == " " else ord(out) - 96 if "a" <= out <= "z" else 27
                     total -= characters[((a * CLASSES + b) * CLASSES + c) * CLASSES + d]
-                    state = (b, c, d) if d else (0, 0, 0)
+                    state = (b, c, d, out) if d else (0, 0, 0, "")
                 if state not in after or total < after[state][0]:
                     after[state] = (total, text + out)
         paths = dict(sorted(after.items(), key=lambda p: p[1][0])[:BEAM])
-    end = {t: cost - characters[((a * CLASSES + b) * CLASSES + c) * CLASSES] for (a, b, c), (cost, t) in paths.items()}
-    return min(end, key=end.get)
+        if place % 64 == 63:
+            same = commonprefix([text for _, text in paths.values()])
+            settled.append(same)
+            paths = {state: (cost, text[len(same):]) for state, (cost, text) in paths.items()}
+    end = {t: cost - characters[((a * CLASSES + b) * CLASSES + c) * CLASSES] for (a, b, c, _), (cost, t) in paths.items()}
+    return "".join(settled) + min(end, key=end.get)
 
 
-def _trimmed(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Word bounds without the punctuation around them; a word of nothing else becomes empty."""
+def _trimmed(words: Words, inner: np.ndarray = ALNUM) -> tuple[np.ndarray, np.ndarray]:
+    """Word bounds without the bytes around them that aren't ``inner``; a word of nothing else becomes empty."""
     place = np.arange(len(words.data) + 1)
-    solid = np.append(ALNUM[words.data], False)
+    solid = np.append(inner[words.data], False)
     following = np.minimum.accumulate(np.where(solid, place, len(words.data))[::-1])[::-1]
     last = np.maximum.accumulate(np.where(solid, place, -1))
     start = np.minimum(following[words.starts], words.ends)
@@ -121,7 +138,10 @@ def _trimmed(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def restored_words(column: pa.Array, characters: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Bytes, word bounds and text index: first of the plain words, then of the decoded ones."""
+    """Bytes, word bounds and text index: first of the plain words, then of the decoded ones.
+
+    A symbol at a word's edge may be punctuation or a letter in disguise, so such a word is read both without and with it.
+    """
     words = find_words(column, lower=True)
     text = words.text_of()
     start, end = _trimmed(words)
@@ -131,6 +151,9 @@ def restored_words(column: pa.Array, characters: bytes) -> Iterator[tuple[np.nda
     strange = np.concatenate([[0], np.cumsum(~LETTER[data] | same)])
     mixed = np.concatenate([[0], np.cumsum(LETTER[data])])
     odd = (strange[end] > strange[start]) & (mixed[end] > mixed[start])
+    wide_start, wide_end = _trimmed(words, ALNUM | READABLE)
+    readable = np.concatenate([[0], np.cumsum(READABLE[data])])
+    wide = (readable[wide_end] > readable[wide_start]) & ((wide_start < start) | (wide_end > end) | (mixed[end] == mixed[start]))
     # Four or more single characters in a row may be one word spaced out.
     single = (words.ends - words.starts == 1)
     follows = np.zeros(len(single), bool)
@@ -143,7 +166,7 @@ def restored_words(column: pa.Array, characters: bytes) -> Iterator[tuple[np.nda
 
     read = _reader(characters)
     decoded, owner = [], []
-    for a, b, t in [*zip(start[odd], end[odd], text[odd]),
+    for a, b, t in [*zip(start[odd], end[odd], text[odd]), *zip(wide_start[wide], wide_end[wide], text[wide]),
                     *((words.starts[first[r]], words.ends[first[r] + length[r] - 1], text[first[r]]) for r in spaced)]:
         if b - a <= 200:
             for word in read(data[a:b].tobytes().decode("utf-8", "replace")).split():
@@ -156,7 +179,9 @@ def restored_words(column: pa.Array, characters: bytes) -> Iterator[tuple[np.nda
 @lru_cache(1)
 def _reader(characters: bytes):
     table = np.frombuffer(characters)
-    return lru_cache(REMEMBERED)(lambda token: restore(re.sub(r"\s+", " ", token), table))
+    plain = lambda token: restore(re.sub(r"\s+", " ", token), table)
+    known = lru_cache(REMEMBERED)(plain)
+    return lambda token: (known if len(token) <= REMEMBERED_LENGTH else plain)(token)
 
 
 def features(column: pa.Array, characters: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
