@@ -168,10 +168,9 @@ def restored_words(column: pa.Array, characters: bytes) -> Iterator[tuple[np.nda
     decoded, owner = [], []
     for a, b, t in [*zip(start[odd], end[odd], text[odd]), *zip(wide_start[wide], wide_end[wide], text[wide]),
                     *((words.starts[first[r]], words.ends[first[r] + length[r] - 1], text[first[r]]) for r in spaced)]:
-        if b - a <= 200:
-            for word in read(data[a:b].tobytes().decode("utf-8", "replace")).split():
-                decoded.append(word)
-                owner.append(t)
+        for word in read(data[a:b].tobytes().decode("utf-8", "replace")).split():
+            decoded.append(word)
+            owner.append(t)
     plain = find_words(pa.array(decoded, pa.string()))
     yield plain.data, plain.starts, plain.ends, np.array(owner, np.int64)[plain.text_of()]
 

@@ -69,12 +69,13 @@ def test_toxic_words_are_learned_and_found_in_disguise(spark):
     assert not any(r.predicted for r in toxicity.score_toxicity(docs, labels.where("false")).collect())
 
 
-def test_toxic_words_are_found_behind_symbols_at_their_edges(spark):
+def test_toxic_words_are_found_behind_symbols_at_their_edges_and_in_long_runs(spark):
     """Invented sentences; "slobba" plays the insult."""
     pick = np.random.default_rng(4)
     plain = ["".join(pick.choice(list("aeioulmnrst"), 5)) for _ in range(300)]
     rows = [(i, " ".join([*pick.choice(plain, 40), *["slobba"] * (i % 4 == 0)]), int(i % 4 == 0)) for i in range(400)]
     hidden = [(1001, "you $lobba", 1), (1002, "such a slobb@", 1), (1003, "510884", 1), (1004, "$1088@!!", 1),
+              (1005, " ".join("slobba" * 60), 1), (1006, ".".join([*pick.choice(plain, 60), "slobba"]), 1),
               (1008, "***** 2024 + 17!", 0), (1009, plain[0] + "!!!", 0)]
     docs = spark.createDataFrame([r[:2] for r in rows + hidden], "doc_id long, text string")
     labels = spark.createDataFrame([(i, t) for i, _, t in rows], "doc_id long, toxic int")
