@@ -40,7 +40,6 @@ READINGS = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t
 SUBSTITUTE, SKIP, SKIP_SEPARATOR, BREAK, STRETCH = 1.0, 5.0, 0.5, 3.0, 0.5
 # These are often mere punctuation around a word, and cheaper to skip there.
 PUNCTUATION, SKIP_PUNCTUATION = "!|+*", 1.5
-BEAM = 24
 # Bytes of text handled at once: several arrays hold eight bytes per character.
 SLICE_BYTES = 1 << 18
 # Decoded tokens a task remembers, and the length up to which it does.
@@ -118,7 +117,7 @@ def restore(token: str, characters: np.ndarray) -> str:
                     state = (b, c, d, out) if d else (0, 0, 0, "")
                 if state not in after or total < after[state][0]:
                     after[state] = (total, text + out)
-        paths = dict(sorted(after.items(), key=lambda p: p[1][0])[:BEAM])
+        paths = after
         if place % 64 == 63:
             same = commonprefix([text for _, text in paths.values()])
             settled.append(same)

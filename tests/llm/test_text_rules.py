@@ -1,6 +1,7 @@
 """Quality rules, token counts, toxicity and the language model on made-up rows."""
 
 import collections
+import itertools
 import math
 import re
 
@@ -83,6 +84,19 @@ def test_toxic_words_are_found_behind_symbols_at_their_edges_and_in_long_runs(sp
     assert [i for i, _, t in rows + hidden if found[i] != t] == []
 
 
+def test_restored_text_is_the_likeliest():
+    """Against all readings of made-up tokens under made-up character models."""
+    def cost(text, extra, table):
+        c = [0, 0, 0, *(ord(x) - 96 for x in text), 0]
+        return extra - sum(table[((c[i] * 28 + c[i + 1]) * 28 + c[i + 2]) * 28 + c[i + 3]] for i in range(len(c) - 3))
+
+    for seed in range(40):
+        table = np.log(np.random.default_rng(seed).dirichlet(np.full(28, 0.1), 28 ** 3) + 1e-9).ravel()
+        choices = [[(x, toxicity.SUBSTITUTE) for x in "aeiou"] + [("", toxicity.SKIP)]] * 4
+        every = [("b" + "".join(x for x, _ in way) + "d", sum(y for _, y in way)) for way in itertools.product(*choices)]
+        assert toxicity.restore("b****d", table) == min(every, key=lambda e: cost(*e, table))[0]
+
+
 def test_gradients_match_differences():
     net = language_model.Network(np.random.default_rng(1).normal(0, 0.3, len(language_model.Network().weights)))
     words = np.random.default_rng(2).integers(0, 1024, (3, 6))
