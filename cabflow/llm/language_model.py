@@ -5,14 +5,15 @@ are what the network predicts: first the class, then the word within it. A rarer
 word is one more outcome, which shares its probability by corpus counts.
 
 Training goes over every training document in rounds. In each round every task
-starts from the common weights, trains on one window of each of its documents
-by truncated backpropagation, and the weights are averaged. Scoring carries the
-hidden state from window to window, so a document is scored as a whole.
+starts from the common weights, trains on all words of its documents by
+truncated backpropagation, and the weights are averaged. Training and scoring
+carry the hidden state from window to window, so a document is read as a whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -119,9 +120,12 @@ class Network:
         return (score, back) if learn else score
 
     def gradient(self, words: np.ndarray, state: np.ndarray, real: np.ndarray) -> np.ndarray:
-        """Gradient of the mean loss of ``words[:, 1:]`` after ``words[:, :-1]``, through one window; ``real`` marks text."""
+        """Gradient of the mean loss of ``words[:, 1:]`` after ``words[:, :-1]``, through one window; ``real`` marks text.
+
+        ``state`` is moved on to the end of the window.
+        """
         p, h, steps = self.parts, HIDDEN, words.shape[1] - 1
-        trace, states = [], []
+        trace, states, carried_on = [], [], state
         for t in range(steps):
             before = state
             state, *gates = self.step(words[:, t], before)
@@ -148,6 +152,7 @@ class Network:
             np.add.at(g["inputs"], words[:, t], d_in)
             g["bias"] += d_in.sum(axis=0)
             carried = d * (1 - update) + d_mixed * reset + d_gates @ p["gates"].T
+        carried_on[...] = state
         return total / max(1, int(real.sum()))
 
 
@@ -160,26 +165,44 @@ def outcomes(tokens: np.ndarray, named: np.ndarray) -> np.ndarray:
     return np.where(named[order[at]] == tokens, order[at], CLASSES * CLASS_SIZE - 1)
 
 
-def _train(batches: Iterator[pa.RecordBatch], weights: np.ndarray, named: np.ndarray, round_: int) -> Iterator[pa.RecordBatch]:
-    """One pass over a window of every document by Adam; emits the weights and how many words they saw."""
+def _train(batches: Iterator[pa.RecordBatch], weights: np.ndarray, named: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One pass over all windows of every document by Adam; emits the weights and how many words they saw.
+
+    ``BATCH`` documents are read side by side; where one ends, the next begins.
+    """
     net, seen, step = Network(weights.copy()), 0, 0
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
-    for batch in slices(batches):
-        tokens, first = token_stream(batch.column("text"))
-        words, length = outcomes(tokens, named), np.diff(first)
-        # The window moves with the round; a text's first word follows an end token.
-        start = np.maximum(0, (length - WINDOW) * ((round_ * 0.618 + np.arange(len(length)) * 0.37) % 1)).astype(np.int64)
-        place = start[:, None] + np.arange(-1, WINDOW)
-        inside = (place >= 0) & (place < length[:, None])
-        rows = np.where(inside, words[np.minimum(np.maximum(place, 0) + first[:-1, None], len(words) - 1)], 0)
-        for a in range(0, len(rows), BATCH):
-            real = inside[a:a + BATCH, 1:]
-            g = net.gradient(rows[a:a + BATCH], np.zeros((len(real), HIDDEN), np.float32), real)
-            step += 1
-            mean += 0.1 * (g - mean)
-            square += 0.01 * (g * g - square)
-            net.weights -= RATE * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-6)
-            seen += int(real.sum())
+
+    def documents() -> Iterator[np.ndarray]:
+        for batch in slices(batches):
+            tokens, first = token_stream(batch.column("text"))
+            words = outcomes(tokens, named)
+            for a, b in zip(first, first[1:]):
+                yield np.append(0, words[a:b])
+
+    waiting = documents()
+    texts = list(islice(waiting, BATCH))
+    place, state = np.zeros(len(texts), np.int64), np.zeros((len(texts), HIDDEN), np.float32)
+    while texts:
+        rows = np.zeros((len(texts), WINDOW + 1), np.int64)
+        for row, text, at in zip(rows, texts, place):
+            part = text[at:at + WINDOW + 1]
+            row[:len(part)] = part
+        left = np.array([len(text) for text in texts]) - 1 - place
+        real = np.arange(WINDOW) < left[:, None]
+        g = net.gradient(rows, state, real)
+        step += 1
+        mean += 0.1 * (g - mean)
+        square += 0.01 * (g * g - square)
+        # The last long documents are read by few at a time; their words count no more than others.
+        rate = RATE * real.sum() / (BATCH * WINDOW)
+        net.weights -= np.float32(rate) * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-6)
+        seen += int(real.sum())
+        place += WINDOW
+        for i in np.flatnonzero(left <= WINDOW):
+            texts[i], place[i], state[i] = next(waiting, None), 0, 0
+        going = [i for i, text in enumerate(texts) if text is not None]
+        texts, place, state = [texts[i] for i in going], place[going], state[going]
     if seen:
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(weights))), pa.array(net.weights.astype(float) * seen),
                                           pa.array(np.full(len(weights), seen))], ["place", "weight", "seen"])
@@ -199,9 +222,9 @@ def train(docs: DataFrame, counts: Counts, rounds: int = ROUNDS) -> tuple[np.nda
     net.parts["class_bias"][...] = np.log(share.sum(axis=1) / share.sum())
     net.parts["word_bias"][...] = np.log(share / share.sum(axis=1, keepdims=True))
     weights = net.weights
-    for r in range(rounds):
+    for _ in range(rounds):
         sent = docs.sparkSession.sparkContext.broadcast((weights, named))
-        rows = (docs.mapInArrow(lambda b, r=r: _train(b, *sent.value, r), "place long, weight double, seen long")
+        rows = (docs.mapInArrow(lambda b, sent=sent: _train(b, *sent.value), "place long, weight double, seen long")
                 .groupBy("place").agg((F.sum("weight") / F.sum("seen")).alias("weight")).toPandas())
         if len(rows):
             weights = rows.sort_values("place")["weight"].to_numpy(np.float32)

@@ -6,6 +6,7 @@ import math
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
@@ -118,6 +119,19 @@ def test_gradients_match_differences():
         assert abs((loss(more) - loss(less)) / 2e-5 - gradient[i]) < 1e-6
 
 
+def test_the_network_learns_how_long_documents_end(spark):
+    """Made-up texts of 60 words; only the last one is "omega"."""
+    pick = np.random.default_rng(6)
+    texts = [" ".join([*pick.choice(["alpha", "beta", "gamma"], 59), "omega"]) for _ in range(3000)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    tokens, _ = language_model.token_stream(pa.array(texts))
+    words, n = np.unique(tokens, return_counts=True)
+    named, weights = language_model.train(docs, language_model.Counts(words, n, int(n.sum()), len(words)))
+    text = language_model.outcomes(language_model.token_stream(pa.array(texts[:1]))[0], named)
+    scores = language_model._state_scores(language_model.Network(weights), text, np.array([0, len(text)]))
+    assert np.exp(scores[-1]) > 0.5
+
+
 @pytest.mark.parametrize("common", [400_000, 50])
 def test_likelihood_of_documents(documents, monkeypatch, common):
     """Word statistics are exact whether or not all words travel to the tasks."""
