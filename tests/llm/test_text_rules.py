@@ -36,6 +36,21 @@ def test_text_counts(documents):
     assert not any(r.kept and r.base_failed for r in rows)
 
 
+def test_every_language_has_a_band_of_its_own(spark):
+    """Made-up prose of 18 languages in Greek and Cyrillic letters; one text of the smallest is random letters."""
+    pick = np.random.default_rng(8)
+    rows = []
+    for k in range(18):
+        letters = [chr(c) for c in (range(0x3B1, 0x3C9) if k % 2 else range(0x430, 0x450))]
+        words = ["".join(pick.choice(letters, 5)) for _ in range(60)]
+        rows += [(f"{k}-{i}", f"l{k}", " ".join(pick.choice(words, 120))) for i in range(60 - k)]
+    rows.append(("noise", "l17", " ".join("".join(pick.choice(letters, 5)) for _ in range(120))))
+    docs = spark.createDataFrame(rows, "doc_id string, lang string, text string")
+    found = {r.doc_id: r.kept for r in quality_rules.judge_quality(docs).collect()}
+    assert len(found) == len(rows) and not found.pop("noise")
+    assert sum(found.values()) > 0.98 * len(found)
+
+
 def test_character_model_is_a_distribution():
     codes = np.unique(np.random.default_rng(0).integers(0, 32 ** 4, 5000))
     table = quality_rules.kneser_ney(codes, np.arange(len(codes)) % 7 + 1)
