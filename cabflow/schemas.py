@@ -22,6 +22,12 @@ def taxi_trip_schema(vehicle: str = "med") -> T.StructType:
         + [T.StructField(c, _D) for c in TRIP_MEASURES])
 
 
+def relief_trip_schema() -> T.StructType:
+    """Schema of the relief drivers' trip files, both fleets in one layout."""
+    file_date, *rest = taxi_trip_schema("vehicle").fields
+    return T.StructType([file_date, T.StructField("fleet", _S), *rest])
+
+
 FHV_TRIP_SCHEMA = T.StructType([
     T.StructField("datetimeid", _I), T.StructField("Dispatching_base_num", _S),
     T.StructField("tlc_drivers_license_number", _S), T.StructField("license_plate", _S),

@@ -36,6 +36,12 @@ def read_taxi_trips(spark: SparkSession, data_dir: str, vehicle: str = "med") ->
     return read_table(spark, data_dir, TAXI_TABLES[vehicle], schemas.taxi_trip_schema(vehicle))
 
 
+def read_pooled_taxi_trips(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The trips of the yellow fleet, the green fleet and the relief drivers, all with a ``vehicle`` column."""
+    fleets = [read_taxi_trips(spark, data_dir, v).withColumnRenamed(v, "vehicle") for v in TAXI_TABLES]
+    return [*fleets, read_table(spark, data_dir, "relief_trips", schemas.relief_trip_schema())]
+
+
 def read_fhv_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fhv_trips", schemas.FHV_TRIP_SCHEMA)
 

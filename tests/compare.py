@@ -10,7 +10,8 @@ import re
 import duckdb
 import pandas as pd
 
-TABLES = ["med_trips", "shl_trips", "fhv_trips", "hv_trips", "bases", "indicator_history"]
+TABLES = ["med_trips", "shl_trips", "relief_trips", "fhv_trips", "hv_trips", "bases", "indicator_history",
+          "indicator_editions"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
