@@ -91,13 +91,13 @@ def hv_report_input(hv: DataFrame, start: int | None = None, end: int | None = N
                     F.col("route_id").alias("_route")))
 
 
-def activity_counts(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Trip counts and exact distinct counts per group.
+def activity_counts(rows: DataFrame, group: Sequence[str], sums: Sequence[str] = ("minutes", "secs")) -> DataFrame:
+    """Trip counts, sums and exact distinct counts per group.
 
     ``rows`` carries ``group`` columns, ``_hour`` (``yyyyMMddHH``),
-    ``_driver``, ``_vehicle``, ``_pickup``, ``_minutes``, ``_secs`` and
-    ``_route``. The result has per group: ``n``, ``first_pickup``,
-    ``minutes``, ``secs``, ``shared`` and, for both ``driver`` and
+    ``_driver``, ``_vehicle``, ``_pickup``, ``_route`` and, for each name in
+    ``sums``, a column of that name behind an underscore. The result has per group: ``n``,
+    ``first_pickup``, the sums, ``shared`` and, for both ``driver`` and
     ``vehicle``: ``D_<e>`` distinct entities, ``DD_<e>`` distinct
     (day, entity) and ``DH_<e>`` distinct (hour, entity), all over NULL-free
     tuples only.
@@ -107,23 +107,22 @@ def activity_counts(rows: DataFrame, group: Sequence[str]) -> DataFrame:
         F.struct(F.lit("driver").alias("side"), F.col("_driver").alias("entity")),
         F.struct(F.lit("vehicle").alias("side"), F.col("_vehicle").alias("entity"))))
     is_driver = F.col("_side") == "driver"
-    x = (rows.select(*group, "_hour", "_pickup", "_minutes", "_secs", "_route", sides.alias("_s"))
+    x = (rows.select(*group, "_hour", "_pickup", *[f"_{c}" for c in sums], "_route", sides.alias("_s"))
          .select(*group, "_hour", F.col("_s.side").alias("_side"), F.col("_s.entity").alias("_entity"),
                  # Trip measures ride on the driver side only, so each trip counts once.
                  F.when(is_driver, 1).otherwise(0).alias("_n"),
                  F.when(is_driver, F.col("_pickup")).alias("_pickup"),
-                 F.when(is_driver, F.col("_minutes")).alias("_minutes"),
-                 F.when(is_driver, F.col("_secs")).alias("_secs"),
+                 *[F.when(is_driver, F.col(f"_{c}")).alias(f"_{c}") for c in sums],
                  F.when(is_driver & F.col("_route").isNotNull(), 1).otherwise(0).alias("_shared")))
-    carry = [F.sum("_n").alias("_n"), F.min("_pickup").alias("_pickup"), F.sum("_minutes").alias("_minutes"),
-             F.sum("_secs").alias("_secs"), F.sum("_shared").alias("_shared")]
+    carry = [F.sum("_n").alias("_n"), F.min("_pickup").alias("_pickup"), F.sum("_shared").alias("_shared"),
+             *[F.sum(f"_{c}").alias(f"_{c}") for c in sums]]
     hours = x.groupBy(*group, "_side", "_entity", "_hour").agg(*carry)
     days = (hours.groupBy(*group, "_side", "_entity", day_of_key(F.col("_hour")).alias("_day"))
             .agg(F.count(F.lit(1)).alias("_hours"), *carry))
     ents = days.groupBy(*group, "_side", "_entity").agg(
         F.count(F.lit(1)).alias("_days"), F.sum("_hours").alias("_hours"), *carry)
-    out = [F.sum("_n").alias("n"), F.min("_pickup").alias("first_pickup"),
-           F.sum("_minutes").alias("minutes"), F.sum("_secs").alias("secs"), F.sum("_shared").alias("shared")]
+    out = [F.sum("_n").alias("n"), F.min("_pickup").alias("first_pickup"), F.sum("_shared").alias("shared"),
+           *[F.sum(f"_{c}").alias(c) for c in sums]]
     for side in ("driver", "vehicle"):
         real = (F.col("_side") == side) & F.col("_entity").isNotNull()
         out += [F.count(F.when(real, 1)).alias(f"D_{side}"),

@@ -6,7 +6,7 @@ computed by the chunked shift plan. Each function takes ``(spark, data_dir)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabflow.functions.expressions import (days_in_month, first_of_month, hour_key_of, int_div,
@@ -130,8 +130,14 @@ def shift_daily_fleet_summary(spark: SparkSession, data_dir: str,
         .withColumn("am_share", F.col("_am") / F.col("shifts")).drop("_am"))
 
 
-def fleet_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly indicator measures applied to the yellow and green taxi fleets."""
+# Parts of a taxi fare that make up the farebox; tips are the driver's.
+FAREBOX_PARTS = ("fare", "surcharge", "mtaTax", "tolls", "improveSurch", "ehailFee")
+
+
+def fleet_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``activity_counts`` of both taxi fleets per ``fleet`` and ``month``, with seconds driven and farebox cents."""
+    cents = sum((F.coalesce(F.col(c).try_cast("decimal(20,2)"), F.lit(0)) for c in FAREBOX_PARTS), F.lit(0)) * 100
+
     def rows(v):
         t = read_taxi_trips(spark, data_dir, v)
         t = t.where(F.col("pudt").isNotNull() & F.col("trip_time_secs").isNotNull()
@@ -139,18 +145,27 @@ def fleet_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
         return t.select(F.lit(v).alias("fleet"), first_of_month(F.col("pudt")).alias("month"),
                         hour_key_of(F.col("pudt")).alias("_hour"), F.col("hack").alias("_driver"),
                         F.col(v).alias("_vehicle"), F.col("pudt").alias("_pickup"),
-                        F.lit(None).cast("long").alias("_minutes"), F.lit(None).cast("long").alias("_secs"),
+                        F.col("trip_time_secs").alias("_secs"), cents.cast("decimal(20,0)").alias("_cents"),
                         F.lit(None).cast("string").alias("_route"))
-    counts = activity_counts(_union([rows(v) for v in FLEETS]), ["fleet", "month"])
+    return activity_counts(_union([rows(v) for v in FLEETS]), ["fleet", "month"], ["secs", "cents"])
+
+
+def fleet_measures() -> dict[str, Column]:
+    """The monthly indicator measures of ``fleet_activity`` rows."""
     days = days_in_month(F.col("month"))
-    return counts.select(
-        "fleet", "month", int_div(F.col("n"), days).alias("trips_per_day"),
-        F.col("D_driver").cast("long").alias("drivers"), F.col("D_vehicle").cast("long").alias("vehicles"),
-        int_div(F.col("DD_vehicle"), days).alias("vehicles_per_day"),
-        ratio_1dp(F.col("DD_vehicle"), F.col("D_vehicle")).alias("days_vehicles_on_road"),
-        ratio_1dp(F.col("DH_vehicle"), F.col("DD_vehicle")).alias("hours_per_day_per_vehicle"),
-        ratio_1dp(F.col("DD_driver"), F.col("D_driver")).alias("days_drivers_on_road"),
-        ratio_1dp(F.col("DH_driver"), F.col("DD_driver")).alias("hours_per_day_per_driver"))
+    return {"trips_per_day": int_div(F.col("n"), days),
+            "drivers": F.col("D_driver").cast("long"), "vehicles": F.col("D_vehicle").cast("long"),
+            "vehicles_per_day": int_div(F.col("DD_vehicle"), days),
+            "days_vehicles_on_road": ratio_1dp(F.col("DD_vehicle"), F.col("D_vehicle")),
+            "hours_per_day_per_vehicle": ratio_1dp(F.col("DH_vehicle"), F.col("DD_vehicle")),
+            "days_drivers_on_road": ratio_1dp(F.col("DD_driver"), F.col("D_driver")),
+            "hours_per_day_per_driver": ratio_1dp(F.col("DH_driver"), F.col("DD_driver"))}
+
+
+def fleet_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly indicator measures applied to the yellow and green taxi fleets."""
+    return fleet_activity(spark, data_dir).select(
+        "fleet", "month", *[measure.alias(name) for name, measure in fleet_measures().items()])
 
 
 def tip_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:

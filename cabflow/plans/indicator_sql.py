@@ -1,7 +1,7 @@
 """DuckDB statements for the indicator jobs at their default parameters (as_of 2023-06-15).
 
-They are written as direct SQL (``count(DISTINCT ...)`` over the trip rows) so
-the tests can compare the chained Spark aggregation against them.
+Each distinct driver and vehicle is counted by a sub-select of its own, so the
+tests can compare the chained Spark aggregation against them.
 """
 
 _R1 = ("CASE WHEN {b} = 0 OR {b} IS NULL THEN NULL ELSE CAST(CAST(sign({a}) * ((20 * abs({a}) + abs({b})) "
@@ -16,74 +16,57 @@ def _div(a: str, b: str) -> str:
     return f"CASE WHEN {b} = 0 THEN NULL ELSE CAST(trunc({a} / {b}) AS BIGINT) END"
 
 
-def _report(stage: str, minutes: str, shared: str) -> str:
-    return f"""
-SELECT substr(CAST(ym AS VARCHAR), 1, 4) || '-' || substr(CAST(ym AS VARCHAR), 5, 2) AS Month_Year,
-       License_Class,
-       {_div('n', 'days')} AS Trips_Per_Day,
-       CAST(NULL AS BIGINT) AS Farebox_Per_Day,
-       d_driver AS Unique_Drivers, d_plate AS Unique_Vehicles,
-       {_div('dd_plate', 'days')} AS Vehicles_Per_Day,
-       {_r1('dd_plate', 'd_plate')} AS Avg_Days_Vehicles_on_Road,
-       {_r1('dh_plate', 'dd_plate')} AS Avg_Hours_Per_Day_Per_Vehicle,
-       {_r1('dd_driver', 'd_driver')} AS Avg_Days_Drivers_on_Road,
-       {_r1('dh_driver', 'dd_driver')} AS Avg_Hours_Per_Day_Per_Driver,
-       {minutes} AS Avg_Minutes_Per_Trip,
-       CAST(NULL AS DECIMAL(9,1)) AS Percent_of_Trips_Paid_with_Credit_Card,
-       {shared} AS Trips_Per_Day_Shared
-FROM {stage}"""
+def _active(entity: str, name: str) -> str:
+    """Distinct drivers or vehicles of ``trips``, and the days and hours each of them worked, added up."""
+    return f"""{name} AS (
+  SELECT ym, label, count(*) AS {name}, sum(on_days) AS {name}_days, sum(on_hours) AS {name}_hours
+  FROM (SELECT ym, label, {entity}, count(*) AS on_hours, count(DISTINCT hour_key // 100) AS on_days
+        FROM (SELECT DISTINCT ym, label, {entity}, hour_key FROM trips WHERE {entity} IS NOT NULL) GROUP BY ALL)
+  GROUP BY ALL)"""
 
 
-_COUNTS = """
-       count(*) AS n,
-       day(last_day(min(pickup_datetime))) AS days,
-       count(DISTINCT driver) AS d_driver,
-       count(DISTINCT plate) AS d_plate,
-       count(DISTINCT CASE WHEN plate IS NOT NULL THEN CAST(datetimeid // 100 AS VARCHAR) || '|' || plate END) AS dd_plate,
-       count(DISTINCT CASE WHEN plate IS NOT NULL THEN CAST(datetimeid AS VARCHAR) || '|' || plate END) AS dh_plate,
-       count(DISTINCT CAST(datetimeid // 100 AS VARCHAR) || '|' || driver) AS dd_driver,
-       count(DISTINCT CAST(datetimeid AS VARCHAR) || '|' || driver) AS dh_driver"""
+def _indicators(trips: str, minutes: str, shared: str) -> str:
+    """Report rows of ``trips``: ``ym, label, hour_key, driver, plate, pickup, duration, route``."""
+    return f"""
+SELECT left(CAST(ym AS VARCHAR), 4) || '-' || right(CAST(ym AS VARCHAR), 2) AS Month_Year, label AS License_Class,
+       {_div('n', 'month_days')} AS Trips_Per_Day, CAST(NULL AS BIGINT) AS Farebox_Per_Day,
+       drivers AS Unique_Drivers, coalesce(vehicles, 0) AS Unique_Vehicles,
+       {_div('coalesce(vehicles_days, 0)', 'month_days')} AS Vehicles_Per_Day,
+       {_r1('vehicles_days', 'vehicles')} AS Avg_Days_Vehicles_on_Road,
+       {_r1('vehicles_hours', 'vehicles_days')} AS Avg_Hours_Per_Day_Per_Vehicle,
+       {_r1('drivers_days', 'drivers')} AS Avg_Days_Drivers_on_Road,
+       {_r1('drivers_hours', 'drivers_days')} AS Avg_Hours_Per_Day_Per_Driver,
+       {minutes} AS Avg_Minutes_Per_Trip, CAST(NULL AS DECIMAL(9,1)) AS Percent_of_Trips_Paid_with_Credit_Card,
+       {shared} AS Trips_Per_Day_Shared
+FROM (WITH trips AS ({trips}), {_active('driver', 'drivers')}, {_active('plate', 'vehicles')},
+      totals AS (SELECT ym, label, count(*) AS n, sum(duration) AS lasted, count(route) AS pooled,
+                        day(last_day(min(pickup))) AS month_days FROM trips GROUP BY ALL)
+      SELECT * FROM totals JOIN drivers USING (ym, label) LEFT JOIN vehicles USING (ym, label))"""
 
 
-def fhv_stage(start: int | None = 2023030100, end: int | None = 2023070100) -> str:
-    window = "TRUE" if start is None else f"t.datetimeid >= {start} AND t.datetimeid < {end}"
-    return f"""
-SELECT datetimeid // 10000 AS ym,
-       CASE lic_class WHEN 'APP' THEN 'FHV - High Volume' WHEN 'BK' THEN 'FHV - Black Car'
-                      WHEN 'LV' THEN 'FHV - Livery' WHEN 'LX' THEN 'FHV - Lux Limo' ELSE lic_class END
-           AS License_Class,{_COUNTS},
-       sum(minutes) AS minutes
-FROM (SELECT t.datetimeid, t.tlc_drivers_license_number AS driver, t.license_plate AS plate,
-             t.pickup_datetime, b.lic_class,
-             date_diff('minute', t.pickup_datetime, t.dropoff_datetime) AS minutes
-      FROM fhv_trips t JOIN bases b ON t.Dispatching_base_num = b.LIC_NO
-      WHERE t.datetimeid IS NOT NULL AND {window}
-        AND t.tlc_drivers_license_number IS NOT NULL AND t.Dispatching_base_num IS NOT NULL
-        AND b.lic_class IS NOT NULL AND b.lic_class NOT IN ('PR', 'VN', 'GR')) r
-WHERE minutes < 360
-GROUP BY 1, 2"""
-
-
-def hv_stage(start: int | None = 2023030100, end: int | None = 2023070100) -> str:
-    window = "TRUE" if start is None else f"datetimeid >= {start} AND datetimeid < {end}"
-    return f"""
-SELECT datetimeid // 10000 AS ym, 'FHV - High Volume' AS License_Class,{_COUNTS},
-       sum(trip_time) AS secs, count(route_id) AS shared
-FROM (SELECT datetimeid, tlc_driver_license_num AS driver, license_plate AS plate, pickup_datetime,
-             trip_time, route_id
-      FROM hv_trips
-      WHERE datetimeid IS NOT NULL AND {window}
-        AND tlc_driver_license_num IS NOT NULL AND trip_time < 21600) r
-GROUP BY 1, 2"""
+def _within(start: int | None, end: int | None) -> str:
+    return "datetimeid IS NOT NULL" if start is None else f"datetimeid BETWEEN {start} AND {end - 1}"
 
 
 def fhv_indicators_sql(start: int | None = 2023030100, end: int | None = 2023070100) -> str:
-    return _report(f"({fhv_stage(start, end)})", f"CAST({_div('minutes', 'n')} AS DECIMAL(9,1))",
-                   "CAST(NULL AS BIGINT)")
+    """Traditional trips, once for each reported listing of their base."""
+    trips = f"""
+  SELECT datetimeid // 10000 AS ym, datetimeid AS hour_key, tlc_drivers_license_number AS driver, license_plate AS plate,
+         pickup_datetime AS pickup, date_diff('minute', pickup_datetime, dropoff_datetime) AS duration, NULL AS route,
+         coalesce(map {{'APP': 'FHV - High Volume', 'BK': 'FHV - Black Car', 'LV': 'FHV - Livery',
+                       'LX': 'FHV - Lux Limo'}}[lic_class], lic_class) AS label
+  FROM bases JOIN fhv_trips ON LIC_NO = Dispatching_base_num
+  WHERE {_within(start, end)} AND driver IS NOT NULL AND duration < 360 AND lic_class NOT IN ('GR', 'PR', 'VN')"""
+    return _indicators(trips, f"CAST({_div('lasted', 'n')} AS DECIMAL(9,1))", "CAST(NULL AS BIGINT)")
 
 
 def hv_indicators_sql(start: int | None = 2023030100, end: int | None = 2023070100) -> str:
-    return _report(f"({hv_stage(start, end)})", _r1("secs", "60 * n"), _div("shared", "days"))
+    """App trips, which form one class."""
+    trips = f"""
+  SELECT datetimeid // 10000 AS ym, datetimeid AS hour_key, tlc_driver_license_num AS driver, license_plate AS plate,
+         pickup_datetime AS pickup, trip_time AS duration, route_id AS route, 'FHV - High Volume' AS label
+  FROM hv_trips WHERE {_within(start, end)} AND driver IS NOT NULL AND duration < 21600"""
+    return _indicators(trips, _r1("lasted", "60 * n"), _div("pooled", "month_days"))
 
 
 def monthly_indicators_sql(start: int | None = 2023030100, end: int | None = 2023070100) -> str:
