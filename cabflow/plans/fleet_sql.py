@@ -1,6 +1,6 @@
 """DuckDB statements for the fleet and for-hire reports."""
 
-from cabflow.plans.indicator_sql import _div, _r1
+from cabflow.plans.indicator_sql import _div, _r1, active_sql
 from cabflow.plans.shift_sql import SHIFT_BACKFILL_SQL
 
 _SHIFTS = f"({SHIFT_BACKFILL_SQL}) s"
@@ -59,28 +59,29 @@ SELECT CAST(shift_start_time AS DATE) AS day, count(*) AS shifts, count(DISTINCT
        count(*) FILTER (WHERE shift_type = 'AM') / count(*) AS am_share
 FROM {_SHIFTS} GROUP BY 1"""
 
+# One row per fleet and month, named ``label`` and ``ym``, with all counts that the monthly figures are made of.
+FLEET_ACTIVITY_SQL = f"""
+WITH trips AS (
+  SELECT fleet AS label, CAST(date_trunc('month', pudt) AS DATE) AS ym, CAST(strftime(pudt, '%Y%m%d%H') AS INTEGER) AS hour_key,
+         hack AS driver, vehicle AS plate, trip_time_secs AS secs,
+         list_sum(list_transform([fare, surcharge, mtaTax, tolls, improveSurch, ehailFee],
+                                 lambda x: coalesce(CAST(x AS DECIMAL(20,2)), 0))) AS farebox
+  FROM (SELECT 'med' AS fleet, med AS vehicle, * EXCLUDE (med) FROM med_trips
+        UNION ALL BY NAME SELECT 'shl' AS fleet, shl AS vehicle, * EXCLUDE (shl) FROM shl_trips)
+  WHERE pudt IS NOT NULL AND secs <= 21600 AND driver IS NOT NULL),
+{active_sql('driver', 'drivers')}, {active_sql('plate', 'vehicles')},
+totals AS (SELECT label, ym, count(*) AS n, day(last_day(ym)) AS month_days, sum(secs) AS secs, sum(farebox) AS farebox
+           FROM trips GROUP BY ALL)
+SELECT * FROM totals JOIN drivers USING (ym, label) LEFT JOIN vehicles USING (ym, label)"""
+
 FLEET_MONTHLY_KPIS_SQL = f"""
-WITH u AS (
-    SELECT 'med' AS fleet, hack, med AS vehicle, pudt, trip_time_secs FROM med_trips
-    UNION ALL SELECT 'shl', hack, shl, pudt, trip_time_secs FROM shl_trips
-), g AS (
-    SELECT fleet, CAST(date_trunc('month', pudt) AS DATE) AS month, count(*) AS n,
-           day(last_day(min(pudt))) AS days,
-           count(DISTINCT hack) AS d_driver, count(DISTINCT vehicle) AS d_plate,
-           count(DISTINCT CASE WHEN vehicle IS NOT NULL THEN strftime(pudt, '%Y%m%d') || '|' || vehicle END) AS dd_plate,
-           count(DISTINCT CASE WHEN vehicle IS NOT NULL THEN strftime(pudt, '%Y%m%d%H') || '|' || vehicle END) AS dh_plate,
-           count(DISTINCT strftime(pudt, '%Y%m%d') || '|' || hack) AS dd_driver,
-           count(DISTINCT strftime(pudt, '%Y%m%d%H') || '|' || hack) AS dh_driver
-    FROM u WHERE pudt IS NOT NULL AND trip_time_secs IS NOT NULL AND trip_time_secs <= 21600 AND hack IS NOT NULL
-    GROUP BY 1, 2
-)
-SELECT fleet, month, {_div('n', 'days')} AS trips_per_day, d_driver AS drivers, d_plate AS vehicles,
-       {_div('dd_plate', 'days')} AS vehicles_per_day,
-       {_r1('dd_plate', 'd_plate')} AS days_vehicles_on_road,
-       {_r1('dh_plate', 'dd_plate')} AS hours_per_day_per_vehicle,
-       {_r1('dd_driver', 'd_driver')} AS days_drivers_on_road,
-       {_r1('dh_driver', 'dd_driver')} AS hours_per_day_per_driver
-FROM g"""
+SELECT label AS fleet, ym AS month, {_div('n', 'month_days')} AS trips_per_day, drivers, coalesce(vehicles, 0) AS vehicles,
+       {_div('coalesce(vehicles_days, 0)', 'month_days')} AS vehicles_per_day,
+       {_r1('vehicles_days', 'vehicles')} AS days_vehicles_on_road,
+       {_r1('vehicles_hours', 'vehicles_days')} AS hours_per_day_per_vehicle,
+       {_r1('drivers_days', 'drivers')} AS days_drivers_on_road,
+       {_r1('drivers_hours', 'drivers_days')} AS hours_per_day_per_driver
+FROM ({FLEET_ACTIVITY_SQL})"""
 
 TIP_RATE_BY_HOUR_SQL = """
 SELECT fleet, CAST(hour(pudt) AS INTEGER) AS hour, count(*) AS trips, count(*) FILTER (WHERE tip > 0) AS tipped,

@@ -16,7 +16,7 @@ def _div(a: str, b: str) -> str:
     return f"CASE WHEN {b} = 0 THEN NULL ELSE CAST(trunc({a} / {b}) AS BIGINT) END"
 
 
-def _active(entity: str, name: str) -> str:
+def active_sql(entity: str, name: str) -> str:
     """Distinct drivers or vehicles of ``trips``, and the days and hours each of them worked, added up."""
     return f"""{name} AS (
   SELECT ym, label, count(*) AS {name}, sum(on_days) AS {name}_days, sum(on_hours) AS {name}_hours
@@ -38,7 +38,7 @@ SELECT left(CAST(ym AS VARCHAR), 4) || '-' || right(CAST(ym AS VARCHAR), 2) AS M
        {_r1('drivers_hours', 'drivers_days')} AS Avg_Hours_Per_Day_Per_Driver,
        {minutes} AS Avg_Minutes_Per_Trip, CAST(NULL AS DECIMAL(9,1)) AS Percent_of_Trips_Paid_with_Credit_Card,
        {shared} AS Trips_Per_Day_Shared
-FROM (WITH trips AS ({trips}), {_active('driver', 'drivers')}, {_active('plate', 'vehicles')},
+FROM (WITH trips AS ({trips}), {active_sql('driver', 'drivers')}, {active_sql('plate', 'vehicles')},
       totals AS (SELECT ym, label, count(*) AS n, sum(duration) AS lasted, count(route) AS pooled,
                         day(last_day(min(pickup))) AS month_days FROM trips GROUP BY ALL)
       SELECT * FROM totals JOIN drivers USING (ym, label) LEFT JOIN vehicles USING (ym, label))"""

@@ -6,7 +6,7 @@ Each function takes ``(spark, data_dir, ...)`` and returns a lazy
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabflow.functions.expressions import elapsed_micros, first_of_month, ym_of_key
@@ -17,7 +17,8 @@ from cabflow.plans.shift_jobs import DEFAULT_MONTH, backfill, shift_rows
 from cabflow.schemas import TRIP_MEASURES
 from cabflow.session import fresh_dir
 from cabflow.sinks.tables import overwrite_partitions
-from cabflow.sources.tables import (read_bases, read_fhv_trips, read_hv_trips, read_taxi_trips)
+from cabflow.sources.tables import (read_bases, read_fhv_trips, read_hv_trips, read_indicator_history, read_table,
+                                    read_taxi_trips)
 
 FLEETS = ("med", "shl")
 
@@ -193,3 +194,55 @@ def negative_cruise_shifts(spark: SparkSession, data_dir: str,
     return (shift_rows(spark, data_dir, "med", shift_table).where(F.col("cruise_hours_per_shift") < 0)
             .select("metric_month", "shift_id", "hack", "med", "trips_per_shift", "total_hours_per_shift",
                     "trip_hours_per_shift", "cruise_hours_per_shift"))
+
+
+def _vehicle_days_disagree(days: Column) -> Column:
+    """Whether no number of vehicle-days gives both ``Vehicles_Per_Day`` and ``Avg_Days_Vehicles_on_Road``.
+
+    Each rounded figure leaves a range of whole numbers: ``n div days = v`` means
+    ``v * days <= n < (v + 1) * days``, and ``n / u`` rounds to ``a`` tenths if
+    ``u * (2a - 1) <= 20n < u * (2a + 1)``. The figures fit if the ranges meet at 0 or above.
+    """
+    per_day, vehicles, tenths = (value.cast("decimal(20,0)") for value in (
+        F.col("Vehicles_Per_Day"), F.col("Unique_Vehicles"), F.col("Avg_Days_Vehicles_on_Road") * 10))
+    known = per_day.isNotNull() & vehicles.isNotNull() & tenths.isNotNull() & days.isNotNull()
+    tenths, vehicles = tenths * F.signum(vehicles).cast("int"), F.abs(vehicles)
+    low, high = vehicles * (tenths * 2 - 1), vehicles * (tenths * 2 + 1)
+    first = F.greatest(per_day * days, F.ceil(low / 20), F.lit(0))
+    last = F.least((per_day + 1) * days - 1, F.ceil(high / 20) - 1)
+    return known & ~((vehicles > 0) & (first <= last))
+
+
+def consistency_rules() -> dict[str, Column]:
+    """For each rule the condition that a report row breaks; a comparison with NULL breaks nothing."""
+    month = F.regexp_extract("Month_Year", r"\A(\d{4}-(0[1-9]|1[0-2]))\z", 1)
+    days = F.dayofmonth(F.last_day(F.when(month != "", F.concat(month, F.lit("-01"))).cast("date")))
+
+    def above(column: str, bound: Column) -> Column:
+        return F.coalesce(F.col(column) > bound, F.lit(False))
+
+    return {
+        "vehicles_per_day": above("Vehicles_Per_Day", F.col("Unique_Vehicles")) | above("Vehicles_Per_Day", F.col("Trips_Per_Day")),
+        "vehicle_days": _vehicle_days_disagree(days),
+        "days_on_road": above("Avg_Days_Vehicles_on_Road", days) | above("Avg_Days_Drivers_on_Road", days),
+        "hours_per_day": above("Avg_Hours_Per_Day_Per_Vehicle", F.lit(24)) | above("Avg_Hours_Per_Day_Per_Driver", F.lit(24)),
+        "shared_trips": above("Trips_Per_Day_Shared", F.col("Trips_Per_Day"))}
+
+
+def broken_rules(report: DataFrame) -> DataFrame:
+    """``report`` once for each rule that a row breaks, named in ``rule``."""
+    rules = F.array(*[F.when(broken, name) for name, broken in consistency_rules().items()])
+    return report.withColumn("rule", F.explode(F.array_compact(rules)))
+
+
+def indicator_history_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published report rows whose ratios disagree with their own counts.
+
+    Judges the history and every monthly edition, so that nobody builds on a
+    row with figures in the wrong column or a misplaced point.
+    """
+    history = read_indicator_history(spark, data_dir)
+    editions = read_table(spark, data_dir, "indicator_editions")
+    rows = (history.select(F.lit("history").alias("source"), F.lit(None).cast("date").alias("edition_date"), "*")
+            .unionByName(editions.select(F.lit("editions").alias("source"), "*")))
+    return broken_rules(rows).select("source", "edition_date", "Month_Year", "License_Class", "rule")

@@ -152,3 +152,23 @@ NEGATIVE_CRUISE_SHIFTS_SQL = f"""
 SELECT metric_month, shift_id, hack, med, trips_per_shift, total_hours_per_shift, trip_hours_per_shift,
        cruise_hours_per_shift
 FROM ({SHIFT_BACKFILL_SQL}) s WHERE cruise_hours_per_shift < 0"""
+
+# Every possible number of vehicle-days is tried.
+HISTORY_CONSISTENCY_SQL = """
+WITH r AS (
+  SELECT 'history' AS source, CAST(NULL AS DATE) AS edition_date, * FROM indicator_history
+  UNION ALL BY NAME SELECT 'editions' AS source, * FROM indicator_editions),
+d AS (SELECT *, day(last_day(TRY_CAST(Month_Year || '-01' AS DATE))) AS days FROM r)
+SELECT source, edition_date, Month_Year, License_Class, unnest(rules) AS rule FROM (
+  SELECT *, list_filter([
+    CASE WHEN Vehicles_Per_Day > Unique_Vehicles OR Vehicles_Per_Day > Trips_Per_Day THEN 'vehicles_per_day' END,
+    CASE WHEN Unique_Vehicles IS NOT NULL AND Avg_Days_Vehicles_on_Road IS NOT NULL AND Vehicles_Per_Day IS NOT NULL
+          AND days IS NOT NULL AND NOT EXISTS (
+            SELECT 1 FROM range(Vehicles_Per_Day * days, (Vehicles_Per_Day + 1) * days) t(n)
+            WHERE Unique_Vehicles <> 0 AND n >= 0
+              AND floor((20 * n + Unique_Vehicles) / (2 * Unique_Vehicles)) = Avg_Days_Vehicles_on_Road * 10)
+         THEN 'vehicle_days' END,
+    CASE WHEN Avg_Days_Vehicles_on_Road > days OR Avg_Days_Drivers_on_Road > days THEN 'days_on_road' END,
+    CASE WHEN Avg_Hours_Per_Day_Per_Vehicle > 24 OR Avg_Hours_Per_Day_Per_Driver > 24 THEN 'hours_per_day' END,
+    CASE WHEN Trips_Per_Day_Shared > Trips_Per_Day THEN 'shared_trips' END], lambda x: x IS NOT NULL) AS rules
+  FROM d)"""
