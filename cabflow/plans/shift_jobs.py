@@ -20,11 +20,11 @@ from cabflow.functions.expressions import month_bounds, previous_month
 from cabflow.operators import shifts as shift_ops
 from cabflow.operators import trips as trip_ops
 from cabflow.session import fresh_dir, materialize
-from cabflow.sinks.catalog import create_table, month_rows, staged_insert
+from cabflow.sinks.catalog import create_table, month_rows, replace_month, staged_insert
 from cabflow.sinks.tables import (LoadReport, assert_key, overwrite_partitions, read_partitioned,
                                   replace_partitions, table_rows)
 from cabflow.sources.tables import daily_file_scan as _scan
-from cabflow.sources.tables import read_taxi_trips
+from cabflow.sources.tables import read_named_daily_files, read_taxi_trips
 
 DEFAULT_MONTH = "2023-01"
 
@@ -171,6 +171,32 @@ def monthly_shift_run_green(spark: SparkSession, data_dir: str, month: str = DEF
     return run_month(spark, data_dir, month, "shl", table_path).shifts
 
 
+@dataclass
+class ScheduledRun:
+    """Outcome of a scheduled run: what the month held, and the load into the shift table."""
+    month: dt.date
+    rejections: dict
+    load: LoadReport
+    shifts: DataFrame
+
+
+def scheduled_run(spark: SparkSession, files_dir: str, cache_path: str, table: str, as_of=None,
+                  vehicle: str = "med") -> ScheduledRun:
+    """Build last month's shifts from files named by date, cache them and load them into the fleet's shift table.
+
+    The month before ``as_of`` (today) is run; files of other dates aren't read.
+    The shifts are built once: the cache (month-partitioned Parquet) takes them after the
+    key check, and the catalog table ``table`` takes the cached month. Both then hold
+    exactly these shifts, none if no trip was valid. A run that stops in between is made good by the next one.
+    """
+    month = previous_month(as_of)
+    first, last, _ = month_bounds(month)
+    cached = run_month(spark, None, month, vehicle, cache_path, trips=read_named_daily_files(spark, files_dir, vehicle, first, last))
+    create_table(spark, table, schemas.shift_table_schema(vehicle), "metric_month")
+    load = replace_month(spark, cached.shifts, table, first)
+    return ScheduledRun(first, cached.rejections, load, month_rows(spark, table, first))
+
+
 def backfill(spark: SparkSession, data_dir: str, vehicle: str = "med",
              table_path: str | None = None) -> DataFrame:
     """Rebuild a fleet's shift table for every month present, in one Spark job.

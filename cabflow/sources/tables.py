@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,12 +105,47 @@ def month_file_range(month) -> tuple[dt.date, dt.date]:
     return first, last
 
 
-def read_history_csv(spark: SparkSession, directory: str, name_glob: str = "*fhv*") -> DataFrame:
-    """Read previously published report rows from delimited files with a header.
+class MissingColumns(ValueError):
+    """A delimited file's header lacks columns of the table it is meant for."""
+
+
+# Stands for a quoted empty field, which would otherwise be read as NULL.
+_EMPTY = "\0"
+
 
-    Only files whose name matches ``name_glob`` are read, with the report's
-    fixed schema, so a stray file in the folder cannot change the columns. A
-    header that names other columns, or the same ones in another order, is an error.
+def read_delimited(spark: SparkSession, directory: str, schema: schemas.T.StructType, name_glob: str = "*") -> DataFrame:
+    """Rows of delimited files with a header, matched to ``schema`` by column name in any order.
+
+    Every file is read by its own header; one that lacks a column raises
+    ``MissingColumns``, and more columns are left out. Text keeps its case,
+    blanks, quotes, separators and line breaks. An empty field is NULL, a quoted
+    empty one is empty text. A value that doesn't fit its type fails the read.
     """
-    return (spark.read.schema(schemas.INDICATOR_SCHEMA).option("header", True).option("enforceSchema", False)
-            .option("pathGlobFilter", name_glob).option("mode", "FAILFAST").csv(directory))
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", name_glob).load(directory)
+             .select("path").orderBy("path").collect())
+    if not files:
+        raise FileNotFoundError(f"no file {name_glob} in {directory}")
+    parts = []
+    for file in files:
+        raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+               .option("emptyValue", _EMPTY).csv(file["path"]))
+        if missing := [f.name for f in schema if f.name not in raw.columns]:
+            raise MissingColumns(f"the header of {file['path']} lacks {missing}")
+        parts.append(raw.select(*[_typed(f) for f in schema]))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _typed(field: schemas.T.StructField) -> Column:
+    text = F.col(f"`{field.name}`")
+    text = F.when(text == _EMPTY, "").otherwise(text)
+    if field.dataType.typeName() == "string":
+        return text.alias(field.name)
+    value = text.try_cast(field.dataType)
+    wrong = F.raise_error(F.concat(F.lit(f"{field.name} can't hold "), text)).cast(field.dataType)
+    return F.when(text.isNotNull() & value.isNull(), wrong).otherwise(value).alias(field.name)
+
+
+def read_history_csv(spark: SparkSession, directory: str, name_glob: str = "*fhv*") -> DataFrame:
+    """Previously published report rows from the delimited files whose name matches ``name_glob``."""
+    return read_delimited(spark, directory, schemas.INDICATOR_SCHEMA, name_glob)

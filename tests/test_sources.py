@@ -12,7 +12,8 @@ from cabflow.operators import shifts as shift_ops
 from cabflow.operators import trips as trip_ops
 from cabflow.plans import shift_jobs, shift_sql
 from cabflow.sinks import report as rep
-from cabflow.sources.tables import read_history_csv, read_named_daily_files, read_taxi_trips
+from cabflow.sources.tables import (MissingColumns, read_delimited, read_history_csv, read_named_daily_files,
+                                    read_taxi_trips)
 from tests.compare import assert_same
 
 
@@ -38,13 +39,30 @@ def test_history_csv_reads_only_matching_files(spark, workdir):
     assert len(out) == 1 and out[0].Trips_Per_Day == 22711 and str(out[0].Avg_Minutes_Per_Trip) == "25.2"
 
 
-def test_history_csv_with_reordered_columns_is_refused(spark, workdir):
-    names = [*schemas.INDICATOR_COLUMNS]
-    names[4], names[5] = names[5], names[4]
-    with open(os.path.join(workdir, "fhv_history.csv"), "w") as fh:
-        fh.write(",".join(names) + "\n2019-01,Black Car,22711,903486,100,7,2565,8.8,3.4,15.6,4.2,25.2,85.5,\n")
-    with pytest.raises(Exception, match="header"):
-        read_history_csv(spark, workdir).collect()
+def test_history_csv_goes_by_column_name(spark, workdir):
+    """Made-up files whose columns come in another order, one of them with a column more."""
+    names = sorted(schemas.INDICATOR_COLUMNS)
+    row = {"Month_Year": "2019-01", "License_Class": '"Lux, ""the""\r\nLimo "', "Trips_Per_Day": "7", "Avg_Minutes_Per_Trip": "25.2"}
+    for label, header in ((row["License_Class"], names), ('""', ["extra", *reversed(names)])):
+        with open(os.path.join(workdir, f"fhv_{len(header)}.csv"), "w", newline="") as fh:
+            fh.write(",".join(header) + "\n" + ",".join((row | {"License_Class": label, "extra": "x"}).get(c, "") for c in header) + "\n")
+    got = {r.License_Class: r for r in read_history_csv(spark, workdir).collect()}
+    assert set(got) == {'Lux, "the"\r\nLimo ', ""}
+    assert all(r.Trips_Per_Day == 7 and r.Unique_Drivers is None and str(r.Avg_Minutes_Per_Trip) == "25.2" for r in got.values())
+
+
+def test_delimited_files_must_fit(spark, workdir):
+    want = schemas.T.StructType.fromDDL("name string, n long")
+    with pytest.raises(FileNotFoundError):
+        read_delimited(spark, workdir, want)
+    with open(os.path.join(workdir, "a.csv"), "w") as fh:
+        fh.write("n,name\nmany,x\n")
+    with pytest.raises(Exception, match="n can't hold many"):
+        read_delimited(spark, workdir, want).collect()
+    with open(os.path.join(workdir, "b.csv"), "w") as fh:
+        fh.write("n,Label\n1,x\n")
+    with pytest.raises(MissingColumns, match="name"):
+        read_delimited(spark, workdir, want)
 
 
 def test_partitioned_layout_prunes_folders(spark, sf001, workdir):
