@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from cabflow.functions.expressions import (MICROS_PER_HOUR, elapsed_micros, epoch_micros, from_epoch_micros,
                                            hour_key_of)
 from cabflow.operators.numbering import exclusive_prefix_sum
-from cabflow.session import materialize
+from cabflow.session import materialize, materialize_by
 
 SESSION_NO = "session_no"
 CHUNK = "_chunk"
@@ -185,6 +185,23 @@ def stitch(partials: DataFrame, keys: Sequence[str], rest_hours: float = 4.0, ga
     return s
 
 
+def store_chunks(trips: DataFrame, keys: Sequence[str], rest_hours: float = 4.0, gap: str = "span",
+                 tiebreak: Sequence[str] = (), chunk: str = "day") -> DataFrame:
+    """``tag_chunks`` written once, by (keys, chunk): the only shuffle of the trips for results at trip grain."""
+    return materialize_by(tag_chunks(trips, keys, rest_hours, gap, tiebreak, chunk), "trip_chunks", [*keys, CHUNK])
+
+
+def label_trips(stored: DataFrame, runs: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Add the ``columns`` of its run to every trip of ``store_chunks``.
+
+    ``runs`` has one row per (keys, chunk, run). The runs of a chunk are gathered
+    into one row, so the join is on exactly what the stored trips are kept by.
+    """
+    by_chunk = runs.groupBy(*keys, CHUNK).agg(F.sort_array(F.collect_list(F.struct(LOCAL, *columns))).alias("_runs"))
+    return (stored.join(by_chunk, [*keys, CHUNK]).withColumn("_run", F.get("_runs", F.col(LOCAL).cast("int")))
+            .withColumns({c: F.col("_run")[c] for c in columns}).drop("_runs", "_run"))
+
+
 def sessionize(trips: DataFrame, keys: Sequence[str], rest_hours: float = 4.0, gap: str = "span",
                tiebreak: Sequence[str] = (), chunk: str = "day", number: bool = True) -> DataFrame:
     """Tag trips with ``break_from_last`` (hours), ``shift_start``, ``session_no`` and ``shift_id``.
@@ -193,17 +210,12 @@ def sessionize(trips: DataFrame, keys: Sequence[str], rest_hours: float = 4.0, g
     sequence; ``session_no`` numbers its shifts from 1 in time order and
     ``shift_id`` numbers all shifts of a run month densely in (driver,
     vehicle, start) order. ``pudt`` must be non-NULL.
-
-    The ordered trip stage runs twice: once to build the (written) runs and
-    once to label every trip with its run; trip-grain results need both.
     """
     keys = list(keys)
-    tagged = tag_chunks(trips, keys, rest_hours, gap, tiebreak, chunk)
-    part_keys = keys + [CHUNK, LOCAL]
-    partials = tagged.groupBy(*part_keys).agg(*[f().alias(n) for n, f in BORDER_AGGS.items()])
-    runs = stitch(partials, keys, rest_hours, gap, number).select(
-        *part_keys, "_first_break_us", "_first_open", SESSION_NO, *(["shift_id"] if number else []))
-    out = tagged.join(runs, on=part_keys)
+    stored = store_chunks(trips, keys, rest_hours, gap, tiebreak, chunk)
+    partials = stored.groupBy(*keys, CHUNK, LOCAL).agg(*[f().alias(n) for n, f in BORDER_AGGS.items()])
+    out = label_trips(stored, stitch(partials, keys, rest_hours, gap, number), keys,
+                      ["_first_break_us", "_first_open", SESSION_NO, *(["shift_id"] if number else [])])
     brk = F.when(F.col("_is_first"), F.col("_first_break_us")).otherwise(F.col("_inner_break_us"))
     opens = F.when(F.col("_is_first"), F.col("_first_open")).otherwise(F.col("_inner_open"))
     return (out.withColumn("break_from_last", brk / F.lit(float(MICROS_PER_HOUR)))

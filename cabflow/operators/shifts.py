@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from cabflow.functions.expressions import (MICROS_PER_HOUR, elapsed_micros, epoch_micros,
                                            round_half_even_2, shift_type, weekday_name)
 from cabflow.operators.sessions import (BORDER_AGGS, CHUNK, LOCAL, MAX_CHUNK_ROWS, SESSION_NO, WEIGHT,
-                                        collapse_hot_copies, sessionize, stitch, tag_chunks)
+                                        collapse_hot_copies, label_trips, sessionize, stitch, store_chunks,
+                                        tag_chunks)
 from cabflow.operators.trips import RUN_MONTH
 from cabflow.schemas import TRIP_MEASURES
 
@@ -86,18 +87,25 @@ def shift_metrics(trips: DataFrame, vehicle: str = "med", rest_hours: float = 4.
     extra = [c for c in _TIEBREAK if c in trips.columns]
     trips = collapse_hot_copies(trips, keys, chunk, max_chunk_rows)
     tagged = tag_chunks(trips, keys, rest_hours, gap, extra, chunk)
-    order = _last_dropoff_order()
-    w = F.col(WEIGHT)
-    partials = tagged.groupBy(*keys, CHUNK, LOCAL).agg(
+    stitched = stitch(_partial_shifts(tagged, keys), keys, rest_hours, gap, number=number)
+    return _whole_shifts(stitched, keys, vehicle, number)
+
+
+def _partial_shifts(tagged: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per run of a chunk with everything its shift is combined from."""
+    order, w = _last_dropoff_order(), F.col(WEIGHT)
+    return tagged.groupBy(*keys, CHUNK, LOCAL).agg(
         *[f().alias(n) for n, f in BORDER_AGGS.items()],
         F.max(order).alias("_end_order"),
         F.max_by("dodt", order).alias("_end"),
         F.sum(w).alias("_trips"),
         F.sum(F.col("trip_time_secs") * w).alias("_secs"),
         *[F.sum(F.col(src) * w).alias(dst) for src, dst in _SHIFT_SUMS])
-    stitched = stitch(partials, keys, rest_hours, gap, number=number)
-    shift_key = "shift_id" if number else SESSION_NO
-    shifts = stitched.groupBy(*keys, shift_key).agg(
+
+
+def _whole_shifts(stitched: DataFrame, keys: list[str], vehicle: str, number: bool = True) -> DataFrame:
+    """The shift table from stitched partial shifts."""
+    shifts = stitched.groupBy(*keys, "shift_id" if number else SESSION_NO).agg(
         F.min("_first_pudt").alias("shift_start_time"),
         F.max_by("_end", F.col("_end_order")).alias("shift_end_time"),
         F.sum("_trips").alias("trips_per_shift"),
@@ -108,28 +116,22 @@ def shift_metrics(trips: DataFrame, vehicle: str = "med", rest_hours: float = 4.
     return _finish(shifts, vehicle)
 
 
-def shift_metrics_from_tagged(tagged: DataFrame, vehicle: str = "med") -> DataFrame:
-    """The shift table from trips already tagged with ``shift_id`` (see ``tag_shifts``)."""
-    shifts = tagged.groupBy(RUN_MONTH, "shift_id", "hack", vehicle).agg(
-        F.min("pudt").alias("shift_start_time"),
-        F.max_by("dodt", _last_dropoff_order()).alias("shift_end_time"),
-        F.count(F.lit(1)).alias("trips_per_shift"),
-        F.sum("trip_time_secs").alias("_trip_secs"),
-        *[F.sum(src).alias(dst) for src, dst in _SHIFT_SUMS])
-    return _finish(shifts, vehicle)
+TOTALS = ["trips_per_shift", "shift_end_time", "total_hours_per_shift", "trip_hours_per_shift", "cruise_hours_per_shift",
+          "fare_per_shift"]
 
 
-def trips_with_shift_totals(tagged: DataFrame, shifts: DataFrame, vehicle: str = "med",
-                            columns: Sequence[str] = ("trips_per_shift", "shift_end_time",
-                                                      "total_hours_per_shift", "trip_hours_per_shift",
-                                                      "cruise_hours_per_shift", "fare_per_shift")) -> DataFrame:
-    """Every tagged trip with its shift's totals repeated, for inspection at trip grain.
+def trips_with_shift_totals(trips: DataFrame, vehicle: str = "med", columns: Sequence[str] = TOTALS) -> DataFrame:
+    """Valid trips (with ``run_month``) with ``shift_id`` and ``columns`` of their shift repeated.
 
-    The totals are joined back on (month, shift id), the shift table's key.
+    The totals join the partial shifts, about a tenth of the rows, and reach the
+    trips together with the shift id, so the trips are shuffled once.
     """
-    right = shifts.select(F.col("metric_month").alias(RUN_MONTH), "shift_id", *columns)
-    return (tagged.join(right, on=[RUN_MONTH, "shift_id"], how="left")
-            .select("hack", vehicle, "pudt", "dodt", "shift_id", *columns))
+    keys = [RUN_MONTH, "hack", vehicle]
+    stored = store_chunks(trips, keys, tiebreak=[c for c in _TIEBREAK if c in trips.columns])
+    stitched = stitch(_partial_shifts(stored, keys), keys)
+    totals = _whole_shifts(stitched, keys, vehicle).select(F.col("metric_month").alias(RUN_MONTH), "shift_id", *columns)
+    runs = stitched.select(*keys, CHUNK, LOCAL, "shift_id").join(totals, [RUN_MONTH, "shift_id"])
+    return label_trips(stored, runs, keys, ["shift_id", *columns]).select(*trips.columns, "shift_id", *columns)
 
 
 def shift_totals_by_window(tagged: DataFrame, vehicle: str = "med") -> DataFrame:

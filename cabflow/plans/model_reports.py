@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cabflow.functions.expressions import MICROS_PER_HOUR, elapsed_micros
 from cabflow.operators import trips as trip_ops
 from cabflow.operators.models import grouped_least_squares, robust_scores, signed_log
-from cabflow.operators.shifts import tag_shifts
+from cabflow.operators.shifts import trips_with_shift_totals
 from cabflow.plans import indicator_jobs
 from cabflow.plans.fleet_reports import PLACEHOLDER_HACK
 from cabflow.plans.shift_jobs import shift_rows
@@ -46,12 +46,8 @@ def shift_features(spark: SparkSession, data_dir: str) -> DataFrame:
     there was one).
     """
     trips = trip_ops.clean_all_months(read_taxi_trips(spark, data_dir, "med"), "med")
-    tagged = tag_shifts(trips, "med")
-    # Shift starts join back to the trips (a skewed shift is split by adaptive execution;
-    # a window over the shift would hold it in one task).
-    starts = tagged.groupBy(trip_ops.RUN_MONTH, "shift_id").agg(F.min("pudt").alias("_start"))
-    tagged = tagged.join(starts, on=[trip_ops.RUN_MONTH, "shift_id"])
-    early = elapsed_micros(F.col("_start"), F.col("pudt")) < F.lit(MICROS_PER_HOUR)
+    tagged = trips_with_shift_totals(trips, "med", ["shift_start_time"])
+    early = elapsed_micros(F.col("shift_start_time"), F.col("pudt")) < F.lit(MICROS_PER_HOUR)
     shifts = tagged.groupBy(F.col(trip_ops.RUN_MONTH).alias("metric_month"), "shift_id", "hack", "med").agg(
         F.min("pudt").alias("start"), F.coalesce(F.sum("total_amount"), F.lit(0.0)).alias("takings"),
         F.coalesce(F.sum(F.when(early, F.col("total_amount"))), F.lit(0.0)).alias("early_takings"),

@@ -74,15 +74,10 @@ def trip_sessions(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH
 
 def trips_with_shift_totals(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH,
                             vehicle: str = "med") -> DataFrame:
-    """Every valid trip of a month with its shift's totals repeated.
-
-    The tagged trips feed both the shift totals and the join back, so they are
-    written once to the shared folder instead of being ordered twice.
-    """
+    """Every valid trip of a month with its shift's totals repeated, for inspection at trip grain."""
     trips = trip_ops.clean_month(read_taxi_trips(spark, data_dir, vehicle), month, vehicle)
-    tagged = materialize(shift_ops.tag_shifts(trips, vehicle), f"{vehicle}_tagged_trips")
-    shifts = shift_ops.shift_metrics_from_tagged(tagged, vehicle)
-    return shift_ops.trips_with_shift_totals(tagged, shifts, vehicle)
+    return shift_ops.trips_with_shift_totals(trips, vehicle).select(
+        "hack", vehicle, "pudt", "dodt", "shift_id", *shift_ops.TOTALS)
 
 
 def shift_preview(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH, n: int = 5) -> DataFrame:

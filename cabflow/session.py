@@ -46,11 +46,33 @@ def materialize(df, name: str):
     ends, since DataFrames built on it may be read until then.
     """
     spark = df.sparkSession
+    path = _own_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def materialize_by(df, name: str, columns):
+    """``materialize`` that keeps rows of equal ``columns`` together, in as many buckets as a shuffle has partitions.
+
+    A join or aggregation on exactly these columns then reads the copy without
+    shuffling it again. Buckets need a catalog table to be written and found; it
+    is dropped at once, while its files stay as long as those of ``materialize``.
+    """
+    spark = df.sparkSession
+    table = f"{name}_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, *columns).option("path", _own_dir(spark, name)).saveAsTable(table)
+    stored = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return stored
+
+
+def _own_dir(spark: SparkSession, name: str) -> str:
+    """A new location that is deleted when the session's JVM ends."""
     path = fresh_dir(spark, name)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    df.write.parquet(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
-    return spark.read.parquet(path)
+    return path
 
 
 # Settings the jobs are designed around on a cluster: adaptive execution

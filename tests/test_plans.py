@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from cabflow.plans import fhv_reports, fleet_reports, indicator_jobs, shift_jobs
+from cabflow.operators import numbering, sessions
+from cabflow.plans import fhv_reports, fleet_reports, indicator_jobs, model_reports, shift_jobs
 
 
 def _plan(df) -> str:
@@ -34,10 +35,36 @@ def test_indicator_scan_reads_only_needed_columns(spark, sf001):
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(datetimeid,2023030100\)", plan)
 
 
-def test_trip_sessions_scans_trips_once(spark, sf001):
-    # Partial shifts are checkpointed; the trip-grain result joins them back to a single scan of the trips.
-    plan = _plan(shift_jobs.trip_sessions(spark, sf001))
-    assert len(re.findall(r"Location: [^\n]*med_trips\.parquet", plan)) == 1
+@pytest.mark.parametrize("job", [shift_jobs.trip_sessions, shift_jobs.trips_with_shift_totals, model_reports.shift_features])
+def test_trips_are_read_and_shuffled_once(spark, sf001, monkeypatch, job):
+    """Looks at every stage: the stored trips, the runs built from them, and the labelled trips."""
+    plans = []
+
+    def noting(store):
+        def stored(df, *args):
+            plans.append(_plan(df))
+            return store(df, *args)
+        return stored
+
+    for module, name in ((sessions, "materialize_by"), (sessions, "materialize"), (numbering, "materialize")):
+        monkeypatch.setattr(module, name, noting(getattr(module, name)))
+    # As for tables too large to broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans.append(_plan(job(spark, sf001)))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sum(len(re.findall(r"Location: [^\n]*med_trips\.parquet", plan)) for plan in plans) == 1
+    assert plans[0].count("Arguments: hashpartitioning") == 1
+    readers = [plan for plan in plans[1:] if "trip_chunks" in plan]
+    assert len(readers) == 2
+    for plan in readers:
+        tree = plan[:plan.index("\n(1) ")].splitlines()
+        at = next(i for i, line in enumerate(tree) if "Scan parquet" in line and re.search(
+            rf"\({re.search(r'[(]([0-9]+)[)]', line).group(1)}\) Scan parquet[^\0]*?Location: [^\n]*trip_chunks", plan))
+        # Between the stored trips and the first operator that makes fewer rows of them, nothing shuffles.
+        above = [line for line in reversed(tree[:at]) if "Exchange" in line or "Aggregate" in line or "Join" in line]
+        assert above and "Exchange" not in above[0], plan
 
 
 def test_base_list_is_broadcast_after_size_check(spark, sf001):

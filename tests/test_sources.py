@@ -82,9 +82,10 @@ def test_window_totals_equal_joined_totals(spark, sf001):
     tagged = shift_ops.tag_shifts(trips, "med")
     cols = ["hack", "med", "pudt", "dodt", "shift_id", "trips_per_shift", "shift_end_time", "total_hours_per_shift",
             "trip_hours_per_shift", "cruise_hours_per_shift", "fare_per_shift"]
-    joined = shift_ops.trips_with_shift_totals(tagged, shift_ops.shift_metrics_from_tagged(tagged, "med"), "med")
+    joined = shift_ops.trips_with_shift_totals(trips, "med")
     windowed = shift_ops.shift_totals_by_window(tagged, "med").select(*cols)
-    key = F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
+    # Sums of money may differ in their last digits by the order of the trips.
+    key = F.concat_ws("|", *[F.col(c).cast("string") for c in cols[:-1]], F.round(cols[-1], 6).cast("string"))
     a = sorted(r[0] for r in joined.select(key).collect())
     b = sorted(r[0] for r in windowed.select(key).collect())
     assert a == b
