@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabflow.operators.joins import sized_broadcast
+from cabflow.session import materialize
+
 
 def grouped_least_squares(df: DataFrame, group: Sequence[str], x: str, y: str) -> DataFrame:
     """Per group, the line ``y = intercept + slope * x`` minimising squared error.
@@ -32,16 +35,16 @@ def robust_scores(df: DataFrame, group: Sequence[str], measures: Sequence[str],
     the mean one, times 1.2533, takes its place; both scale to a normal spread.
 
     Medians and median absolute deviations come from percentile sketches, so
-    each pass keeps fixed-size state per group; the per-group statistics
-    table joins back by shuffle or, when small, by run-time broadcast.
+    each pass keeps fixed-size state per group. The per-group statistics are
+    stored and counted before they join back: up to a bound they are broadcast, so ``df`` isn't shuffled.
     """
     group = list(group)
     meds = df.groupBy(*group).agg(*[F.percentile_approx(m, 0.5, accuracy).alias(f"_med_{m}") for m in measures])
-    d = df.join(meds, on=group)
+    d = df.join(sized_broadcast(materialize(meds, "group_medians")), on=group)
     mads = d.groupBy(*group).agg(*[F.percentile_approx(F.abs(F.col(m) - F.col(f"_med_{m}")), 0.5, accuracy)
                                    .alias(f"_mad_{m}") for m in measures],
                                  *[F.avg(F.abs(F.col(m) - F.col(f"_med_{m}"))).alias(f"_aad_{m}") for m in measures])
-    out = d.join(mads, on=group)
+    out = d.join(sized_broadcast(materialize(mads, "group_deviations")), on=group)
     for m in measures:
         scale = F.when(F.col(f"_mad_{m}") > 0, 1.4826 * F.col(f"_mad_{m}")).otherwise(1.2533 * F.col(f"_aad_{m}"))
         out = out.withColumn(f"z_{m}", F.when(scale > 0, F.abs(F.col(m) - F.col(f"_med_{m}")) / scale)

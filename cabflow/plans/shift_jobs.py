@@ -11,6 +11,8 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ from cabflow.sinks.catalog import create_table, month_rows, replace_month, stage
 from cabflow.sinks.tables import (LoadReport, assert_key, overwrite_partitions, read_partitioned,
                                   replace_partitions, table_rows)
 from cabflow.sources.tables import daily_file_scan as _scan
-from cabflow.sources.tables import read_named_daily_files, read_taxi_trips
+from cabflow.sources.tables import file_date_in, read_named_daily_files, read_taxi_trips
 
 DEFAULT_MONTH = "2023-01"
 
@@ -229,7 +231,8 @@ def incremental_refresh(spark: SparkSession, trips: DataFrame, cutoff, table_pat
     touched = [r[0] for r in trips.where(F.col("file_date") > F.lit(cutoff))
                .select(F.trunc("file_date", "month")).distinct().collect()]
     if touched:
-        month_rows = trips.where(F.trunc("file_date", "month").isin(touched))
+        # As date ranges, which the scan can use to skip files and row groups.
+        month_rows = trips.where(reduce(or_, [file_date_in(*month_bounds(month)[:2]) for month in touched]))
         shifts = materialize(shift_ops.shift_metrics(trip_ops.clean_all_months(month_rows, vehicle), vehicle),
                              f"{vehicle}_touched_shifts")
         replace_partitions(shifts, table_path, "metric_month", touched)
