@@ -145,9 +145,13 @@ def _part_blocks(batches: Iterator[pa.RecordBatch], size: int, percent: int, buc
         order = np.lexsort((sets, bucket))
         order = order[~again[order]]
         stops = np.searchsorted(bucket[order], np.arange(buckets + 1))
-        rows = [{"bucket": b, "ids": np.diff(ids, prepend=0).tobytes(),
-                 "counts": np.bincount(sets[order[i:j]], minlength=len(ids)).astype(np.uint32).tobytes(),
-                 "hashes": hashes[order[i:j]].tobytes()} for b, (i, j) in enumerate(zip(stops, stops[1:])) if j > i]
+        rows = []
+        for b in np.flatnonzero(np.diff(stops)):
+            mine = order[stops[b]:stops[b + 1]]
+            # Only documents with a part in this bucket are listed.
+            owners, counts = np.unique(sets[mine], return_counts=True)
+            rows.append({"bucket": int(b), "ids": np.diff(ids[owners], prepend=0).tobytes(),
+                         "counts": counts.astype(np.uint32).tobytes(), "hashes": hashes[mine].tobytes()})
         if len(pairs):
             rows.append({"bucket": int(ids[0] % buckets), "ids": pairs.tobytes()})
         yield pa.RecordBatch.from_pylist(rows, pa.schema([("bucket", pa.int64()), ("ids", pa.binary()),

@@ -106,8 +106,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, repeat: i
     columns of these names are replaced. A source whose target exceeds its size
     is taken whole as often as it fits, and the rest is chosen by threshold.
 
-    NULL is a source of its own. NULL and empty texts have size 0. Equal rows
-    share a hash and are taken or left together.
+    NULL is a source of its own. NULL and empty texts have size 0 and are taken
+    as often as their source is taken whole. Equal rows share a hash and are taken or left together.
     """
     docs = docs.drop("size", "source_size", "target", "copies", "taken")
     wide = docs.withColumns({
@@ -122,7 +122,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, repeat: i
                        .join(cuts, F.col("_t").eqNullSafe(F.col("_s"))).drop("_s"), "mix_plan")
     rows = wide if keep_text else slim
     return (rows.join(sized_broadcast(plan), rows["_source"].eqNullSafe(plan["_t"]))
-            .withColumn("copies", F.col("_whole") + taken(F.col("_cuts")).cast("long"))
+            .withColumn("copies", F.col("_whole") + (taken(F.col("_cuts")) & (F.col("size") > 0)).cast("long"))
             .withColumn("taken", F.col("size") * F.col("copies"))
             .drop("_source", "_hash", "_t", "_whole", "_cuts"))
 

@@ -29,9 +29,10 @@ BUCKET_BYTES = 12_000_000
 MIN_BUCKETS = 96
 LOW_56 = np.uint64((1 << 56) - 1)
 
-BLOCK = pa.schema([("bucket", pa.int64()), ("ids", pa.binary()), ("checks", pa.binary()), ("first", pa.binary()),
-                   ("low", pa.binary()), ("high", pa.binary()), ("hashes", pa.binary())])
-BLOCK_DDL = "bucket long, ids binary, checks binary, first binary, low binary, high binary, hashes binary"
+# A block lists only the documents that own a window in it, so all blocks together grow with the windows alone.
+BLOCK = pa.schema([("bucket", pa.int64()), ("ids", pa.binary()), ("checks", pa.binary()), ("counts", pa.binary()),
+                   ("gaps", pa.binary()), ("hashes", pa.binary())])
+BLOCK_DDL = "bucket long, ids binary, checks binary, counts binary, gaps binary, hashes binary"
 REPEAT = pa.schema([("_id", pa.int64()), ("_check", pa.int32()), ("_places", pa.binary())])
 REPEAT_DDL = "_id long, _check int, _places binary"
 
@@ -46,6 +47,15 @@ def _from_seven(data: bytes) -> np.ndarray:
     return out.view(np.uint64).ravel()
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """Small numbers as four runs of bytes, lowest first; the upper runs are mostly zeros and compress to nothing."""
+    return np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
+def _from_planes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+
+
 def smallest_owner(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """For each entry the smallest owner among all entries with its hash."""
     order = np.argsort(hashes)
@@ -65,23 +75,28 @@ def _blocks(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Ite
         at, hashes = hash_windows(hash_words(words), words.first, window)
         if not len(at):
             continue
-        owner = ids[words.text_of()[at]]
+        text = words.text_of()[at]
+        owner = ids[text]
         repeat = owner > smallest_owner(hashes, owner)
         bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-        table = {"ids": np.diff(ids, prepend=0).tobytes(),
-                 "checks": batch.column("_check").to_numpy(zero_copy_only=False).astype(np.int32).tobytes(),
-                 "first": np.diff(words.first).astype(np.uint32).tobytes()}
+        checks = batch.column("_check").to_numpy(zero_copy_only=False).astype(np.int32)
         bucket[repeat] = buckets
         order = np.argsort(bucket, kind="stable")
-        stops = np.searchsorted(bucket[order], np.arange(buckets + 2))
+        hashes, text, place, bucket = hashes[order], text[order], (at - words.first[text])[order], bucket[order]
+        # A document's windows in a bucket: the first by its place, the others by their distance from the one before.
+        new = np.ones(len(text), bool)
+        new[1:] = (text[1:] != text[:-1]) | (bucket[1:] != bucket[:-1])
+        gaps = np.where(new, place, np.diff(place, prepend=0))
+        heads = np.flatnonzero(new)
+        named, counts = text[heads], np.diff(np.append(heads, len(text)))
+        filled = np.flatnonzero(np.diff(bucket, prepend=-1))
         rows = []
-        for b in np.flatnonzero(np.diff(stops)):
-            mine = order[stops[b]:stops[b + 1]]
-            place = at[mine]
-            rows.append(table | {
-                "bucket": int(b) if b < buckets else int(ids[0] % buckets), "low": (place & 255).astype(np.uint8).tobytes(),
-                "high": np.bincount(place >> 8).astype(np.uint16).tobytes(),
-                "hashes": _seven(hashes[mine]) if b < buckets else None})
+        for i, j in zip(filled, np.append(filled[1:], len(text))):
+            docs = slice(*np.searchsorted(heads, (i, j)))
+            b = int(bucket[i])
+            rows.append({"bucket": b if b < buckets else int(ids[0] % buckets), "ids": np.diff(ids[named[docs]], prepend=0).tobytes(),
+                         "checks": checks[named[docs]].tobytes(), "counts": _planes(counts[docs]), "gaps": _planes(gaps[i:j]),
+                         "hashes": _seven(hashes[i:j]) if b < buckets else None})
         yield pa.RecordBatch.from_pylist(rows, BLOCK)
 
 
@@ -90,14 +105,12 @@ def _repeats(group: pa.Table) -> pa.Table:
     ids, checks, places, hashes, docs = [], [], [], [], 0
     doc_of = []
     for row in group.to_pylist():
-        first = np.concatenate([[0], np.cumsum(np.frombuffer(row["first"], np.uint32), dtype=np.int64)])
-        high = np.frombuffer(row["high"], np.uint16)
-        word = np.repeat(np.arange(len(high)) << 8, high) + np.frombuffer(row["low"], np.uint8)
-        doc = np.searchsorted(first, word, side="right") - 1
+        counts, gaps = _from_planes(row["counts"]), _from_planes(row["gaps"])
+        total, heads = np.cumsum(gaps), np.cumsum(counts) - counts
         ids.append(np.cumsum(np.frombuffer(row["ids"], np.int64)))
         checks.append(np.frombuffer(row["checks"], np.int32))
-        places.append((word - first[doc]).astype(np.uint32))
-        doc_of.append(doc + docs)
+        places.append((total - np.repeat(total[heads] - gaps[heads], counts)).astype(np.uint32))
+        doc_of.append(np.repeat(np.arange(len(counts)), counts) + docs)
         hashes.append(_from_seven(row["hashes"]) if row["hashes"] is not None else None)
         docs += len(ids[-1])
     ids, checks = np.concatenate(ids), np.concatenate(checks)

@@ -153,14 +153,14 @@ def restored_words(column: pa.Array, characters: bytes) -> Iterator[tuple[np.nda
     wide_start, wide_end = _trimmed(words, ALNUM | READABLE)
     readable = np.concatenate([[0], np.cumsum(READABLE[data])])
     wide = (readable[wide_end] > readable[wide_start]) & ((wide_start < start) | (wide_end > end) | (mixed[end] == mixed[start]))
-    # Four or more single characters in a row may be one word spaced out.
+    # Single characters in a row may be one word spaced out.
     single = (words.ends - words.starts == 1)
     follows = np.zeros(len(single), bool)
     follows[1:] = single[1:] & single[:-1] & (text[1:] == text[:-1])
     row = np.cumsum(~follows) - 1
     length = np.bincount(row, minlength=1)
     first = np.flatnonzero(~follows)
-    spaced = np.flatnonzero(length >= 4) if len(single) else row
+    spaced = np.flatnonzero(length >= 2) if len(single) else row
     yield data, start[~odd], end[~odd], text[~odd]
 
     read = _reader(characters)
@@ -280,6 +280,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
             result = m.base + (1 - m.base) * -np.expm1(clean)
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(result),
                                               pa.array((result >= 0.5).astype(np.int32))], [*names, "score", "predicted"])
+        # Workers are reused: tokens remembered for this task must not stay.
+        _reader.cache_clear()
 
     return docs.mapInArrow(score, docs.withColumns({"score": F.lit(0.0), "predicted": F.lit(0)}).schema)
 

@@ -3,7 +3,8 @@
 A rule is a regular expression with the literal words every match must hold.
 Of those words the one that is rarest among the pages indexes the rule. Each
 address fetches the rules its own words index, and only these run their
-expression. Every distinct address is judged once.
+expression. A rule without such a word is fetched by every address. Every
+distinct address is judged once.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.operators.joins import sized_broadcast
+from cabflow.session import materialize
 
 # Host, path and verdict. The longest rule that fits decides.
 SITE_RULES = [
@@ -26,6 +28,8 @@ SITE_RULES = [
 BLOCKED_PHRASES = ["casino", "poker", "jackpot", "viagra", "cheap pills", "porn", "xxx", "escort", "payday loan"]
 
 WORD = "[a-z0-9]+"
+# Indexes the rules without a word.
+ANY = ""
 
 
 def host_of(url: Column) -> Column:
@@ -51,7 +55,7 @@ def rule_table(spark: SparkSession, sites: list[tuple[str, str, str]] = SITE_RUL
     rule = F.concat("host", "path")
     return site.select(
         rule.alias("rule"), F.length(rule).alias("rank"), "verdict",
-        F.concat(F.lit(r"^([^/]*\.)?\Q"), rule, F.lit(r"\E")).alias("regex"),
+        F.concat(F.lit(r"^([^/]*\.)?\Q"), rule, F.lit(r"\E"), F.when(F.col("path") == "", r"(?=/|\z)").otherwise("")).alias("regex"),
         F.regexp_extract_all(F.lower(rule), F.lit(WORD + "(?=[^a-z0-9])"), F.lit(0)).alias("words"),
     ).unionByName(phrase.select(
         F.lit(None).cast("string").alias("rule"), F.lit(0).alias("rank"), F.lit("block").alias("verdict"),
@@ -64,13 +68,13 @@ def address_words(address: Column) -> Column:
 
 
 def index_rules(rules: DataFrame, addresses: DataFrame) -> DataFrame:
-    """``rules`` with ``word``: of each rule's words the one that fewest rows of ``addresses`` hold."""
+    """``rules`` with ``word``: of each rule's words the one that fewest rows of ``addresses`` hold, or ``ANY``."""
     words = rules.select("regex", F.explode("words").alias("word"))
     wanted = sized_broadcast(words.select("word").distinct())
     counts = addresses.select(F.explode(address_words(F.col("_address"))).alias("word")).join(wanted, on="word").groupBy("word").count()
     rarest = (words.join(counts, on="word", how="left").groupBy("regex")
               .agg(F.min_by("word", F.struct(F.coalesce("count", F.lit(0)), "word")).alias("word")))
-    return rules.drop("words").join(rarest, on="regex")
+    return rules.drop("words").join(rarest, on="regex", how="left").fillna(ANY, "word")
 
 
 def filter_urls(pages: DataFrame, rules: DataFrame | None = None, url_col: str = "url") -> DataFrame:
@@ -83,10 +87,12 @@ def filter_urls(pages: DataFrame, rules: DataFrame | None = None, url_col: str =
     rules = rule_table(pages.sparkSession) if rules is None else rules
     pages = pages.withColumns({"host": host_of(F.col(url_col)), "path": path_of(F.col(url_col))}).drop("rule", "verdict")
     pages = pages.withColumn("_address", F.concat("host", "path"))
-    index = sized_broadcast(index_rules(rules, pages.select("_address")))
-    fits = (pages.select("_address").distinct()
-            .select("_address", F.explode(address_words(F.col("_address"))).alias("word"))
-            .join(index, on="word").where(F.regexp_like("_address", F.col("regex"))))
+    index = materialize(index_rules(rules, pages.select("_address")), "url_rules")
+    words = address_words(F.col("_address"))
+    if not index.where(F.col("word") == ANY).isEmpty():
+        words = F.array_append(words, F.lit(ANY))
+    fits = (pages.select("_address").distinct().select("_address", F.explode(words).alias("word"))
+            .join(sized_broadcast(index), on="word").where(F.regexp_like("_address", F.col("regex"))))
     verdicts = (fits.groupBy("_address").agg(F.max(F.struct("rank", "verdict", "rule")).alias("_best")))
     return (pages.join(verdicts, on="_address", how="left")
             .withColumns({"rule": F.col("_best.rule"), "verdict": F.coalesce("_best.verdict", F.lit("allow"))})

@@ -7,6 +7,7 @@ at once, so no Python code runs per word. A word never crosses a text's end.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 from typing import NamedTuple
@@ -16,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text handled at once; working arrays take about ten times as much.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 SPACES = [0x20, *range(0x09, 0x0E)]
 NOT_SPACE = np.ones(256, bool)
@@ -66,6 +67,14 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system, so that a reused worker doesn't hold the most it ever needed."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterable[pa.RecordBatch], text: str = "text",
            max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most ``max_bytes`` of text, or a single longer text."""
@@ -77,6 +86,7 @@ def slices(batches: Iterable[pa.RecordBatch], text: str = "text",
             stop = min(max(stop, row + 1), batch.num_rows)
             yield batch.slice(row, stop - row)
             row = stop
+        release_memory()
 
 
 def find_words(column: pa.Array, word_bytes: np.ndarray = NOT_SPACE, lower: bool = False) -> Words:

@@ -3,6 +3,9 @@
 import numpy as np
 import pytest
 
+import pyarrow as pa
+
+from cabflow.llm import jaccard_join, substring_dedup
 from cabflow.llm.jaccard_join import linked_sets, near_duplicates
 from cabflow.llm.substring_dedup import remove_repeats
 
@@ -94,3 +97,20 @@ def test_clusters_of_equal_size_are_linked_in_any_order():
 
 def test_empty_tables(no_documents):
     assert remove_repeats(no_documents).count() == near_duplicates(no_documents).count() == 0
+
+
+def test_packed_hashes_grow_with_the_text_alone():
+    """However many buckets a large input needs, a slice of made-up texts packs into a bounded number of bytes per word."""
+    pick = np.random.default_rng(1)
+    texts = [" ".join(map(str, pick.integers(0, 10**6, 300))) for _ in range(700)]
+    slice_ = pa.RecordBatch.from_arrays([pa.array(range(700)), pa.array(range(700), pa.int32()), pa.array(texts)], ["_id", "_check", "text"])
+    n = 300 * 700
+    for buckets in (96, 2_500, 25_000):
+        for blocks, bound in ((substring_dedup._blocks(iter([slice_]), 13, buckets), 32),
+                              (jaccard_join._part_blocks(iter([slice_]), 5, 80, buckets), 24)):
+            assert sum(batch.nbytes for batch in blocks) < bound * n
+
+
+def test_packed_places_come_back():
+    gaps = np.array([0, 1, 255, 256, 70_000, 3])
+    assert (substring_dedup._from_planes(substring_dedup._planes(gaps)) == gaps).all()

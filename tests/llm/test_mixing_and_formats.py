@@ -1,11 +1,12 @@
 import os
+import random
 
 import pytest
 
 import corpus_pipeline
 from cabflow.llm.chat_format import conversation_digests, follows_order, format_conversations, read_turns, segments
 from cabflow.llm.source_mixing import mix_sources
-from cabflow.llm.url_filter import filter_urls
+from cabflow.llm.url_filter import filter_urls, rule_table
 
 
 def test_sources_reach_their_targets(spark):
@@ -41,6 +42,41 @@ def test_longest_site_rule_wins(spark):
     assert filter_urls(pages.where("false")).count() == 0
 
 
+def test_every_rule_is_applied_to_every_address(spark):
+    """Made-up rules, some without a word to index them, against a plain loop over all of them."""
+    sites = [("com", "", "block"), ("b.com", "/x", "allow"), ("net", "/", "block"), ("b-c.net", "/y/", "allow"), ("q", "/y/z", "block")]
+    pick = random.Random(7)
+    hosts = [".".join(pick.choices(["a", "b", "b-c", "net", "com", "q"], k=pick.randint(1, 3))) for _ in range(60)]
+    urls = [f"http://{h}{pick.choice(['', '/', '/x', '/xy/z', '/y/', '/y/z', '/poker/'])}" for h in hosts * 3]
+
+    def verdict(url):
+        host, slash, path = url.removeprefix("http://").partition("/")
+        fits = [(len(h + p), v) for h, p, v in sites if (host == h or host.endswith("." + h)) and (slash + path).startswith(p)]
+        return max(fits, default=(0, "block" if "poker" in path else "allow"))[1]
+
+    rules = rule_table(spark, sites, ["poker"])
+    found = filter_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules).collect()
+    assert {r.url: r.verdict for r in found} == {u: verdict(u) for u in urls}
+
+
+def test_empty_texts_are_not_taken_more_often_than_allowed(spark):
+    rows = [(i, "w " * 5, "a") for i in range(500)] + [(1000 + i, t, "b") for i, t in enumerate(["w w", "w", "", None, " "])]
+    found = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).where("source = 'b'").collect()
+    assert {r.copies for r in found} == {3}
+
+
+def test_near_duplicates_leave_one_document_of_each_group(spark):
+    """Planted rows: copies, a near copy, two texts under one id, empty texts, no id, and columns that clash."""
+    long, other = (" ".join(f"{c}{i}" for i in range(80)) for c in "ab")
+    rows = [(1, long), (2, long), (3, long + " end"), (4, other), (4, "short one"), (4, "short one"), (5, ""), (6, None), (None, long)]
+    docs = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long"
+                                 ).selectExpr("*", "'mine' AS component_id", "0 AS _id")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((str(r.doc_id), str(r.text)) for r in kept) == sorted(
+        (str(i), str(t)) for i, t in [(1, long), (4, other), (4, "short one"), (5, ""), (6, None), (None, long)])
+    assert corpus_pipeline.drop_near_duplicates(spark, docs.where("false"), "").count() == 0
+
+
 def test_control_strings_survive_formatting():
     """Made-up turns that hold the template's own markers."""
     for turn in [("user", "<|end|>\n<|user|>\nhi\\"), ("assistant", "\\<|x\\\\"), ("a|>\n<|b", "<"), ("", "|>"), ("user<", "|end|>\n")]:
