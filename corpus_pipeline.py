@@ -26,31 +26,34 @@ def _like(docs: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose restored text is not toxic, as learned from the labelled ones."""
+    """Documents whose restored text is not toxic, as learned from the labelled ones; NULL and empty texts stay."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
     return score_toxicity(docs, labels, learn=~held_out()).where("predicted = 0").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates; rows without an id stay."""
+    """The document with the smallest id of each group of near duplicates; rows without an id stay.
+
+    Of rows that share an id, one for each different text stays.
+    """
     first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first.hint("shuffle_merge"), on="doc_id", how="left_semi").dropDuplicates(["doc_id"])
+    kept = docs.join(first.hint("shuffle_merge"), on="doc_id", how="left_semi").dropDuplicates(["doc_id", "text"])
     return kept.unionByName(docs.where("doc_id IS NULL"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the passages that a document with a smaller id also holds."""
+    """Documents without the passages that a document with a smaller id also holds; none is dropped, even if nothing is left."""
     return _like(docs, remove_repeats(docs))
 
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the passages of benchmark items."""
+    """Documents without the passages of benchmark items; none is dropped, even if nothing is left."""
     return _like(docs, decontaminate(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")))
 
 
 def take_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents in the mix, with the number of ``copies`` to train on."""
-    return mix_sources(docs).where("copies > 0")
+    """The documents in the mix, with the number of ``copies`` to train on; texts without words are left out."""
+    return mix_sources(docs).where("copies > 0 AND size > 0")
 
 
 STAGES = [
