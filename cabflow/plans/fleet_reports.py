@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from cabflow.functions.expressions import (days_in_month, first_of_month, hour_key_of, int_div,
                                            ratio_1dp)
 from cabflow.operators.indicators import activity_counts
+from cabflow.operators.shifts import shift_metrics
+from cabflow.operators.trips import clean_all_months
 from cabflow.plans.shift_jobs import shift_rows
-from cabflow.schemas import taxi_trip_schema
-from cabflow.sources.tables import read_taxi_trips
+from cabflow.schemas import relief_trip_schema, taxi_trip_schema
+from cabflow.session import materialize
+from cabflow.sources.tables import read_table, read_taxi_trips
 
 FLEETS = ("med", "shl")
 # Driver id written when the licence card could not be read.
@@ -36,6 +39,27 @@ def taxi_trip_union(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union(parts)
 
 
+def shift_metrics_multi_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shifts of both fleets for every month, each fleet's own and relief drivers' trips together.
+
+    Shifts never span two fleets. ``both_fleets`` marks drivers who have shifts
+    in both in that month; it is false for the placeholder of unread cards.
+    """
+    relief = read_table(spark, data_dir, "relief_trips", relief_trip_schema())
+    parts = []
+    for v in FLEETS:
+        trips = read_taxi_trips(spark, data_dir, v)
+        trips = trips.unionByName(relief.where(F.col("fleet") == v).withColumnRenamed("vehicle", v).select(trips.columns))
+        shifts = shift_metrics(clean_all_months(trips, v), v)
+        parts.append(shifts.withColumnRenamed(v, "vehicle").select(F.lit(v).alias("fleet"), *[
+            "vehicle" if c == v else c for c in shifts.columns]))
+    shifts = materialize(_union(parts), "fleet_shifts")
+    both = (shifts.where(F.col("hack") != PLACEHOLDER_HACK).groupBy("hack", "metric_month")
+            .agg((F.min("fleet") != F.max("fleet")).alias("_both")).where("_both"))
+    return (shifts.join(both, ["hack", "metric_month"], "left")
+            .select(*shifts.columns, F.coalesce("_both", F.lit(False)).alias("both_fleets")))
+
+
 def driver_monthly_summary(spark: SparkSession, data_dir: str,
                            shift_table: str | None = None) -> DataFrame:
     """Per driver and month: shifts, trips, vehicles, hours and takings."""

@@ -1,7 +1,7 @@
 """DuckDB statements for the fleet and for-hire reports."""
 
 from cabflow.plans.indicator_sql import _div, _r1, active_sql
-from cabflow.plans.shift_sql import SHIFT_BACKFILL_SQL
+from cabflow.plans.shift_sql import SHIFT_BACKFILL_SQL, shifts_sql
 
 _SHIFTS = f"({SHIFT_BACKFILL_SQL}) s"
 
@@ -158,3 +158,15 @@ TIP_FARE_MODEL_SQL = """
 SELECT CAST(hour(pudt) AS INTEGER) AS hour, count(*) AS rows, regr_intercept(tip, fare) AS intercept,
        regr_slope(tip, fare) AS slope, regr_r2(tip, fare) AS r2
 FROM med_trips WHERE pudt IS NOT NULL AND tip > 0 AND fare > 0 GROUP BY 1 HAVING count(DISTINCT fare) >= 2"""
+
+
+def _fleet_shifts(fleet: str) -> str:
+    pooled = (f"(SELECT * FROM {fleet}_trips UNION ALL BY NAME SELECT * EXCLUDE (fleet, vehicle), vehicle AS {fleet} "
+              f"FROM relief_trips WHERE fleet = '{fleet}') pooled")
+    return f"SELECT '{fleet}' AS fleet, * RENAME ({fleet} AS vehicle) FROM ({shifts_sql(pooled, fleet, None)})"
+
+
+MULTI_FLEET_SHIFTS_SQL = f"""
+WITH s AS ({_fleet_shifts('med')} UNION ALL {_fleet_shifts('shl')})
+SELECT *, hack <> '0000000' AND EXISTS (SELECT 1 FROM s o WHERE o.hack = s.hack AND o.metric_month = s.metric_month
+                                          AND o.fleet <> s.fleet) AS both_fleets FROM s"""

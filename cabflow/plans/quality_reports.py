@@ -17,8 +17,8 @@ from cabflow.plans.shift_jobs import DEFAULT_MONTH, backfill, shift_rows
 from cabflow.schemas import TRIP_MEASURES
 from cabflow.session import fresh_dir
 from cabflow.sinks.tables import overwrite_partitions
-from cabflow.sources.tables import (read_bases, read_fhv_trips, read_hv_trips, read_indicator_history, read_table,
-                                    read_taxi_trips)
+from cabflow.sources.tables import (read_bases, read_fhv_trips, read_hv_trips, read_indicator_history,
+                                    read_pooled_taxi_trips, read_table, read_taxi_trips)
 
 FLEETS = ("med", "shl")
 
@@ -246,3 +246,64 @@ def indicator_history_consistency(spark: SparkSession, data_dir: str) -> DataFra
     rows = (history.select(F.lit("history").alias("source"), F.lit(None).cast("date").alias("edition_date"), "*")
             .unionByName(editions.select(F.lit("editions").alias("source"), "*")))
     return broken_rules(rows).select("source", "edition_date", "Month_Year", "License_Class", "rule")
+
+
+def _feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """All trip tables by name; taxi trips have a ``vehicle`` column."""
+    taxi = dict(zip(("med_trips", "shl_trips", "relief_trips"), read_pooled_taxi_trips(spark, data_dir)))
+    return taxi | {"fhv_trips": read_fhv_trips(spark, data_dir), "hv_trips": read_hv_trips(spark, data_dir)}
+
+
+def trip_delivery_gaps(spark: SparkSession, data_dir: str, first: str = "2023-01-01", last: str = "2023-06-30") -> DataFrame:
+    """Per feed and day of the period: trips, what is usual, and whether the day is missing or short.
+
+    Usual is the median of the same weekday in the four weeks before. A day with
+    less than half of it is ``short``. Taxi trips count on their file's date, for-hire trips on their pickup's.
+    """
+    counts, start, stop = None, F.lit(first).cast("date"), F.lit(last).cast("date")
+    feeds = _feeds(spark, data_dir)
+    for name, trips in feeds.items():
+        if "file_date" in trips.columns:
+            rows = trips.where(F.col("file_date").between(start, stop)).select("file_date")
+        else:
+            pickup = F.col("pickup_datetime")
+            rows = trips.where((pickup >= start.cast("timestamp_ntz")) & (pickup < F.date_add(stop, 1).cast("timestamp_ntz"))
+                               ).select(F.to_date(pickup))
+        part = rows.toDF("day").groupBy("day").agg(F.count(F.lit(1)).alias("trips")).select(F.lit(name).alias("feed"), "*")
+        counts = part if counts is None else counts.unionByName(part)
+    calendar = (spark.range(1).select(F.explode(F.array(*map(F.lit, feeds))).alias("feed"))
+                .withColumn("day", F.explode(F.sequence(start, stop))))
+    by_day = Window.partitionBy("feed").orderBy("day")
+    week = F.sort_array(F.array_compact(F.array(*[F.lag("trips", 7 * n).over(by_day) for n in range(1, 5)])))
+    middle = F.size("_week") / 2
+    usual = (F.get("_week", F.ceil(middle).cast("int") - 1) + F.get("_week", F.floor(middle).cast("int"))) / 2
+    return (calendar.join(counts, ["feed", "day"], "left").fillna(0, "trips").withColumn("_week", week)
+            .withColumn("usual", usual.cast("double"))
+            .select("feed", "day", "trips", "usual", F.when(F.col("trips") == 0, "missing")
+                    .when(F.col("trips") < F.col("usual") / 2, "short").otherwise("ok").alias("status")))
+
+
+def identifier_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drivers, vehicles and bases that are written in several ways, with the most used way.
+
+    Spellings of one identifier differ only in blanks at the ends and in the case
+    of a-z. Such values split shifts, inflate distinct counts and lose joins.
+    """
+    feeds = _feeds(spark, data_dir) | {"bases": read_bases(spark, data_dir)}
+    taxi = ("med_trips", "shl_trips", "relief_trips")
+    columns = ([("taxi_driver", t, "hack") for t in taxi] + [("taxi_vehicle", t, "vehicle") for t in taxi]
+               + [("fhv_driver", "fhv_trips", "tlc_drivers_license_number"), ("fhv_driver", "hv_trips", "tlc_driver_license_num"),
+                  ("fhv_vehicle", "fhv_trips", "license_plate"), ("fhv_vehicle", "hv_trips", "license_plate"),
+                  ("base", "fhv_trips", "Dispatching_base_num"), ("base", "bases", "LIC_NO")])
+    uses = None
+    for kind, table, column in columns:
+        part = (feeds[table].where(F.col(column).isNotNull()).groupBy(F.lit(kind).alias("kind"), F.col(column).alias("spelling"))
+                .agg(F.count(F.lit(1)).alias("uses")))
+        uses = part if uses is None else uses.unionByName(part)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    spellings = (uses.groupBy("kind", "spelling").agg(F.sum("uses").alias("uses"))
+                 .withColumn("_identifier", F.translate(F.trim("spelling"), letters, letters.upper())))
+    same = Window.partitionBy("kind", "_identifier")
+    return (spellings.withColumns({"_ways": F.count(F.lit(1)).over(same),
+                                   "main_spelling": F.min(F.struct(-F.col("uses"), "spelling")).over(same)["spelling"]})
+            .where("_ways > 1").select("kind", "spelling", "uses", "main_spelling"))

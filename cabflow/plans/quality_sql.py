@@ -172,3 +172,32 @@ SELECT source, edition_date, Month_Year, License_Class, unnest(rules) AS rule FR
     CASE WHEN Avg_Hours_Per_Day_Per_Vehicle > 24 OR Avg_Hours_Per_Day_Per_Driver > 24 THEN 'hours_per_day' END,
     CASE WHEN Trips_Per_Day_Shared > Trips_Per_Day THEN 'shared_trips' END], lambda x: x IS NOT NULL) AS rules
   FROM d)"""
+
+TRIP_DELIVERY_GAPS_SQL = """
+WITH rows AS (
+  SELECT 'med_trips' AS feed, file_date AS day FROM med_trips UNION ALL SELECT 'shl_trips', file_date FROM shl_trips
+  UNION ALL SELECT 'relief_trips', file_date FROM relief_trips
+  UNION ALL SELECT 'fhv_trips', CAST(pickup_datetime AS DATE) FROM fhv_trips
+  UNION ALL SELECT 'hv_trips', CAST(pickup_datetime AS DATE) FROM hv_trips),
+days AS (SELECT feed, CAST(d AS DATE) AS day
+         FROM (VALUES ('med_trips'), ('shl_trips'), ('relief_trips'), ('fhv_trips'), ('hv_trips')) f(feed),
+              generate_series(DATE '2023-01-01', DATE '2023-06-30', INTERVAL 1 DAY) g(d)),
+counts AS (SELECT d.feed, d.day, count(r.day) AS trips FROM days d LEFT JOIN rows r ON r.feed = d.feed AND r.day = d.day GROUP BY ALL),
+usual AS (SELECT c.*, (SELECT median(b.trips) FROM counts b WHERE b.feed = c.feed AND c.day - b.day IN (7, 14, 21, 28)) AS usual
+          FROM counts c)
+SELECT feed, day, trips, usual, CASE WHEN trips = 0 THEN 'missing' WHEN trips < usual / 2 THEN 'short' ELSE 'ok' END AS status
+FROM usual"""
+
+IDENTIFIER_SPELLINGS_SQL = """
+WITH held AS (
+  SELECT 'taxi_driver' AS kind, hack AS spelling FROM med_trips UNION ALL SELECT 'taxi_driver', hack FROM shl_trips
+  UNION ALL SELECT 'taxi_driver', hack FROM relief_trips UNION ALL SELECT 'taxi_vehicle', med FROM med_trips
+  UNION ALL SELECT 'taxi_vehicle', shl FROM shl_trips UNION ALL SELECT 'taxi_vehicle', vehicle FROM relief_trips
+  UNION ALL SELECT 'fhv_driver', tlc_drivers_license_number FROM fhv_trips
+  UNION ALL SELECT 'fhv_driver', tlc_driver_license_num FROM hv_trips UNION ALL SELECT 'fhv_vehicle', license_plate FROM fhv_trips
+  UNION ALL SELECT 'fhv_vehicle', license_plate FROM hv_trips UNION ALL SELECT 'base', Dispatching_base_num FROM fhv_trips
+  UNION ALL SELECT 'base', LIC_NO FROM bases),
+uses AS (SELECT kind, spelling, count(*) AS uses, upper(trim(spelling, ' ')) AS identifier FROM held WHERE spelling IS NOT NULL GROUP BY ALL)
+SELECT kind, spelling, uses, (SELECT spelling FROM uses m WHERE m.kind = u.kind AND m.identifier = u.identifier
+                              ORDER BY m.uses DESC, spelling LIMIT 1) AS main_spelling
+FROM uses u WHERE EXISTS (SELECT 1 FROM uses o WHERE o.kind = u.kind AND o.identifier = u.identifier AND o.spelling <> u.spelling)"""

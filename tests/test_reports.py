@@ -22,6 +22,9 @@ CASES = [
     (qr.overlapping_trips, qs.OVERLAPPING_TRIPS_SQL),
     (qr.driver_rest_gaps, qs.DRIVER_REST_GAPS_SQL),
     (qr.negative_cruise_shifts, qs.NEGATIVE_CRUISE_SHIFTS_SQL),
+    (qr.trip_delivery_gaps, qs.TRIP_DELIVERY_GAPS_SQL),
+    (qr.identifier_spellings, qs.IDENTIFIER_SPELLINGS_SQL),
+    (fl.shift_metrics_multi_fleet, fs.MULTI_FLEET_SHIFTS_SQL),
     (fl.taxi_trip_union, fs.TAXI_TRIP_UNION_SQL),
     (fl.driver_monthly_summary, fs.DRIVER_MONTHLY_SUMMARY_SQL),
     (fl.vehicle_daily_utilization, fs.VEHICLE_DAILY_UTILIZATION_SQL),
