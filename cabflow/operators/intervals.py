@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabflow.functions.expressions import MICROS_PER_HOUR, epoch_micros, from_epoch_micros
+from cabflow.functions.expressions import MICROS_PER_HOUR, epoch_micros, first_of_month, from_epoch_micros
 from cabflow.session import materialize
 
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
@@ -73,3 +73,39 @@ def rolling_sum(rows: DataFrame, keys: Sequence[str], at: str, value: str, out:
     window = Window.partitionBy(*keys, "_piece").orderBy("_at").rangeBetween(1 - span, 0)
     return (rows.withColumn("_own", piece).withColumn("_piece", F.explode(F.sequence(F.col("_own"), last)))
             .withColumn(out, F.sum(value).over(window)).where("_piece = _own").drop("_at", "_own", "_piece"))
+
+
+def held_twice(intervals: DataFrame, keys: Sequence[str], holder: str) -> DataFrame:
+    """When rows of one ``keys`` have intervals of two different ``holder`` open at once, per month.
+
+    ``intervals`` has ``start`` and ``end``, open up to, not including, their end.
+    Returns ``month`` (first day), ``hours`` with at least two holders open,
+    ``first_at``, their earliest moment, and ``holders``, the different ones open in them.
+
+    Intervals are cut at month ends, those of one holder are merged, and each
+    month of ``keys`` is swept on its own. Equal intervals add nothing.
+    """
+    start, end = epoch_micros(F.col("start")), epoch_micros(F.col("end"))
+    month = F.explode(F.sequence(first_of_month(F.col("start")), first_of_month(from_epoch_micros(end - 1)), F.expr("INTERVAL 1 MONTH")))
+    opens, closes = (epoch_micros(day.cast("timestamp_ntz")) for day in (F.col("month"), F.add_months("month", 1)))
+    pieces = (intervals.select(*keys, holder, start.alias("_s"), end.alias("_e"), month.alias("month"))
+              .withColumns({"_s": F.greatest("_s", opens), "_e": F.least("_e", closes)}))
+    keys = [*keys, "month"]
+    own = Window.partitionBy(*keys, holder).orderBy("_s", "_e")
+    apart = F.col("_s") > F.max("_e").over(own.rowsBetween(Window.unboundedPreceding, -1))
+    merged = (pieces.withColumn("_apart", F.coalesce(apart, F.lit(False)).cast("int")).withColumn("_run", F.sum("_apart").over(own))
+              .groupBy(*keys, holder, "_run").agg(F.min("_s").alias("_s"), F.max("_e").alias("_e")))
+    event = F.explode(F.array(F.struct(F.col("_s").alias("at"), F.lit(1).alias("change")),
+                              F.struct(F.col("_e").alias("at"), F.lit(-1).alias("change"))))
+    sweep = Window.partitionBy(*keys).orderBy("at")
+    swept = (merged.select(*keys, holder, "_run", event.alias("_v")).select(*keys, holder, "_run", "_v.*")
+             .withColumns({"_twice": (F.sum("change").over(sweep) >= 2).cast("int"), "_until": F.lead("at").over(sweep)})
+             # How often it was so before: a holder took part if this grows from its interval's start to its end.
+             .withColumn("_before", F.coalesce(F.sum("_twice").over(sweep.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))))
+    twice = F.col("_twice") == 1
+    by_run = swept.groupBy(*keys, holder, "_run").agg(
+        F.sum(F.when(twice, F.col("_until") - F.col("at"))).alias("_micros"), F.min(F.when(twice, F.col("at"))).alias("_first"),
+        (F.max("_before") > F.min("_before")).alias("_part"))
+    return (by_run.groupBy(*keys)
+            .agg((F.sum("_micros") / float(MICROS_PER_HOUR)).alias("hours"), from_epoch_micros(F.min("_first")).alias("first_at"),
+                 F.count_distinct(F.when(F.col("_part"), F.col(holder))).alias("holders")).where("hours > 0"))

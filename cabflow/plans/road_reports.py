@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.functions.expressions import MICROS_PER_HOUR, elapsed_hours, elapsed_micros, first_of_month
-from cabflow.operators.intervals import open_by_hour, rolling_sum
+from cabflow.operators.intervals import held_twice, open_by_hour, rolling_sum
 from cabflow.operators.neighbours import previous_row
 from cabflow.operators.trips import MAX_TRIP_SECS
 from cabflow.plans.fleet_reports import PLACEHOLDER_HACK
@@ -63,6 +63,28 @@ def driver_rolling_hours(spark: SparkSession, data_dir: str, limit: float = 10.0
             .withColumn("over_limit", F.col("peak_hours") > limit))
 
 
+def drivers_in_two_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences on the road in two vehicles at once, a sign of shared or copied ones, per market and month.
+
+    ``hours`` is the time with trips under way in at least two vehicles, ``first_at``
+    its beginning and ``vehicles`` how many were involved. Markets are ``taxi`` and ``for-hire``.
+    """
+    tables = [("taxi", t.where(F.col("hack") != PLACEHOLDER_HACK), "hack", "vehicle", F.col("pudt"), F.col("dodt"))
+              for t in read_pooled_taxi_trips(spark, data_dir)]
+    pickup = F.col("pickup_datetime")
+    tables += [("for-hire", read_fhv_trips(spark, data_dir), "tlc_drivers_license_number", "license_plate", pickup, F.col("dropoff_datetime")),
+               ("for-hire", read_hv_trips(spark, data_dir).where(F.col("trip_time").between(1, MAX_OPEN_HOURS * 3600)),
+                "tlc_driver_license_num", "license_plate", pickup, F.timestamp_add("SECOND", F.col("trip_time"), pickup))]
+    parts = []
+    for market, trips, driver, vehicle, start, end in tables:
+        micros = elapsed_micros(start, end)
+        parts.append(trips.where((micros > 0) & (micros <= MAX_OPEN_HOURS * MICROS_PER_HOUR)).select(
+            F.lit(market).alias("market"), F.col(driver).alias("driver"), F.col(vehicle).alias("vehicle"),
+            start.alias("start"), end.alias("end")).where("driver IS NOT NULL AND vehicle IS NOT NULL"))
+    return (held_twice(reduce(DataFrame.unionByName, parts), ["market", "driver"], "vehicle")
+            .withColumnRenamed("holders", "vehicles"))
+
+
 def vehicle_handovers(spark: SparkSession, data_dir: str, shift_table: str | None = None) -> DataFrame:
     """Each shift whose yellow vehicle another driver had before: who, until when, and how long it stood idle.
 

@@ -43,3 +43,22 @@ WITH ordered AS (
 SELECT metric_month, shift_id, med, from_hack, hack AS to_hack, from_end, shift_start_time AS to_start,
        (epoch_us(shift_start_time) - epoch_us(from_end)) / 3600000000.0 AS idle_hours
 FROM ordered WHERE from_hack <> hack"""
+
+
+DRIVERS_IN_TWO_VEHICLES_SQL = """
+WITH trips AS (
+  SELECT 'taxi' AS market, hack AS driver, med AS vehicle, pudt AS s, dodt AS e FROM med_trips WHERE hack <> '0000000'
+  UNION SELECT 'taxi', hack, shl, pudt, dodt FROM shl_trips WHERE hack <> '0000000'
+  UNION SELECT 'taxi', hack, vehicle, pudt, dodt FROM relief_trips WHERE hack <> '0000000'
+  UNION SELECT 'for-hire', tlc_drivers_license_number, license_plate, pickup_datetime, dropoff_datetime FROM fhv_trips
+  UNION SELECT 'for-hire', tlc_driver_license_num, license_plate, pickup_datetime, pickup_datetime + to_seconds(trip_time) FROM hv_trips),
+sound AS (SELECT * FROM trips WHERE driver IS NOT NULL AND vehicle IS NOT NULL AND e > s AND e - s <= INTERVAL 6 HOUR),
+cuts AS (SELECT market, driver, s AS moment FROM sound UNION SELECT market, driver, e FROM sound
+         UNION SELECT market, driver, date_trunc('month', e) FROM sound),
+spans AS (SELECT *, lead(moment) OVER (PARTITION BY market, driver ORDER BY moment) AS until FROM cuts),
+held AS (SELECT c.market, c.driver, c.moment, c.until, t.vehicle FROM spans c JOIN sound t
+         ON t.market = c.market AND t.driver = c.driver AND t.s <= c.moment AND t.e > c.moment),
+twice AS (SELECT market, driver, moment, until, list(DISTINCT vehicle) AS vehicles FROM held GROUP BY ALL HAVING count(DISTINCT vehicle) > 1)
+SELECT market, driver, CAST(date_trunc('month', moment) AS DATE) AS month, sum(epoch_us(until) - epoch_us(moment)) / 3600000000.0 AS hours,
+       min(moment) AS first_at, len(list_distinct(flatten(list(vehicles)))) AS vehicles
+FROM twice GROUP BY 1, 2, 3"""

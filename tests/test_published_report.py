@@ -4,7 +4,7 @@ from itertools import product
 import pytest
 
 from cabflow import schemas
-from cabflow.plans import public_report, public_sql, quality_reports, quality_sql
+from cabflow.plans import indicator_reports, public_report, public_sql, quality_reports, quality_sql
 from cabflow.sinks import catalog
 from cabflow.sinks.tables import KeyViolation
 from tests.compare import assert_same
@@ -56,6 +56,26 @@ def test_public_report_matches_sql(spark, request, tables):
     assert assert_same(report, public_sql.PUBLIC_MONTHLY_REPORT_SQL, folder) > 0
 
 
+@pytest.mark.parametrize("job,sql", [(indicator_reports.indicator_dashboard_feed, public_sql.DASHBOARD_FEED_SQL),
+                                     (indicator_reports.indicator_revision_profile, public_sql.REVISION_PROFILE_SQL)],
+                         ids=lambda x: getattr(x, "__name__", "sql"))
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_series_match_sql(spark, request, tables, job, sql):
+    folder = request.getfixturevalue(tables)
+    assert assert_same(job(spark, folder), sql, folder) > 0
+
+
+def test_series_go_on_under_a_new_name(spark):
+    """Made-up report rows: a renamed class, a month under both names, a gap and a label that is no month."""
+    rows = [("2021-12", "Livery", 10), ("2022-01", "Livery", 1), ("2022-01", "FHV - Livery", 20), ("2022-12", "FHV - Livery", 15),
+            ("2022-13", "FHV - Livery", 7), ("2022-01", "Yellow", 5)]
+    report = spark.createDataFrame([(*r, *[None] * 11) for r in rows], schemas.INDICATOR_SCHEMA)
+    series = indicator_reports.dashboard_series(report).where("measure = 'Trips_Per_Day'").collect()
+    got = {(r.License_Class, r.Month_Year): (r.value, r.year_ago, r.change) for r in series}
+    assert len(got) == 13 + 1 and got["FHV - Livery", "2022-01"][0] == 20
+    assert got["FHV - Livery", "2022-12"] == (15, 10, 0.5) and got["FHV - Livery", "2022-05"] == (None, None, None)
+
+
 def edition(spark, *labels, trips=1):
     return spark.createDataFrame([("2023-02", label, trips, *[None] * 11) for label in labels], schemas.INDICATOR_SCHEMA)
 

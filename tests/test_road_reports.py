@@ -5,7 +5,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from cabflow.operators.intervals import open_by_hour, rolling_sum
+from cabflow.operators.intervals import held_twice, open_by_hour, rolling_sum
 from cabflow.operators.neighbours import previous_row
 from cabflow.plans import road_reports, road_sql
 from tests.compare import assert_same
@@ -17,6 +17,7 @@ HOUR = dt.timedelta(hours=1)
 @pytest.mark.parametrize("job,sql", [
     (road_reports.concurrent_trips_by_hour, road_sql.CONCURRENT_TRIPS_SQL),
     (road_reports.driver_rolling_hours, road_sql.DRIVER_ROLLING_HOURS_SQL),
+    (road_reports.drivers_in_two_vehicles, road_sql.DRIVERS_IN_TWO_VEHICLES_SQL),
     (road_reports.vehicle_handovers, road_sql.VEHICLE_HANDOVERS_SQL)], ids=lambda x: getattr(x, "__name__", "sql"))
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_report_matches_sql(spark, request, tables, job, sql):
@@ -67,3 +68,24 @@ def test_previous_rows_cross_months(spark):
         want[i], last[car] = last[car], (who, i if i % 3 else None)
     got = previous_row(frame, ["car"], "month", ["start", "who", "id"], ["who", "end"])
     assert {r.id: r.previous and tuple(r.previous) for r in got.collect()} == want
+
+
+def test_two_holders_equal_a_sweep_hour_by_hour(spark):
+    """Made-up intervals around a month's end, some of them touching, equal or within one another."""
+    pick = random.Random(9)
+    rows = []
+    for key in "abcdef":
+        for _ in range(8):
+            start = DAY + HOUR * pick.randrange(40)
+            rows.append((key, pick.choice("xyz"), start, start + HOUR * pick.randint(1, 6)))
+    rows += rows[:4]
+    want = {}
+    for key in "abcdef":
+        for hour in range(50):
+            at = DAY + HOUR * hour
+            held = {h for k, h, s, e in rows if k == key and s <= at < e}
+            if len(held) > 1:
+                hours, first, holders = want.get((key, at.date().replace(day=1)), (0, at, set()))
+                want[key, at.date().replace(day=1)] = (hours + 1, first, holders | held)
+    got = held_twice(spark.createDataFrame(rows, "k string, h string, start timestamp_ntz, end timestamp_ntz"), ["k"], "h").collect()
+    assert {(r.k, r.month): (r.hours, r.first_at, r.holders) for r in got} == {k: (h, f, len(s)) for k, (h, f, s) in want.items()}
