@@ -251,6 +251,46 @@ def shift_incremental_refresh(spark: SparkSession, data_dir: str, cutoff: str =
     return read_partitioned(spark, table_path, schemas.shift_table_schema("med"))
 
 
+def _sound_months(shifts: DataFrame, valid: DataFrame) -> set[dt.date]:
+    """Months whose shifts are numbered 1 to N, each once, and hold exactly the month's valid trips."""
+    ids = shifts.groupBy("metric_month").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_distinct("shift_id").alias("_ids"), F.min("shift_id").alias("_least"),
+        F.max("shift_id").alias("_most"), F.sum("trips_per_shift").alias("_held"))
+    sound = (F.col("_ids") == F.col("_n")) & (F.col("_least") == 1) & (F.col("_most") == F.col("_n")) & (F.col("_held") == F.col("_trips"))
+    return {r[0] for r in ids.join(valid, "metric_month").where(sound).select("metric_month").collect()}
+
+
+def recover_shift_table(spark: SparkSession, trips: DataFrame, table_path: str, cache_path: str,
+                        vehicle: str = "med") -> dict[dt.date, str]:
+    """Make a shift table and its cache whole again after losses, month by month.
+
+    A sound month of the table stays as it is. Otherwise a sound cached copy
+    replaces it, and if there is none it is rebuilt from the trips. Months are
+    replaced whole, and the cache takes what it lacks from the table, so a run
+    that stops is finished by the next. Returns where each month came from:
+    ``table``, ``cache`` or ``trips``.
+    """
+    schema = schemas.shift_table_schema(vehicle)
+    table, cache = (read_partitioned(spark, path, schema) for path in (table_path, cache_path))
+    valid = materialize(trip_ops.clean_all_months(trips, vehicle).groupBy(F.col(trip_ops.RUN_MONTH).alias("metric_month"))
+                        .agg(F.count(F.lit(1)).alias("_trips")), "valid_trips")
+    in_table, in_cache = _sound_months(table, valid), _sound_months(cache, valid)
+    months = {r[0] for df in (valid, table, cache) for r in df.select("metric_month").distinct().collect()}
+    source = {m: "table" if m in in_table else "cache" if m in in_cache else "trips" for m in sorted(months)}
+
+    def replace(shifts: DataFrame, path: str, lost: list[dt.date]) -> None:
+        replace_partitions(materialize(shifts.where(F.col("metric_month").isin(lost)), "restored_shifts"), path, "metric_month", lost)
+
+    if cached := [m for m in source if source[m] == "cache"]:
+        replace(cache, table_path, cached)
+    if lost := [m for m in source if source[m] == "trips"]:
+        rows = trips.where(reduce(or_, [file_date_in(*month_bounds(m)[:2]) for m in lost]))
+        replace(shift_ops.shift_metrics(trip_ops.clean_all_months(rows, vehicle), vehicle), table_path, lost)
+    if stale := [m for m in source if m not in in_cache]:
+        replace(read_partitioned(spark, table_path, schema), cache_path, stale)
+    return source
+
+
 def load_audit(spark: SparkSession, data_dir: str, vehicle: str = "med",
                table_path: str | None = None) -> DataFrame:
     """Load every month in order into an empty table, counting rows around each load."""

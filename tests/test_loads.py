@@ -5,8 +5,9 @@ from cabflow import schemas
 from cabflow.plans import fleet_reports, indicator_jobs
 from cabflow.plans import shift_jobs as sj
 from cabflow.plans import shift_sql as q
+from cabflow.session import materialize
 from cabflow.sinks.catalog import create_table, staged_insert
-from cabflow.sinks.tables import KeyViolation
+from cabflow.sinks.tables import KeyViolation, overwrite_partitions
 from tests.compare import assert_same
 
 
@@ -100,3 +101,28 @@ def test_equal_takings_share_a_rank(spark, monkeypatch):
     shifts = spark.createDataFrame(rows, "metric_month string, hack string, total_amount_per_shift double")
     monkeypatch.setattr(fleet_reports, "shift_rows", lambda *_: shifts)
     assert {r.hack: r["rank"] for r in fleet_reports.top_drivers_by_takings(spark, "").collect()} == {"a": 1, "b": 1, "c": 3}
+
+
+def test_lost_months_come_back_from_the_best_source(spark, sf001, workdir):
+    trips = spark.read.parquet(f"{sf001}/med_trips.parquet").where("file_date < '2023-04-01'")
+    table, cache = f"{workdir}/table", f"{workdir}/cache"
+    for path in (table, cache):
+        sj.incremental_refresh(spark, trips, "2022-01-01", path)
+
+    def held(path):
+        return sorted(map(str, spark.read.parquet(path).collect()))
+
+    def lose(path, month):
+        """Cut the first shift of a month."""
+        rest = spark.read.parquet(path).where(f"metric_month = '{month}' AND shift_id > 1")
+        overwrite_partitions(materialize(rest, "cut_month"), path, "metric_month")
+
+    def recover():
+        return {str(m)[:7]: source for m, source in sj.recover_shift_table(spark, trips, table, cache).items()}
+
+    whole = held(table)
+    for path, month in ((table, "2023-01-01"), (table, "2023-02-01"), (cache, "2023-02-01"), (cache, "2023-03-01")):
+        lose(path, month)
+    assert recover() == {"2023-01": "cache", "2023-02": "trips", "2023-03": "table"}
+    assert held(table) == held(cache) == whole
+    assert set(recover().values()) == {"table"} and held(table) == held(cache) == whole
