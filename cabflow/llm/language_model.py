@@ -30,7 +30,7 @@ CLASSES, CLASS_SIZE = 32, 32
 COMMON_WORDS = 400_000
 HIDDEN = 16
 WINDOW = 24
-BATCH = 128
+BATCH = 256
 ROUNDS = 2
 RATE = 0.02
 
@@ -140,6 +140,7 @@ class Network:
         ahead = np.zeros_like(states)
         ahead[real] = back["states"]
         carried = np.zeros_like(state)
+        d_inputs = np.empty((steps, len(words), 3 * h), np.float32)
         for t in reversed(range(steps)):
             before, update, reset, new = trace[t]
             d = ahead[:, t] + carried
@@ -148,10 +149,15 @@ class Network:
             d_gates = np.concatenate([d * (new - before) * update * (1 - update), d_mixed * before * reset * (1 - reset)], 1)
             g["state"] += (reset * before).T @ d_new
             g["gates"] += before.T @ d_gates
-            d_in = np.concatenate([d_gates, d_new], 1)
-            np.add.at(g["inputs"], words[:, t], d_in)
-            g["bias"] += d_in.sum(axis=0)
+            d_inputs[t, :, :2 * h], d_inputs[t, :, 2 * h:] = d_gates, d_new
             carried = d * (1 - update) + d_mixed * reset + d_gates @ p["gates"].T
+        d_inputs = d_inputs.reshape(-1, 3 * h)
+        g["bias"] += d_inputs.sum(axis=0)
+        # Sums by word: sorted, each word's rows follow each other.
+        read = words[:, :-1].T.ravel()
+        order = np.argsort(read.astype(np.int16), kind="stable")
+        heads = np.flatnonzero(np.diff(read[order], prepend=-1))
+        g["inputs"][read[order[heads]]] = np.add.reduceat(d_inputs[order], heads)
         carried_on[...] = state
         return total / max(1, int(real.sum()))
 
@@ -222,9 +228,11 @@ def train(docs: DataFrame, counts: Counts, rounds: int = ROUNDS) -> tuple[np.nda
     net.parts["class_bias"][...] = np.log(share.sum(axis=1) / share.sum())
     net.parts["word_bias"][...] = np.log(share / share.sum(axis=1, keepdims=True))
     weights = net.weights
-    for _ in range(rounds):
+    for turn in range(rounds):
         sent = docs.sparkSession.sparkContext.broadcast((weights, named))
-        rows = (docs.mapInArrow(lambda b, sent=sent: _train(b, *sent.value), "place long, weight double, seen long")
+        # Each round reads its share of the documents, so that all together read every word once.
+        share_of_docs = docs.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == turn)
+        rows = (share_of_docs.mapInArrow(lambda b, sent=sent: _train(b, *sent.value), "place long, weight double, seen long")
                 .groupBy("place").agg((F.sum("weight") / F.sum("seen")).alias("weight")).toPandas())
         if len(rows):
             weights = rows.sort_values("place")["weight"].to_numpy(np.float32)
