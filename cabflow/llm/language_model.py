@@ -32,7 +32,7 @@ HIDDEN = 16
 WINDOW = 24
 BATCH = 256
 ROUNDS = 2
-RATE = 0.02
+RATE = 0.04
 
 END = np.uint64(0)
 
@@ -125,32 +125,34 @@ class Network:
         ``state`` is moved on to the end of the window.
         """
         p, h, steps = self.parts, HIDDEN, words.shape[1] - 1
-        trace, states, carried_on = [], [], state
+        before, update, reset, new = np.empty((4, steps, *state.shape), self.weights.dtype)
+        states, carried_on = np.empty((steps + 1, *state.shape), self.weights.dtype), state
+        states[0] = state
         for t in range(steps):
-            before = state
-            state, *gates = self.step(words[:, t], before)
-            trace.append((before, *gates))
-            states.append(state)
-        states = np.stack(states, 1)
-        _, back = self.predict(states[real], words[:, 1:][real], learn=True)
+            states[t + 1], update[t], reset[t], new[t] = self.step(words[:, t], states[t])
+        before[...] = states[:-1]
+        _, back = self.predict(states[1:][real.T], words[:, 1:].T[real.T], learn=True)
         total = np.zeros_like(self.weights)
         g = self.split(total)
         for name in ("classes", "class_bias", "words", "word_bias"):
             g[name][...] = back[name]
-        ahead = np.zeros_like(states)
-        ahead[real] = back["states"]
+        ahead = np.zeros_like(before)
+        ahead[real.T] = back["states"]
+        # What doesn't depend on later steps is worked out for all steps at once.
+        to_new, to_update, to_reset = update * (1 - new * new), (new - before) * update * (1 - update), before * reset * (1 - reset)
+        stays = 1 - update
         carried = np.zeros_like(state)
-        d_inputs = np.empty((steps, len(words), 3 * h), np.float32)
+        d_inputs = np.empty((steps, len(words), 3 * h), self.weights.dtype)
+        d_gates, d_new = d_inputs[:, :, :2 * h], d_inputs[:, :, 2 * h:]
         for t in reversed(range(steps)):
-            before, update, reset, new = trace[t]
-            d = ahead[:, t] + carried
-            d_new = d * update * (1 - new ** 2)
-            d_mixed = d_new @ p["state"].T
-            d_gates = np.concatenate([d * (new - before) * update * (1 - update), d_mixed * before * reset * (1 - reset)], 1)
-            g["state"] += (reset * before).T @ d_new
-            g["gates"] += before.T @ d_gates
-            d_inputs[t, :, :2 * h], d_inputs[t, :, 2 * h:] = d_gates, d_new
-            carried = d * (1 - update) + d_mixed * reset + d_gates @ p["gates"].T
+            d = ahead[t] + carried
+            np.multiply(d, to_new[t], out=d_new[t])
+            d_mixed = d_new[t] @ p["state"].T
+            np.multiply(d, to_update[t], out=d_gates[t, :, :h])
+            np.multiply(d_mixed, to_reset[t], out=d_gates[t, :, h:])
+            carried = d * stays[t] + d_mixed * reset[t] + d_gates[t] @ p["gates"].T
+        g["state"] += (reset * before).reshape(-1, h).T @ d_new.reshape(-1, h)
+        g["gates"] += before.reshape(-1, h).T @ d_gates.reshape(-1, 2 * h)
         d_inputs = d_inputs.reshape(-1, 3 * h)
         g["bias"] += d_inputs.sum(axis=0)
         # Sums by word: sorted, each word's rows follow each other.
@@ -158,8 +160,9 @@ class Network:
         order = np.argsort(read.astype(np.int16), kind="stable")
         heads = np.flatnonzero(np.diff(read[order], prepend=-1))
         g["inputs"][read[order[heads]]] = np.add.reduceat(d_inputs[order], heads)
-        carried_on[...] = state
-        return total / max(1, int(real.sum()))
+        carried_on[...] = states[-1]
+        total /= max(1, int(real.sum()))
+        return total
 
 
 def outcomes(tokens: np.ndarray, named: np.ndarray) -> np.ndarray:
@@ -198,8 +201,10 @@ def _train(batches: Iterator[pa.RecordBatch], weights: np.ndarray, named: np.nda
         real = np.arange(WINDOW) < left[:, None]
         g = net.gradient(rows, state, real)
         step += 1
-        mean += 0.1 * (g - mean)
-        square += 0.01 * (g * g - square)
+        mean *= 0.9
+        mean += 0.1 * g
+        square *= 0.99
+        square += 0.01 * np.square(g, out=g)
         # The last long documents are read by few at a time; their words count no more than others.
         rate = RATE * real.sum() / (BATCH * WINDOW)
         net.weights -= np.float32(rate) * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-6)
