@@ -78,89 +78,107 @@ class Network:
             at += n
         return out
 
-    def step(self, word: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The state after reading ``word`` in ``state``, and the gates on the way."""
+    def read(self, words: np.ndarray) -> np.ndarray:
+        """What each word adds to the gates and the new state, for ``words`` of shape (..., texts)."""
+        table = self.parts["inputs"] + self.parts["bias"]
+        return np.ascontiguousarray(np.moveaxis(table[words], -1, -2))
+
+    def step(self, x: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The state after reading ``x`` in ``state``, and the gates on the way; each text has a column."""
         p, h = self.parts, HIDDEN
-        x = p["inputs"][word] + p["bias"]
-        gates = 1 / (1 + np.exp(-(x[:, :2 * h] + state @ p["gates"])))
-        update, reset = gates[:, :h], gates[:, h:]
-        new = np.tanh(x[:, 2 * h:] + (reset * state) @ p["state"])
+        gates = p["gates"].T @ state
+        gates += x[:2 * h]
+        np.negative(gates, out=gates)
+        np.exp(gates, out=gates)
+        gates += 1
+        np.reciprocal(gates, out=gates)
+        update, reset = gates[:h], gates[h:]
+        new = p["state"].T @ (reset * state)
+        new += x[2 * h:]
+        np.tanh(new, out=new)
         return state + update * (new - state), update, reset, new
 
     def predict(self, states: np.ndarray, target: np.ndarray, learn: bool = False):
-        """Log probability of each target; when learning also the gradients of the negative sum."""
+        """Log probability of each target after its row of ``states``; when learning also the gradients of the negative sum.
+
+        Rows are sorted by target, so those of one class are a slice.
+        """
         p = self.parts
-        kind, word = target // CLASS_SIZE, target % CLASS_SIZE
+        order = np.argsort(target.astype(np.int16), kind="stable")
+        s, (kind, word) = states[order], np.divmod(target[order], CLASS_SIZE)
         rows = np.arange(len(target))
-        logits = states @ p["classes"] + p["class_bias"]
-        logits -= logits.max(axis=1, keepdims=True)
-        np.exp(logits, out=logits)
-        logits /= logits.sum(axis=1, keepdims=True)
-        score = np.log(logits[rows, kind])
-        back = {}
-        if learn:
-            logits[rows, kind] -= 1
-            back = {"classes": states.T @ logits, "class_bias": logits.sum(axis=0), "words": np.zeros_like(p["words"]),
-                    "word_bias": np.zeros_like(p["word_bias"]), "states": logits @ p["classes"].T}
-        order = np.argsort(kind.astype(np.int16), kind="stable")
-        bounds = np.searchsorted(kind[order], np.arange(CLASSES + 1))
-        for c in np.flatnonzero(np.diff(bounds)):
-            mine = order[bounds[c]:bounds[c + 1]]
-            s = states[mine]
-            inner = s @ p["words"][c] + p["word_bias"][c]
-            inner -= inner.max(axis=1, keepdims=True)
-            np.exp(inner, out=inner)
-            inner /= inner.sum(axis=1, keepdims=True)
-            at = np.arange(len(mine))
-            score[mine] += np.log(inner[at, word[mine]])
-            if learn:
-                inner[at, word[mine]] -= 1
-                back["words"][c], back["word_bias"][c] = s.T @ inner, inner.sum(axis=0)
-                back["states"][mine] += inner @ p["words"][c].T
-        return (score, back) if learn else score
+        bounds = np.searchsorted(kind, np.arange(CLASSES + 1))
+        slices_ = [(c, slice(bounds[c], bounds[c + 1])) for c in np.flatnonzero(np.diff(bounds))]
+        outer = p["classes"].T @ s.T
+        outer += p["class_bias"][:, None]
+        inner = np.empty((CLASS_SIZE, len(s)), outer.dtype)
+        for c, mine in slices_:
+            np.add(p["words"][c].T @ s[mine].T, p["word_bias"][c][:, None], out=inner[:, mine])
+        for logits in (outer, inner):
+            logits -= logits.max(axis=0)
+            np.exp(logits, out=logits)
+            logits /= logits.sum(axis=0)
+        score = np.empty(len(s), outer.dtype)
+        score[order] = np.log(outer[kind, rows]) + np.log(inner[word, rows])
+        if not learn:
+            return score
+        outer[kind, rows] -= 1
+        inner[word, rows] -= 1
+        back = {"classes": s.T @ outer.T, "class_bias": outer.sum(axis=1), "words": np.zeros_like(p["words"]),
+                "word_bias": np.zeros_like(p["word_bias"]), "states": np.empty_like(s)}
+        sorted_back = outer.T @ p["classes"].T
+        for c, mine in slices_:
+            back["words"][c], back["word_bias"][c] = s[mine].T @ inner[:, mine].T, inner[:, mine].sum(axis=1)
+            sorted_back[mine] += inner[:, mine].T @ p["words"][c].T
+        back["states"][order] = sorted_back
+        return score, back
 
     def gradient(self, words: np.ndarray, state: np.ndarray, real: np.ndarray) -> np.ndarray:
         """Gradient of the mean loss of ``words[:, 1:]`` after ``words[:, :-1]``, through one window; ``real`` marks text.
 
-        ``state`` is moved on to the end of the window.
+        ``state``, a row per text, is moved on to the end of the window.
         """
         p, h, steps = self.parts, HIDDEN, words.shape[1] - 1
-        before, update, reset, new = np.empty((4, steps, *state.shape), self.weights.dtype)
-        states, carried_on = np.empty((steps + 1, *state.shape), self.weights.dtype), state
-        states[0] = state
+        x = self.read(words[:, :-1].T)
+        update, reset, new = np.empty((3, steps, h, len(words)), self.weights.dtype)
+        states = np.empty((steps + 1, h, len(words)), self.weights.dtype)
+        states[0] = state.T
         for t in range(steps):
-            states[t + 1], update[t], reset[t], new[t] = self.step(words[:, t], states[t])
-        before[...] = states[:-1]
-        _, back = self.predict(states[1:][real.T], words[:, 1:].T[real.T], learn=True)
+            states[t + 1], update[t], reset[t], new[t] = self.step(x[t], states[t])
+        before = states[:-1]
+        _, back = self.predict(states[1:].transpose(0, 2, 1)[real.T], words[:, 1:].T[real.T], learn=True)
         total = np.zeros_like(self.weights)
         g = self.split(total)
         for name in ("classes", "class_bias", "words", "word_bias"):
             g[name][...] = back[name]
-        ahead = np.zeros_like(before)
+        ahead = np.zeros((steps, len(words), h), self.weights.dtype)
         ahead[real.T] = back["states"]
+        ahead = np.ascontiguousarray(ahead.transpose(0, 2, 1))
         # What doesn't depend on later steps is worked out for all steps at once.
         to_new, to_update, to_reset = update * (1 - new * new), (new - before) * update * (1 - update), before * reset * (1 - reset)
         stays = 1 - update
-        carried = np.zeros_like(state)
-        d_inputs = np.empty((steps, len(words), 3 * h), self.weights.dtype)
-        d_gates, d_new = d_inputs[:, :, :2 * h], d_inputs[:, :, 2 * h:]
+        carried = np.zeros_like(states[0])
+        d_inputs = np.empty((steps, 3 * h, len(words)), self.weights.dtype)
+        d_gates, d_new = d_inputs[:, :2 * h], d_inputs[:, 2 * h:]
         for t in reversed(range(steps)):
             d = ahead[t] + carried
             np.multiply(d, to_new[t], out=d_new[t])
-            d_mixed = d_new[t] @ p["state"].T
-            np.multiply(d, to_update[t], out=d_gates[t, :, :h])
-            np.multiply(d_mixed, to_reset[t], out=d_gates[t, :, h:])
-            carried = d * stays[t] + d_mixed * reset[t] + d_gates[t] @ p["gates"].T
-        g["state"] += (reset * before).reshape(-1, h).T @ d_new.reshape(-1, h)
-        g["gates"] += before.reshape(-1, h).T @ d_gates.reshape(-1, 2 * h)
-        d_inputs = d_inputs.reshape(-1, 3 * h)
-        g["bias"] += d_inputs.sum(axis=0)
+            d_mixed = p["state"] @ d_new[t]
+            np.multiply(d, to_update[t], out=d_gates[t, :h])
+            np.multiply(d_mixed, to_reset[t], out=d_gates[t, h:])
+            carried = p["gates"] @ d_gates[t]
+            carried += d * stays[t]
+            carried += d_mixed * reset[t]
+        g["state"][...] = ((reset * before) @ d_new.transpose(0, 2, 1)).sum(axis=0)
+        g["gates"][...] = (before @ d_gates.transpose(0, 2, 1)).sum(axis=0)
+        g["bias"][...] = d_inputs.sum(axis=(0, 2))
         # Sums by word: sorted, each word's rows follow each other.
         read = words[:, :-1].T.ravel()
         order = np.argsort(read.astype(np.int16), kind="stable")
         heads = np.flatnonzero(np.diff(read[order], prepend=-1))
-        g["inputs"][read[order[heads]]] = np.add.reduceat(d_inputs[order], heads)
-        carried_on[...] = states[-1]
+        by_text = d_inputs.transpose(0, 2, 1).reshape(-1, 3 * h)
+        g["inputs"][read[order[heads]]] = np.add.reduceat(by_text[order], heads)
+        state[...] = states[-1].T
         total /= max(1, int(real.sum()))
         return total
 
@@ -245,26 +263,32 @@ def train(docs: DataFrame, counts: Counts, rounds: int = ROUNDS) -> tuple[np.nda
 
 
 def _state_scores(net: Network, words: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Log probability of every outcome given all before it in its text; all texts advance together."""
+    """Log probability of every outcome given all before it in its text; all texts advance together.
+
+    The fewer texts are left, the longer the stretches that are predicted at once.
+    """
     length = np.diff(first)
     order = np.argsort(-length, kind="stable")
     begin, length = first[:-1][order], length[order]
-    state = np.zeros((len(order), HIDDEN), np.float32)
-    last = np.zeros(len(order), np.int64)
+    state = np.zeros((HIDDEN, len(order)), np.float32)
     scores = np.zeros(len(words))
-    for t0 in range(0, int(length[0]) if len(length) else 0, WINDOW):
-        states, places = [], []
-        for t in range(t0, t0 + WINDOW):
-            n = int(np.searchsorted(-length, -t))
-            if not n:
-                break
-            state[:n] = net.step(last[:n], state[:n])[0]
-            at = begin[:n] + t
-            states.append(state[:n].copy())
-            places.append(at)
-            last[:n] = words[at]
-        places = np.concatenate(places)
-        scores[places] = net.predict(np.concatenate(states), words[places])
+    before = np.append(0, words)
+    at = 0
+    while len(length) and at < length[0]:
+        n = int(np.searchsorted(-length, -at))
+        steps = min(max(1, 4 * BATCH * WINDOW // n), int(length[0]) - at)
+        places = begin[:n] + np.arange(at, at + steps)[:, None]
+        real = np.arange(at, at + steps)[:, None] < length[:n]
+        read = before[np.minimum(places, len(words))]
+        if not at:
+            read[0] = 0
+        x, state = net.read(read), state[:, :n]
+        states = np.empty((steps, HIDDEN, n), np.float32)
+        for t in range(steps):
+            state = states[t] = net.step(x[t], state)[0]
+        places = places[real]
+        scores[places] = net.predict(states.transpose(0, 2, 1)[real], words[places])
+        at += steps
     return scores
 
 

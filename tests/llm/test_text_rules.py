@@ -120,10 +120,10 @@ def test_gradients_match_differences():
     real[2, 3:] = False
 
     def loss(weights):
-        n, state, states = language_model.Network(weights), np.zeros((3, language_model.HIDDEN)), []
+        n, state, states = language_model.Network(weights), np.zeros((language_model.HIDDEN, 3)), []
         for t in range(5):
-            state = n.step(words[:, t], state)[0]
-            states.append(state)
+            state = n.step(n.read(words[:, t]), state)[0]
+            states.append(state.T)
         return -n.predict(np.stack(states, 1)[real], words[:, 1:][real]).sum() / real.sum()
 
     gradient = net.gradient(words, np.zeros((3, language_model.HIDDEN)), real)
