@@ -51,10 +51,70 @@ def test_every_language_has_a_band_of_its_own(spark):
     assert sum(found.values()) > 0.98 * len(found)
 
 
+def test_every_character_counts(spark):
+    """Made-up words of capitals and digits; one text is random capitals and digits."""
+    pick = np.random.default_rng(9)
+    signs = list("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789")
+    words = ["".join(pick.choice(signs, 5)) for _ in range(60)]
+    rows = [(str(i), "en", " ".join(pick.choice(words, 120))) for i in range(60)]
+    rows.append(("noise", "en", " ".join("".join(pick.choice(signs, 5)) for _ in range(120))))
+    docs = spark.createDataFrame(rows, "doc_id string, lang string, text string")
+    found = {r.doc_id: r.kept for r in quality_rules.judge_quality(docs).collect()}
+    assert not found.pop("noise") and sum(found.values()) > 0.98 * len(found)
+
+
+def test_a_large_alphabet_gets_shorter_grams(spark, monkeypatch):
+    """Made-up texts; the model of the larger language must fit the bound, and every text is judged."""
+    monkeypatch.setattr(quality_rules, "MOST_GRAMS", 2000)
+    pick = np.random.default_rng(10)
+    many, few = [chr(c) for c in range(0x4E00, 0x4E00 + 300)], list("abc ")
+    rows = [(lang, "".join(pick.choice(signs, 400))) for lang, signs in (("zh", many), ("en", few)) for _ in range(20)] + [("xx", "")]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    models = {lang: model for part in quality_rules.language_models(docs) for lang, model in part.items()}
+    assert {lang: model[0] for lang, model in models.items()} == {"zh": 1, "en": 4, "xx": 4}
+    assert len(models["zh"][1]) == len({c for lang, text in rows if lang == "zh" for c in text})
+    judged = quality_rules.judge_quality(docs).collect()
+    assert len(judged) == len(rows) and all((r.surprise is None) == (r.lang == "xx") for r in judged)
+
+
+def test_characters_are_code_points():
+    text = "aZ9 \u00e9\u07ff\u0800\uffff\u4e2d\U0001f600\U0010ffff"
+    data = np.frombuffer(text.encode(), np.uint8)
+    assert quality_rules._characters(data)[1].tolist() == [ord(c) if ord(c) < 0x10000 else 0xD800 + ord(c) % 2048 for c in text]
+
+
 def test_character_model_is_a_distribution():
-    codes = np.unique(np.random.default_rng(0).integers(0, 32 ** 4, 5000))
-    table = quality_rules.kneser_ney(codes, np.arange(len(codes)) % 7 + 1)
-    assert np.allclose(np.exp(table).reshape(-1, 32).sum(axis=1), 1, atol=1e-4)
+    """Against modified Kneser-Ney written out with dictionaries; every context's probabilities add up to one."""
+    pick = np.random.default_rng(0)
+    grams = [tuple(g) for g in np.unique(pick.integers(1, 33, (5000, 4)), axis=0).tolist()]
+    counts = {g: i % 7 + 1 for i, g in enumerate(grams)}
+    levels = [counts]
+    for _ in range(3):
+        levels.append(dict(collections.Counter(g[1:] for g in levels[-1])))
+    cuts, after = [], []
+    for level in levels:
+        n = [max(sum(c == k for c in level.values()), 1) for k in range(1, 5)]
+        y = n[0] / (n[0] + 2 * n[1])
+        cuts.append([min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), k - 0.1) for k in (1, 2, 3)])
+        contexts = collections.defaultdict(list)
+        for g, c in level.items():
+            contexts[g[:-1]].append(c)
+        after.append(contexts)
+
+    def p(gram, k=0):
+        if not gram:
+            return 1 / len(levels[3])
+        shorter, others = p(gram[1:], k + 1), after[k].get(gram[:-1])
+        if not others:
+            return shorter
+        c = levels[k].get(gram, 0)
+        off = [cuts[k][min(x, 3) - 1] for x in others]
+        return ((c - cuts[k][min(c, 3) - 1] if c else 0) + sum(off) * shorter) / sum(others)
+
+    codes = np.array([sum(x << 16 * i for i, x in enumerate(reversed(g))) for g in grams], np.uint64)
+    found = np.exp(quality_rules.kneser_ney(codes, np.array(list(counts.values()))))
+    assert np.allclose(found, [p(g) for g in grams], rtol=1e-4)
+    assert np.allclose([sum(p((*g[:-1], x)) for x in range(1, 33)) for g in grams[::50]], 1, atol=1e-4)
 
 
 def test_token_counts_match_a_tokenizer(documents):
