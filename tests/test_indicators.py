@@ -1,5 +1,8 @@
+import random
+
 import pytest
 
+from cabflow.operators import indicators as ind
 from cabflow.operators.indicators import ConflictingRows
 from cabflow.plans import indicator_jobs as ij
 from cabflow.plans import indicator_sql as q
@@ -33,3 +36,22 @@ def test_conflicting_feeds_fail(spark):
     with pytest.raises(ConflictingRows):
         ind.assert_no_conflicts(ind.combine_feeds(a, b))
     ind.assert_no_conflicts(ind.combine_feeds(a, a))
+
+
+def test_trips_are_counted_in_parts_of_bounded_size(spark, monkeypatch):
+    """Made-up trips, some without a driver, vehicle or route, in parts of about 50 rows."""
+    monkeypatch.setattr(ind, "TASK_ROWS", 50)
+    pick = random.Random(3)
+    trips = [(pick.choice("ab"), 2023010100 + 100 * pick.randrange(5) + pick.randrange(24), pick.choice([None, *"defgh"]),
+              pick.choice([None, *"uvwxyz"]), pick.choice([None, "r"])) for _ in range(1000)]
+    rows = spark.createDataFrame(trips, "g string, _hour int, _driver string, _vehicle string, _route string").selectExpr(
+        "*", "TIMESTAMP_NTZ '2023-01-01 00:00:00' AS _pickup", "1L AS _minutes", "2L AS _secs")
+    counts = ind.activity_counts(rows, ["g"])
+    assert ind._parts(rows) == 41 and "REPARTITION_BY_NUM" in counts._jdf.queryExecution().toString()
+    for r in counts.collect():
+        mine = [t for t in trips if t[0] == r.g]
+        assert (r.n, r.minutes, r.secs, r.shared) == (len(mine), len(mine), 2 * len(mine), sum(t[4] is not None for t in mine))
+        for side, at in (("driver", 2), ("vehicle", 3)):
+            hours = {(t[at], t[1]) for t in mine if t[at]}
+            days = {(e, h // 100) for e, h in hours}
+            assert (r[f"D_{side}"], r[f"DD_{side}"], r[f"DH_{side}"]) == (len({e for e, _ in hours}), len(days), len(hours))
