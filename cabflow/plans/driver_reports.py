@@ -6,11 +6,12 @@ is one driver wherever it appears, compared exactly.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabflow.functions.expressions import day_of_key, ym_of_key
@@ -82,6 +83,11 @@ def driver_months(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.lead("trips").over(by_month) > 0).cast("int").alias("stays"))
 
 
+def leaving(intercept: float, coefficients: Sequence[float]) -> Column:
+    """Probability of not staying under a fitted logistic model, as a plain expression over ``CHURN_FEATURES``."""
+    return 1 / (1 + F.exp(sum((F.col(c) * float(k) for c, k in zip(CHURN_FEATURES, coefficients, strict=True)), F.lit(float(intercept)))))
+
+
 def driver_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each for-hire driver is not to work next month, learned from earlier months.
 
@@ -99,9 +105,9 @@ def driver_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     if train.isEmpty():
         raise ValueError("the churn model needs trips of three months")
     model = Pipeline(stages=[VectorAssembler(inputCols=CHURN_FEATURES, outputCol="features"),
-                             LogisticRegression(labelCol="stays", regParam=0.001)]).fit(train)
-    scored = materialize(model.transform(known.where(F.col("month") >= last - 1)).select(
-        "driver", (F.col("month") + 1).alias("_next"), (1 - vector_to_array("probability")[1]).alias("leaves"), "stays",
+                             LogisticRegression(labelCol="stays", regParam=0.001)]).fit(train).stages[-1]
+    scored = materialize(known.where(F.col("month") >= last - 1).select(
+        "driver", (F.col("month") + 1).alias("_next"), leaving(model.intercept, model.coefficients).alias("leaves"), "stays",
         F.col("works").alias("_before")), "churn_scores")
     right = scored.where("stays IS NOT NULL").agg(
         F.avg(((F.col("leaves") < 0.5).cast("int") == F.col("stays")).cast("int")),

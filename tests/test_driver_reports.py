@@ -2,6 +2,8 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 
 from cabflow import schemas
 from cabflow.plans import driver_reports, driver_sql
@@ -61,3 +63,14 @@ def test_churn_model_beats_doing_as_the_month_before(spark, workdir):
     unchanged = sum((r.driver in worked) == r.works for r in held_out) / len(held_out)
     assert abs(got[0].accuracy - accuracy) < 1e-9 and abs(got[0].accuracy_unchanged - unchanged) < 1e-9
     assert accuracy > unchanged + 0.1
+
+
+def test_leaving_is_what_the_fitted_model_says(spark):
+    """Made-up features; the expression needs no function object that a task would have to be sent."""
+    pick, names = random.Random(9), driver_reports.CHURN_FEATURES
+    rows = [(*(pick.random() * 3 for _ in names), int(pick.random() < 0.7)) for _ in range(300)]
+    data = VectorAssembler(inputCols=names, outputCol="features").transform(
+        spark.createDataFrame(rows, ", ".join(f"{c} double" for c in [*names, "stays"]).replace("stays double", "stays int")))
+    model = LogisticRegression(labelCol="stays", regParam=0.001).fit(data)
+    said = model.transform(data).select("probability", driver_reports.leaving(model.intercept, model.coefficients)).collect()
+    assert all(abs(p[0] - mine) < 1e-9 for p, mine in said)
