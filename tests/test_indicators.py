@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 
@@ -55,3 +56,14 @@ def test_trips_are_counted_in_parts_of_bounded_size(spark, monkeypatch):
             hours = {(t[at], t[1]) for t in mine if t[at]}
             days = {(e, h // 100) for e, h in hours}
             assert (r[f"D_{side}"], r[f"DD_{side}"], r[f"DH_{side}"]) == (len({e for e, _ in hours}), len(days), len(hours))
+
+
+def test_days_and_entities_are_counted_in_bounded_parts_too(spark, monkeypatch):
+    """However few partitions a shuffle has, no step that still holds drivers and vehicles is dealt into only those."""
+    monkeypatch.setattr(ind, "TASK_ROWS", 50)
+    rows = spark.range(1000).selectExpr(
+        "'a' AS g", "2023010100 + CAST(id % 24 AS INT) AS _hour", "CAST(id AS STRING) AS _driver", "CAST(id AS STRING) AS _vehicle",
+        "'r' AS _route", "TIMESTAMP_NTZ '2023-01-01 00:00:00' AS _pickup", "1L AS _minutes", "2L AS _secs")
+    plan = ind.activity_counts(rows, ["g"])._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(r"Exchange hashpartitioning\((.*), (\d+)\)", plan)
+    assert {parts for keys, parts in dealt if "_entity" in keys} == {"41"}
