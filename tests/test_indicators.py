@@ -67,3 +67,12 @@ def test_days_and_entities_are_counted_in_bounded_parts_too(spark, monkeypatch):
     plan = ind.activity_counts(rows, ["g"])._jdf.queryExecution().executedPlan().toString()
     dealt = re.findall(r"Exchange hashpartitioning\((.*), (\d+)\)", plan)
     assert {parts for keys, parts in dealt if "_entity" in keys} == {"41"}
+
+
+def test_large_tables_are_dealt_into_few_enough_parts_to_write_them_as_they_come(spark, monkeypatch):
+    """Beyond 200 parts, a task would keep all rows it deals out in memory; then the parts grow first."""
+    monkeypatch.setattr(ind, "TASK_ROWS", 2)
+    assert ind._parts(spark.range(150)) == 151
+    assert ind._parts(spark.range(1000)) == 200
+    monkeypatch.setattr(ind, "LARGE_TASK_ROWS", 5)
+    assert ind._parts(spark.range(1000)) == 400
