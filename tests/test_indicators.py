@@ -76,3 +76,16 @@ def test_large_tables_are_dealt_into_few_enough_parts_to_write_them_as_they_come
     assert ind._parts(spark.range(1000)) == 200
     monkeypatch.setattr(ind, "LARGE_TASK_ROWS", 5)
     assert ind._parts(spark.range(1000)) == 400
+
+
+def test_hours_of_a_day_are_counted_without_a_row_for_each(spark):
+    """Made-up trips of every hour key a day can have, and without one; a day's hours take one row of an aggregation, not many."""
+    hours = [2023010100 + h for h in range(100)] + [2023010200, 2023010249, 2023010250, None]
+    rows = spark.createDataFrame([(h, d) for d in "ab" for h in 2 * hours], "_hour int, _driver string").selectExpr(
+        "*", "'m' AS g", "IF(_driver = 'a', 'v', NULL) AS _vehicle", "'r' AS _route",
+        "TIMESTAMP_NTZ '2023-01-01 00:00:00' AS _pickup", "1L AS _minutes", "2L AS _secs")
+    counts = ind.activity_counts(rows, ["g"])
+    assert not re.search(r"Aggregate\(keys=\[[^\]]*_hour", counts._jdf.queryExecution().executedPlan().toString())
+    r = counts.first()
+    assert (r.n, r.D_driver, r.DD_driver, r.DH_driver) == (416, 2, 6, 208)
+    assert (r.D_vehicle, r.DD_vehicle, r.DH_vehicle) == (1, 3, 104)
