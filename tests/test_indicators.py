@@ -1,3 +1,4 @@
+import datetime as dt
 import random
 import re
 
@@ -7,6 +8,7 @@ from cabflow.operators import indicators as ind
 from cabflow.operators.indicators import ConflictingRows
 from cabflow.plans import indicator_jobs as ij
 from cabflow.plans import indicator_sql as q
+from cabflow.schemas import BASE_SCHEMA, FHV_TRIP_SCHEMA, HV_TRIP_SCHEMA
 from tests.compare import assert_same
 
 
@@ -89,3 +91,21 @@ def test_hours_of_a_day_are_counted_without_a_row_for_each(spark):
     r = counts.first()
     assert (r.n, r.D_driver, r.DD_driver, r.DH_driver) == (416, 2, 6, 208)
     assert (r.D_vehicle, r.DD_vehicle, r.DH_vehicle) == (1, 3, 104)
+
+
+def _keeps_hour_rows(df) -> bool:
+    return bool(re.search(r"Aggregate\(keys=\[[^\]]*_hour", df._jdf.queryExecution().executedPlan().toString()))
+
+
+def _feeds(spark):
+    """Made-up trips of one driver at three hours of a day in both feeds, and the base of the traditional ones."""
+    at = [(2023050100 + h, dt.datetime(2023, 5, 1, h)) for h in (0, 7, 7, 23)]
+    fhv = spark.createDataFrame([(key, "B1", "d", "v", t, t) for key, t in at], FHV_TRIP_SCHEMA)
+    hv = spark.createDataFrame([(key, "d", "v", t, 60, None) for key, t in at], HV_TRIP_SCHEMA)
+    return fhv, hv, spark.createDataFrame([("B1", "BK", "base")], BASE_SCHEMA)
+
+
+def test_high_volume_report_keeps_no_row_for_each_hour(spark):
+    report = ind.hv_indicators(_feeds(spark)[1])
+    assert not _keeps_hour_rows(report)
+    assert [(r.Unique_Drivers, r.Avg_Hours_Per_Day_Per_Driver) for r in report.collect()] == [(1, 3)]
