@@ -109,3 +109,11 @@ def test_high_volume_report_keeps_no_row_for_each_hour(spark):
     report = ind.hv_indicators(_feeds(spark)[1])
     assert not _keeps_hour_rows(report)
     assert [(r.Unique_Drivers, r.Avg_Hours_Per_Day_Per_Driver) for r in report.collect()] == [(1, 3)]
+
+
+def test_search_for_conflicts_keeps_no_row_for_each_hour(spark):
+    fhv, hv, bases = _feeds(spark)
+    app_base = bases.selectExpr("LIC_NO", "'APP' AS lic_class", "base_name")
+    conflicts = ind.key_conflicts(ind.combine_feeds(ind.fhv_indicators(fhv, app_base), ind.hv_indicators(hv)))
+    assert not _keeps_hour_rows(conflicts)
+    assert [tuple(r) for r in conflicts.collect()] == [("2023-05", ind.HV_LABEL, 2)]
