@@ -117,3 +117,10 @@ def test_search_for_conflicts_keeps_no_row_for_each_hour(spark):
     conflicts = ind.key_conflicts(ind.combine_feeds(ind.fhv_indicators(fhv, app_base), ind.hv_indicators(hv)))
     assert not _keeps_hour_rows(conflicts)
     assert [tuple(r) for r in conflicts.collect()] == [("2023-05", ind.HV_LABEL, 2)]
+
+
+def test_combined_report_keeps_no_row_for_each_hour(spark, monkeypatch):
+    monkeypatch.setattr(ij, "materialize", lambda df, name: df)
+    report = ij.checked_report_rows(*_feeds(spark))
+    assert not _keeps_hour_rows(report)
+    assert {(r.License_Class, r.Avg_Hours_Per_Day_Per_Vehicle) for r in report.collect()} == {("FHV - Black Car", 3), (ind.HV_LABEL, 3)}
